@@ -24,3 +24,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 def ordered_join(items, sep: str = ","):
     """Join the ``text`` field of an array of ``(order, text)`` structs in order."""
     return F.array_join(F.transform(F.array_sort(items), lambda x: x["text"]), sep)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan gives fewer splits than cores.
+
+    Parquet splits only at row-group boundaries, so a table written as a few
+    large row groups would parse in a few tasks.  Large inputs already have
+    many splits and pass through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.functions.text import AMOUNT_TYPE, parse_sale_time, to_amount, trim_ws
+from storeline.operators.common import spread_for_cpu
 
 # Fields read from each JSON line; a line that is not a JSON object fills
 # ``_corrupt`` instead (Spark's permissive JSON mode).
@@ -41,6 +42,7 @@ def parse_records(packed: DataFrame) -> DataFrame:
     cell timestamp, null when none), ``version_hash`` (tie-break between
     different deliveries with the same timestamp) and ``bad_lines``.
     """
+    packed = spread_for_cpu(packed)
     lines = F.split(F.col("cells"), "\n", -1)
     objs = F.transform(F.col("lines"), lambda l: F.from_json(l, CELL_JSON_SCHEMA, CELL_JSON_OPTIONS))
     good = F.filter(F.col("objs"), lambda o: o.isNotNull() & o["_corrupt"].isNull())

@@ -90,3 +90,29 @@ def read_appended(spark: SparkSession, root: str, schema) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{root.rstrip('/')}/{p}" for p in parts])
+
+
+def batch_tag(batch_id: int) -> str:
+    return f"{int(batch_id):012d}"
+
+
+def append_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Append the output of one stream batch, tagged with its batch id.
+
+    A batch replayed after a restart writes a second part with the same tag;
+    :func:`read_batches` keeps only the first committed part per tag, so the
+    replay changes nothing.
+    """
+    return append(df, root, tag=batch_tag(batch_id))
+
+
+def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Union of the first committed part of every batch tag at ``root``."""
+    first: dict[str, str] = {}
+    for name in committed_parts(spark, root, "a-"):
+        tag = name.split("-")[1]
+        first.setdefault(tag, name)
+    if not first:
+        return spark.createDataFrame([], schema)
+    paths = [f"{root.rstrip('/')}/{first[t]}" for t in sorted(first)]
+    return spark.read.schema(schema).parquet(*paths)
