@@ -37,8 +37,13 @@ def load_documents(spark: SparkSession, cells: DataFrame, collection_root: str)
     return store.replace(docs, collection_root, partition_by=["state"])
 
 
+# Layout of a stored collection version (``state`` is the partition column).
+STORED_SCHEMA = ("row_key string, sold_at timestamp, amount double, amount_exact decimal(38,12), "
+                 "card_store string, fields map<string,string>, reason string, state string")
+
+
 def read_documents(spark: SparkSession, version_path: str) -> DataFrame:
-    return spark.read.parquet(version_path).where(F.col("state") == "ok")
+    return spark.read.schema(STORED_SCHEMA).parquet(version_path).where(F.col("state") == "ok")
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:

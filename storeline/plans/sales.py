@@ -43,8 +43,17 @@ def row_state() -> Column:
     return F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))
 
 
+# Layout of a stored sales version (``state`` is the partition column).
+STORED_SCHEMA = ("row_key string, sale_day string, member_no string, amount decimal(38,12), "
+                 "spend_store string, reason string, bad_cells string, state string")
+
+
+def _read_stored(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STORED_SCHEMA).parquet(path)
+
+
 def _typed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("state") == "ok")
+    return _read_stored(spark, path).where(F.col("state") == "ok")
 
 
 def typed_sales(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -71,7 +80,7 @@ def sales_project_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest deliveries that cannot be projected, with the reason, as stored."""
     path = store_sale_versions(spark, data_dir, f"{run_dir(spark, 'sales')}/sales")
-    return (spark.read.parquet(path).where(F.col("state") == "quarantined")
+    return (_read_stored(spark, path).where(F.col("state") == "quarantined")
             .select("row_key", "reason", F.col("bad_cells").alias("cells")))
 
 
