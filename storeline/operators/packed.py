@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeline.functions.text import AMOUNT_TYPE, parse_sale_time, to_amount, trim_ws
+from storeline.functions.text import AMOUNT_PATTERN, AMOUNT_TYPE, parse_sale_time, to_amount, trim_ws
 from storeline.operators.common import spread_for_cpu
 
 # Fields read from each JSON line; a line that is not a JSON object fills
@@ -34,18 +34,25 @@ SALE_QUALIFIERS = (SALE_TIME, MEMBER_NO, AMOUNT, SPEND_STORE)
 
 
 def parse_records(packed: DataFrame) -> DataFrame:
-    """Add the parsed cell array and the version and validity columns.
+    """Add the parsed cell array, the sale fields and the version and validity columns.
 
     Adds ``lines`` (text lines), ``objs`` (parsed lines; null or ``_corrupt``
     set for a line that is not a JSON object), ``cells_ok`` (only the JSON
     objects), ``info`` (objects of the sales family), ``version_ts`` (greatest
     cell timestamp, null when none), ``version_hash`` (tie-break between
-    different deliveries with the same timestamp) and ``bad_lines``.
+    different deliveries with the same timestamp), ``bad_lines``, the last
+    value of each sale qualifier (``t_time``, ``t_member``, ``t_amount``,
+    ``t_store``), ``amount_dec`` (exact amount, null when absent or
+    unreadable) and ``reason`` (why the record is unusable, null when usable).
+
+    Each derived value is its own projection, so an expensive lookup used by
+    several outputs is evaluated once per record.
     """
     packed = spread_for_cpu(packed)
     lines = F.split(F.col("cells"), "\n", -1)
     objs = F.transform(F.col("lines"), lambda l: F.from_json(l, CELL_JSON_SCHEMA, CELL_JSON_OPTIONS))
     good = F.filter(F.col("objs"), lambda o: o.isNotNull() & o["_corrupt"].isNull())
+    trimmed = F.col("t_amount_trim")
     return (packed
             .withColumn("lines", lines)
             .withColumn("objs", objs)
@@ -54,7 +61,14 @@ def parse_records(packed: DataFrame) -> DataFrame:
             .withColumn("info", F.filter(F.col("cells_ok"), lambda o: o["family"] == F.lit(SALES_FAMILY)))
             .withColumn("version_ts", F.array_max(F.transform(
                 F.col("cells_ok"), lambda o: o["timestamp"].try_cast("bigint"))))
-            .withColumn("version_hash", F.xxhash64("cells")))
+            .withColumn("version_hash", F.xxhash64("cells"))
+            .withColumn("t_time", last_value(F.col("info"), SALE_TIME))
+            .withColumn("t_member", last_value(F.col("info"), MEMBER_NO))
+            .withColumn("t_amount", last_value(F.col("info"), AMOUNT))
+            .withColumn("t_store", last_value(F.col("info"), SPEND_STORE))
+            .withColumn("t_amount_trim", trim_ws(F.col("t_amount")))
+            .withColumn("amount_dec", F.when(trimmed.rlike(AMOUNT_PATTERN), trimmed.try_cast(AMOUNT_TYPE)))
+            .withColumn("reason", bad_reason()))
 
 
 def last_value(cells: Column, qualifier: str) -> Column:
@@ -71,11 +85,11 @@ def is_empty(cells: Column) -> Column:
     return trim_ws(cells) == F.lit("")
 
 
-def bad_reason(amount_text: Column) -> Column:
+def bad_reason() -> Column:
     """Why a parsed record cannot be projected, or null when it can."""
     return (F.when(is_empty(F.col("cells")), F.lit("empty_cells"))
             .when(F.col("bad_lines") > 0, F.lit("bad_json"))
-            .when(amount_text.isNotNull() & to_amount(amount_text).isNull(), F.lit("bad_amount")))
+            .when(F.col("t_amount").isNotNull() & F.col("amount_dec").isNull(), F.lit("bad_amount")))
 
 
 def sales_payload(strict: bool = False) -> dict[str, Column]:
@@ -85,17 +99,14 @@ def sales_payload(strict: bool = False) -> dict[str, Column]:
     ``'0'``; with ``strict`` a record lacking any of the four becomes all
     defaults.  The amount is an exact decimal.
     """
-    info = F.col("info")
-    amount_text = last_value(info, AMOUNT)
-    day = F.coalesce(F.substring(last_value(info, SALE_TIME), 1, 10), F.lit("0"))
-    member = F.coalesce(last_value(info, MEMBER_NO), F.lit("0"))
-    amount = F.coalesce(to_amount(amount_text), F.lit(0).cast(AMOUNT_TYPE))
-    store = F.coalesce(last_value(info, SPEND_STORE), F.lit("0"))
-    reason = bad_reason(amount_text)
+    day = F.coalesce(F.substring(F.col("t_time"), 1, 10), F.lit("0"))
+    member = F.coalesce(F.col("t_member"), F.lit("0"))
+    amount = F.coalesce(F.col("amount_dec"), F.lit(0).cast(AMOUNT_TYPE))
+    store = F.coalesce(F.col("t_store"), F.lit("0"))
     if strict:
         complete = F.lit(True)
         for q in SALE_QUALIFIERS:
-            complete = complete & F.coalesce(has_qualifier(info, q), F.lit(False))
+            complete = complete & F.coalesce(has_qualifier(F.col("info"), q), F.lit(False))
         day = F.when(complete, day).otherwise(F.lit("0"))
         member = F.when(complete, member).otherwise(F.lit("0"))
         amount = F.when(complete, amount).otherwise(F.lit(0).cast(AMOUNT_TYPE))
@@ -105,9 +116,9 @@ def sales_payload(strict: bool = False) -> dict[str, Column]:
         "member_no": member,
         "amount": amount,
         "spend_store": store,
-        "reason": reason,
+        "reason": F.col("reason"),
         # the raw text travels only for quarantined records
-        "bad_cells": F.when(reason.isNotNull(), F.col("cells")),
+        "bad_cells": F.when(F.col("reason").isNotNull(), F.col("cells")),
     }
 
 
@@ -115,9 +126,8 @@ def latest_versions(parsed: DataFrame, payload: dict[str, Column]) -> DataFrame:
     """One row per ``row_key``: ``payload`` of the delivery with the greatest cell timestamp.
 
     A delivery without any timestamp ranks lowest; identical repeats collapse.
-    The payload is computed before the shuffle, so only it travels.  ``max_by``
-    is a declarative aggregate, so repeats inside a partition are already
-    merged by the map-side partial aggregation.
+    The payload is computed before the shuffle, so only it travels, and
+    repeats inside a partition are merged by the map-side partial aggregate.
     """
     value = F.struct(*[c.alias(name) for name, c in payload.items()])
     order = F.struct(F.col("version_ts"), F.col("version_hash"))
@@ -139,11 +149,10 @@ def sale_versions(packed: DataFrame, strict: bool = False) -> DataFrame:
 
 def sale_written_payload() -> dict[str, Column]:
     """Sale time, latest write time and validity of a parsed record."""
-    info = F.col("info")
     return {
-        "sold_at": parse_sale_time(last_value(info, SALE_TIME)),
+        "sold_at": parse_sale_time(F.col("t_time")),
         "written_at": F.timestamp_millis(F.col("version_ts")),
-        "reason": bad_reason(last_value(info, AMOUNT)),
+        "reason": F.col("reason"),
     }
 
 
@@ -154,7 +163,7 @@ def ragged_payload() -> dict[str, Column]:
         F.when(o["qualifier"] == F.lit(SALE_TIME), F.substring(o["value"], 1, 10))
         .when(o["qualifier"] == F.lit(AMOUNT), trim_ws(o["value"]))
         .otherwise(o["value"])))
-    return {"vals": vals, "reason": bad_reason(last_value(F.col("info"), AMOUNT))}
+    return {"vals": vals, "reason": F.col("reason")}
 
 
 # Line positions (0-based, all families) of the positional projection.
