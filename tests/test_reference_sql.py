@@ -21,6 +21,12 @@ QUERIES = {
     "sales_cells_to_documents": (documents.sales_cells_to_documents, ["sale_cells"]),
     "switch_config_backup_report": (network.switch_config_backup_report, ["host_lines", "backup_attempts"]),
     "guest_whitelist_auth_report": (network.guest_whitelist_auth_report, ["guest_whitelist", "auth_responses"]),
+    "sales_project": (sales.sales_project, ["packed_sales"]),
+    "sales_quarantine": (sales.sales_quarantine, ["packed_sales"]),
+    "host_inventory_check": (network.host_inventory_check, ["host_lines"]),
+    "backup_attempt_outcomes": (network.backup_attempt_outcomes, ["host_lines", "backup_attempts"]),
+    "address_list_counts": (network.address_list_counts, ["ip_lines"]),
+    "switch_serial_report": (network.switch_serial_report, ["switch_transcripts"]),
 }
 
 
