@@ -27,6 +27,15 @@ QUERIES = {
     "backup_attempt_outcomes": (network.backup_attempt_outcomes, ["host_lines", "backup_attempts"]),
     "address_list_counts": (network.address_list_counts, ["ip_lines"]),
     "switch_serial_report": (network.switch_serial_report, ["switch_transcripts"]),
+    "ap_offline_episodes": (wlan.ap_offline_episodes, ["ap_walk"]),
+    "ap_availability_by_ap": (wlan.ap_availability_by_ap, ["ap_walk"]),
+    "poll_integrity_check": (wlan.poll_integrity_check, ["ap_walk", "ap_sites"]),
+    "wide_table_listing": (documents.wide_table_listing, ["sale_cells"]),
+    "cell_qualifier_profile": (documents.cell_qualifier_profile, ["sale_cells"]),
+    "member_card_table": (documents.member_card_table, ["sale_cells"]),
+    "daily_sales_stats_from_cells": (documents.daily_sales_stats_from_cells, ["sale_cells"]),
+    "backup_host_history": (network.backup_host_history, ["host_lines", "backup_attempts"]),
+    "latest_serial_per_address": (network.latest_serial_per_address, ["ip_lines", "switch_transcripts"]),
 }
 
 
