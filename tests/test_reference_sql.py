@@ -36,6 +36,23 @@ QUERIES = {
     "daily_sales_stats_from_cells": (documents.daily_sales_stats_from_cells, ["sale_cells"]),
     "backup_host_history": (network.backup_host_history, ["host_lines", "backup_attempts"]),
     "latest_serial_per_address": (network.latest_serial_per_address, ["ip_lines", "switch_transcripts"]),
+    "card_store_daily_totals": (documents.card_store_daily_totals, ["sale_cells"]),
+    "online_channel_daily_totals": (documents.online_channel_daily_totals, ["sale_cells"]),
+    "daily_rollup_refresh": (documents.daily_rollup_refresh, ["sale_cells"]),
+    "doc_store_counts": (documents.doc_store_counts, ["sale_cells"]),
+    "cross_store_sales": (documents.cross_store_sales, ["sale_cells"]),
+    "online_share_daily": (documents.online_share_daily, ["sale_cells"]),
+    "document_purge_where": (documents.document_purge_where, ["sale_cells"]),
+    "daily_store_sales_stats": (sales.daily_store_sales_stats, ["packed_sales"]),
+    "member_sales_summary": (sales.member_sales_summary, ["packed_sales"]),
+    "wide_table_row_count": (sales.wide_table_row_count, ["packed_sales"]),
+    "packed_row_versions": (sales.packed_row_versions, ["packed_sales"]),
+    "guest_whitelist_duplicates": (network.guest_whitelist_duplicates, ["guest_whitelist"]),
+    "guest_auth_run_summary": (network.guest_auth_run_summary, ["guest_whitelist", "auth_responses"]),
+    "guest_access_history": (network.guest_access_history, ["guest_whitelist", "auth_responses"]),
+    "hosts_never_backed_up": (network.hosts_never_backed_up, ["host_lines", "backup_attempts"]),
+    "inventory_address_conflicts": (network.inventory_address_conflicts, ["host_lines"]),
+    "backup_manifest": (network.backup_manifest, ["host_lines", "backup_attempts"]),
 }
 
 
