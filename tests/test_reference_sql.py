@@ -53,6 +53,16 @@ QUERIES = {
     "hosts_never_backed_up": (network.hosts_never_backed_up, ["host_lines", "backup_attempts"]),
     "inventory_address_conflicts": (network.inventory_address_conflicts, ["host_lines"]),
     "backup_manifest": (network.backup_manifest, ["host_lines", "backup_attempts"]),
+    "sales_project_strict": (sales.sales_project_strict, ["packed_sales"]),
+    "sales_project_positional": (sales.sales_project_positional, ["packed_sales"]),
+    "sales_project_ragged": (sales.sales_project_ragged, ["packed_sales"]),
+    "late_sales_report": (sales.late_sales_report, ["packed_sales"]),
+    "packed_cells_decode": (sales.packed_cells_decode, ["packed_sales"]),
+    "ap_status_rows": (wlan.ap_status_rows, ["ap_walk", "ap_sites"]),
+    "site_daily_availability": (wlan.site_daily_availability, ["ap_walk", "ap_sites"]),
+    "device_inventory_scan": (network.device_inventory_scan, ["device_payloads"]),
+    "ap_restart_targets": (network.ap_restart_targets, ["device_payloads"]),
+    "latest_device_inventory": (network.latest_device_inventory, ["device_payloads"]),
 }
 
 
