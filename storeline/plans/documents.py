@@ -59,6 +59,11 @@ def sales_cells_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, path).select(*DOCUMENT_COLUMNS)
 
 
+def doc_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and exact amount per calendar day (year, month, day in UTC)."""
+    return D.calendar_day_totals(documents(spark, data_dir), by_store=False)
+
+
 def card_store_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and amount per calendar day and card-issuing store."""
     return D.calendar_day_totals(documents(spark, data_dir))

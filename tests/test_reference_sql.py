@@ -36,6 +36,7 @@ QUERIES = {
     "daily_sales_stats_from_cells": (documents.daily_sales_stats_from_cells, ["sale_cells"]),
     "backup_host_history": (network.backup_host_history, ["host_lines", "backup_attempts"]),
     "latest_serial_per_address": (network.latest_serial_per_address, ["ip_lines", "switch_transcripts"]),
+    "doc_daily_totals": (documents.doc_daily_totals, ["sale_cells"]),
     "card_store_daily_totals": (documents.card_store_daily_totals, ["sale_cells"]),
     "online_channel_daily_totals": (documents.online_channel_daily_totals, ["sale_cells"]),
     "daily_rollup_refresh": (documents.daily_rollup_refresh, ["sale_cells"]),
