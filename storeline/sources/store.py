@@ -76,11 +76,15 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def append(df: DataFrame, root: str, tag: str | None = None) -> str:
+def append(df: DataFrame, root: str, tag: str | None = None,
+           partition_by: list[str] | None = None) -> str:
     """Add ``df`` to the append-only table at ``root`` as one committed part."""
     name = f"a-{tag}-{uuid.uuid4().hex[:12]}" if tag else f"a-{_stamp()}"
     target = f"{root.rstrip('/')}/{name}"
-    df.write.mode("errorifexists").parquet(target)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
     return target
 
 
@@ -96,23 +100,45 @@ def batch_tag(batch_id: int) -> str:
     return f"{int(batch_id):012d}"
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int) -> str:
+def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> str:
     """Append the output of one stream batch, tagged with its batch id.
 
     A batch replayed after a restart writes a second part with the same tag;
     :func:`read_batches` keeps only the first committed part per tag, so the
-    replay changes nothing.
+    replay changes nothing.  With ``partition_by`` the part is split into
+    folders by those columns, so readers filtering on them skip the rest.
     """
-    return append(df, root, tag=batch_tag(batch_id))
+    return append(df, root, tag=batch_tag(batch_id), partition_by=partition_by)
 
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Union of the first committed part of every batch tag at ``root``."""
+def first_parts(spark: SparkSession, root: str) -> list[str]:
+    """The first committed part of every batch tag at ``root``, in tag order."""
     first: dict[str, str] = {}
     for name in committed_parts(spark, root, "a-"):
-        tag = name.split("-")[1]
-        first.setdefault(tag, name)
-    if not first:
+        first.setdefault(name.split("-")[1], name)
+    return [first[t] for t in sorted(first)]
+
+
+def read_batches(spark: SparkSession, root: str, schema, partition: str | None = None,
+                 values: list | None = None) -> DataFrame:
+    """Union of the first committed part of every batch tag at ``root``.
+
+    For parts written with ``partition_by=[partition]``, only the folders of
+    ``values`` are read (all of them when ``values`` is None); the partition
+    column itself is not returned.
+    """
+    parts = first_parts(spark, root)
+    base = root.rstrip("/")
+    if partition is None:
+        paths = [f"{base}/{p}" for p in parts]
+    else:
+        if values is not None and not values:
+            return spark.createDataFrame([], schema)
+        wanted = "*" if values is None else "{" + ",".join(str(v) for v in values) + "}"
+        fs, pattern = _fs_and_path(spark, f"{base}/a-*/{partition}={wanted}")
+        keep = set(parts)
+        paths = [st.getPath().toString() for st in (fs.globStatus(pattern) or [])
+                 if st.getPath().getParent().getName() in keep]
+    if not paths:
         return spark.createDataFrame([], schema)
-    paths = [f"{root.rstrip('/')}/{first[t]}" for t in sorted(first)]
     return spark.read.schema(schema).parquet(*paths)

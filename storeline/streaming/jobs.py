@@ -77,6 +77,28 @@ def run_stream(spark: SparkSession, source: str, schema: str,
     writer.start().awaitTermination()
 
 
+# Log partitioning: each input log is split into bucket folders by the key the
+# batch recomputes, so a batch reads only the buckets its keys fall in.
+BUCKET = "log_bucket"
+DAY_BUCKETS = 64          # sale days hashed into 64 folders
+CONTROLLER_BUCKETS = 64   # controllers hashed into 64 folders
+POLL_RANGE = 1000         # consecutive poll ids per folder (recent polls share folders)
+RUN_RANGE = 16            # consecutive run ids per folder
+
+
+def hash_bucket(col: str, buckets: int):
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
+
+def range_bucket(col: str, width: int):
+    return F.floor(F.col(col) / F.lit(width)).cast("bigint")
+
+
+def touched_buckets(batch: DataFrame) -> list:
+    """Bucket ids present in a batch (at most the number of bucket folders)."""
+    return [r[0] for r in batch.select(BUCKET).distinct().collect()]
+
+
 def latest_per_key(results: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the newest batch per key, tombstones removed."""
     newest = F.max_by(F.struct(*[c for c in results.columns if c not in keys]), F.col(BATCH))
@@ -117,28 +139,59 @@ def current_versions(log: DataFrame) -> DataFrame:
     return P.latest_versions(log, {c: F.col(c) for c in DELIVERY_COLUMNS if c != "row_key"})
 
 
+
 def sales_stream_handler(spark: SparkSession, state: str) -> Callable[[DataFrame, int], None]:
+    """Batch handler of the daily statistics stream.
+
+    Deliveries are logged in folders by a hash of their sale day.  A batch
+    recomputes every day that any delivery of its row keys names (a re-export
+    can move a sale from one day to another):
+
+    1. the affected days come from a narrow scan (``row_key, sale_day``);
+    2. the row keys with a delivery on those days come from the affected day
+       folders only;
+    3. their newest version is decided on the narrow ``(row_key, version)``
+       columns; the winning rows are read from the affected day folders.
+    """
     log_root, stats_root, quarantine_root = f"{state}/deliveries", f"{state}/daily", f"{state}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append_batch(deliveries(batch), log_root, batch_id)
-        log = store.read_batches(spark, log_root, DELIVERY_SCHEMA)
+        incoming = deliveries(batch).withColumn(BUCKET, hash_bucket("sale_day", DAY_BUCKETS))
+        store.append_batch(incoming, log_root, batch_id, partition_by=[BUCKET])
+        log = store.read_batches(spark, log_root, DELIVERY_SCHEMA, BUCKET)
         batch_keys = batch.select("row_key").distinct()
-        # days that may change: every day any delivery of a touched row key names
-        days = (log.join(batch_keys, "row_key", "left_semi").select("sale_day").distinct())
-        days_b = broadcast_if_small(days, 100_000)
-        keys = log.join(days_b, "sale_day", "left_semi").select("row_key").distinct()
-        current = current_versions(log.join(keys, "row_key", "left_semi"))
-        stats = S.daily_stats(current.where(F.col("reason").isNull()).join(days_b, "sale_day", "left_semi"))
-        result = (days.join(stats, "sale_day", "left")
+        days = (log.select("row_key", "sale_day").join(batch_keys, "row_key", "left_semi")
+                .select("sale_day").distinct()
+                .withColumn(BUCKET, hash_bucket("sale_day", DAY_BUCKETS)).persist())
+        buckets = touched_buckets(days)
+        day_list = broadcast_if_small(days.select("sale_day"), 100_000)
+        on_days = (store.read_batches(spark, log_root, DELIVERY_SCHEMA, BUCKET, buckets)
+                   .join(day_list, "sale_day", "left_semi"))
+        relevant = on_days.select("row_key").distinct()
+        winners = (log.select("row_key", "version_ts", "version_hash")
+                   .join(relevant, "row_key", "left_semi")
+                   .groupBy("row_key")
+                   .agg(F.max(F.struct("version_ts", "version_hash")).alias("w"))
+                   .select(F.col("row_key").alias("w_key"), F.col("w.version_ts").alias("w_ts"),
+                           F.col("w.version_hash").alias("w_hash")))
+        # a delivery without any timestamp has a null version: compare null-safely
+        same_version = ((F.col("row_key") == F.col("w_key"))
+                        & F.col("version_ts").eqNullSafe(F.col("w_ts"))
+                        & (F.col("version_hash") == F.col("w_hash")))
+        current = (on_days.join(winners, same_version)
+                   .drop("w_key", "w_ts", "w_hash")
+                   .dropDuplicates(["row_key"]))
+        stats = S.daily_stats(current.where(F.col("reason").isNull()))
+        result = (days.select("sale_day").join(stats, "sale_day", "left")
                   .withColumn(DELETED, F.col("txn_count").isNull())
                   .withColumn(BATCH, F.lit(batch_id).cast("bigint")))
         store.append_batch(result, stats_root, batch_id)
-        mine = current_versions(log.join(batch_keys, "row_key", "left_semi"))
-        quarantine = mine.select("row_key", "reason", F.col("bad_cells").alias("cells"),
-                                 F.col("reason").isNull().alias(DELETED),
-                                 F.lit(batch_id).cast("bigint").alias(BATCH))
+        quarantine = (current.join(batch_keys, "row_key", "left_semi")
+                      .select("row_key", "reason", F.col("bad_cells").alias("cells"),
+                              F.col("reason").isNull().alias(DELETED),
+                              F.lit(batch_id).cast("bigint").alias(BATCH)))
         store.append_batch(quarantine, quarantine_root, batch_id)
+        days.unpersist()
 
     return handle
 
@@ -264,8 +317,9 @@ def ap_status_handler(spark: SparkSession, state: str, sites: DataFrame):
     walk_root, result_root = f"{state}/walk", f"{state}/site_status"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append_batch(batch, walk_root, batch_id)
-        walk = store.read_batches(spark, walk_root, SCHEMAS["ap_walk"])
+        rows = batch.withColumn(BUCKET, range_bucket("poll_id", POLL_RANGE))
+        store.append_batch(rows, walk_root, batch_id, partition_by=[BUCKET])
+        walk = store.read_batches(spark, walk_root, SCHEMAS["ap_walk"], BUCKET, touched_buckets(rows))
         polls = broadcast_if_small(batch.select("poll_id").distinct(), 100_000)
         status = W.site_status(walk.join(polls, "poll_id", "left_semi"), sites)
         store.append_batch(status.select("poll_id", "site", "polled_at", "online", "offline", "offline_aps",
@@ -304,8 +358,9 @@ def episodes_handler(spark: SparkSession, state: str):
     walk_root, result_root = f"{state}/walk", f"{state}/episodes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append_batch(batch, walk_root, batch_id)
-        walk = store.read_batches(spark, walk_root, SCHEMAS["ap_walk"])
+        rows = batch.withColumn(BUCKET, hash_bucket("controller", CONTROLLER_BUCKETS))
+        store.append_batch(rows, walk_root, batch_id, partition_by=[BUCKET])
+        walk = store.read_batches(spark, walk_root, SCHEMAS["ap_walk"], BUCKET, touched_buckets(rows))
         controllers = broadcast_if_small(batch.select("controller").distinct())
         episodes = W.offline_episodes(walk.join(controllers, "controller", "left_semi"))
         # one marker row per recomputed controller, so that a controller whose
@@ -351,8 +406,10 @@ def backup_log_handler(spark: SparkSession, state: str, hosts: DataFrame):
     attempts_root, result_root = f"{state}/attempts", f"{state}/backup_log"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append_batch(batch, attempts_root, batch_id)
-        attempts = store.read_batches(spark, attempts_root, SCHEMAS["backup_attempts"])
+        rows = batch.withColumn(BUCKET, range_bucket("run_id", RUN_RANGE))
+        store.append_batch(rows, attempts_root, batch_id, partition_by=[BUCKET])
+        attempts = store.read_batches(spark, attempts_root, SCHEMAS["backup_attempts"], BUCKET,
+                                      touched_buckets(rows))
         runs = broadcast_if_small(batch.select("run_id").distinct())
         summary = INV.run_summary(hosts, attempts.join(runs, "run_id", "left_semi"))
         store.append_batch(summary.select("*", F.lit(False).alias(DELETED),
