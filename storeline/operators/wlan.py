@@ -8,11 +8,10 @@ Plan shape:
 
 1. One shuffle pivots names and statuses per ``(poll_id, pos)`` (copies merge
    in the map-side partial aggregate).
-2. Sites are assigned with an equi-join of every name prefix against the
-   sites' ``match_prefix`` (a literal, case-sensitive prefix test with no
-   wildcard), broadcast when the site list is small.  Both the prefix
-   generation and the broadcast join keep the pivot's partitioning, so
-   collecting the sites per access point needs no second shuffle.
+2. Sites are assigned once per distinct AP name with an equi-join of every
+   name prefix against the sites' ``match_prefix`` (a literal, case-sensitive
+   prefix test with no wildcard); the resulting name -> sites mapping is
+   joined back to the positions.
 3. Per-site counts group by ``(poll_id, site)``; the offline list is built
    from ``(pos, name)`` pairs sorted inside each group, so the walk order
    survives distribution.
@@ -45,22 +44,34 @@ def name_prefixes(name):
     return F.transform(lengths, lambda n: F.substring(name, 1, n))
 
 
-def assign_sites(positions: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add ``sites``: site names, in ``site_order``, whose ``match_prefix`` starts ``ap_name``.
+def site_mapping(names: DataFrame, sites: DataFrame) -> DataFrame:
+    """``ap_name -> sites``: site names, in ``site_order``, whose ``match_prefix`` starts the name.
 
-    ``positions`` must be one row per ``(poll_id, pos)``.
+    Every prefix of each distinct name is equi-joined with the site prefixes
+    (broadcast after a size check), so no name is compared with every site.
     """
     site_keys = broadcast_if_small(sites.select(
         F.col("match_prefix").alias("prefix"), "site_order", "site"))
-    exploded = positions.select("*", F.explode_outer(name_prefixes(F.col("ap_name"))).alias("prefix"))
-    matched = exploded.join(site_keys, "prefix", "left")
+    exploded = names.select("ap_name", F.explode_outer(name_prefixes(F.col("ap_name"))).alias("prefix"))
     site = F.when(F.col("site").isNotNull(), F.struct("site_order", "site"))
-    keep = [c for c in positions.columns if c not in ("poll_id", "pos")]
-    return (matched.groupBy("poll_id", "pos")
-            .agg(*[F.max(c).alias(c) for c in keep],
-                 F.array_sort(F.collect_set(site)).alias("site_list"))
-            .withColumn("sites", F.transform("site_list", lambda s: s["site"]))
-            .drop("site_list"))
+    return (exploded.join(site_keys, "prefix", "left")
+            .groupBy("ap_name")
+            .agg(F.array_sort(F.collect_set(site)).alias("site_list"))
+            .select("ap_name", F.transform("site_list", lambda s: s["site"]).alias("sites")))
+
+
+def assign_sites(positions: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add ``sites`` (in ``site_order``; empty when none) to rows carrying ``ap_name``.
+
+    Names repeat in every poll, so sites are worked out once per distinct
+    name; the mapping grows with the number of access points, not polls, and
+    adaptive execution broadcasts it when its measured size is small.
+    """
+    names = positions.where(F.col("ap_name").isNotNull()).select("ap_name").distinct()
+    mapping = site_mapping(names, sites)
+    joined = positions.join(mapping, "ap_name", "left")
+    return (joined.withColumn("sites", F.coalesce(F.col("sites"), F.array().cast("array<string>")))
+            .select(*positions.columns, "sites"))
 
 
 def ap_status_rows(walk: DataFrame, sites: DataFrame) -> DataFrame:

@@ -108,6 +108,10 @@ def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str
     replay changes nothing.  With ``partition_by`` the part is split into
     folders by those columns, so readers filtering on them skip the rest.
     """
+    if partition_by:
+        # one writer per folder: a micro-batch is bounded by its trigger, and
+        # fewer, larger files keep later reads of the log cheap
+        df = df.repartition(*partition_by)
     return append(df, root, tag=batch_tag(batch_id), partition_by=partition_by)
 
 

@@ -126,12 +126,14 @@ DELIVERY_SCHEMA = ("row_key string, version_ts bigint, version_hash bigint, sale
 
 
 def deliveries(packed: DataFrame) -> DataFrame:
-    """Each distinct delivery of a row key, projected to a sale with its version."""
+    """Each delivery of a row key, projected to a sale with its version.
+
+    Identical repeats are kept here; every reader picks one row per version.
+    """
     parsed = P.parse_records(packed)
     payload = P.sales_payload()
-    return (parsed.select("row_key", "version_ts", "version_hash",
-                          *[c.alias(n) for n, c in payload.items()])
-            .dropDuplicates(["row_key", "version_ts", "version_hash"]))
+    return parsed.select("row_key", "version_ts", "version_hash",
+                         *[c.alias(n) for n, c in payload.items()])
 
 
 def current_versions(log: DataFrame) -> DataFrame:
@@ -180,7 +182,8 @@ def sales_stream_handler(spark: SparkSession, state: str) -> Callable[[DataFrame
                         & (F.col("version_hash") == F.col("w_hash")))
         current = (on_days.join(winners, same_version)
                    .drop("w_key", "w_ts", "w_hash")
-                   .dropDuplicates(["row_key"]))
+                   .dropDuplicates(["row_key"])
+                   .persist())
         stats = S.daily_stats(current.where(F.col("reason").isNull()))
         result = (days.select("sale_day").join(stats, "sale_day", "left")
                   .withColumn(DELETED, F.col("txn_count").isNull())
@@ -191,6 +194,7 @@ def sales_stream_handler(spark: SparkSession, state: str) -> Callable[[DataFrame
                               F.col("reason").isNull().alias(DELETED),
                               F.lit(batch_id).cast("bigint").alias(BATCH)))
         store.append_batch(quarantine, quarantine_root, batch_id)
+        current.unpersist()
         days.unpersist()
 
     return handle
