@@ -10,7 +10,7 @@ group, so it survives distribution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.text import has_token, ip_shape_ok, trim_ws, ws_tokens
@@ -178,3 +178,38 @@ def latest_serial(ip_lines: DataFrame, transcripts: DataFrame) -> DataFrame:
         F.col("latest.captured_at").alias("latest_captured_at"),
         F.col("latest.third_line").alias("third_line"),
         F.col("latest.fourth_line").alias("fourth_line"))
+
+
+def failure_streaks(hosts: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per enabled host line: longest and current run of nightly runs without a successful session.
+
+    Runs are numbered in time order (then run id) over every run in the
+    attempts; a run counts as failed for a host unless it logged a successful
+    session for it, a missing attempt included.  Streaks are the gaps between
+    a host's successful runs, so no host x run grid is built: the window holds
+    one row per successful run of one host.
+    """
+    runs = attempts.groupBy("run_id").agg(F.max("run_at").alias("run_at"))
+    numbered = runs.select("run_id", F.row_number().over(
+        Window.orderBy("run_at", "run_id")).alias("seq"))
+    total = runs.agg(F.count(F.lit(1)).alias("total_runs"))
+    ok = (enabled_attempts(hosts, attempts).where(F.col("session_ok"))
+          .select("line_no", "run_id", "run_at")
+          .join(numbered, "run_id"))
+    gap = F.col("seq") - F.coalesce(F.lag("seq").over(Window.partitionBy("line_no").orderBy("seq")),
+                                     F.lit(0)) - F.lit(1)
+    per_host = (ok.withColumn("gap", gap)
+                .groupBy("line_no")
+                .agg(F.max("gap").alias("longest_gap"), F.max("seq").alias("last_seq"),
+                     F.max("run_at").alias("last_success_at"),
+                     F.count(F.lit(1)).alias("runs_succeeded")))
+    enabled = hosts.where(F.col("enabled")).select("line_no", "host", "ip")
+    joined = enabled.join(per_host, "line_no", "left").crossJoin(F.broadcast(total))
+    trailing = F.col("total_runs") - F.coalesce(F.col("last_seq"), F.lit(0))
+    return joined.select(
+        "line_no", "host", "ip", F.col("total_runs").cast("bigint").alias("runs"),
+        F.coalesce(F.col("runs_succeeded"), F.lit(0)).cast("bigint").alias("runs_succeeded"),
+        F.greatest(F.coalesce(F.col("longest_gap"), F.lit(0)), trailing).cast("bigint")
+        .alias("longest_failure_streak"),
+        trailing.cast("bigint").alias("current_failure_streak"),
+        "last_success_at")

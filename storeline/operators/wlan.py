@@ -233,3 +233,23 @@ def poll_integrity(walk: DataFrame, sites: DataFrame) -> DataFrame:
             .select("poll_id", "controller", "polled_at", "names", "statuses", "missing_statuses",
                     "unmatched_names",
                     (F.col("raw_rows") - F.col("names") - F.col("statuses")).alias("repeated_rows")))
+
+
+def flapping(walk: DataFrame) -> DataFrame:
+    """Per access point and calendar date: polls seen, offline polls and state changes.
+
+    A state change is a poll whose offline flag differs from the access
+    point's previous poll in which it was present (ordered by time, then poll
+    id); it counts on the date of the later poll.  Rows stay partitioned by
+    ``(controller, ap_name)`` from :func:`ap_poll_states`, so the window and
+    the aggregate need no new shuffle.
+    """
+    states = ap_poll_states(walk)
+    order = Window.partitionBy("controller", "ap_name").orderBy("polled_at", "poll_id")
+    previous = F.lag("offline").over(order)
+    changed = F.coalesce(previous != F.col("offline"), F.lit(False))
+    return (states.withColumn("changed", changed)
+            .groupBy("controller", "ap_name", F.to_date("polled_at").alias("poll_date"))
+            .agg(F.count(F.lit(1)).alias("polls_seen"),
+                 F.count_if(F.col("offline")).alias("offline_polls"),
+                 F.count_if(F.col("changed")).alias("state_changes")))

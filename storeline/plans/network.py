@@ -55,6 +55,11 @@ def hosts_never_backed_up(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("line_no", "list_name", "host", "ip", "runs_attempted"))
 
 
+def backup_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per enabled host: longest and current run of nightly runs without a successful backup."""
+    return INV.failure_streaks(_hosts(spark, data_dir), _attempts(spark, data_dir))
+
+
 def inventory_address_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return INV.address_conflicts(_hosts(spark, data_dir))
 

@@ -51,3 +51,8 @@ def site_daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.poll_integrity(_walk(spark, data_dir), _sites(spark, data_dir))
+
+
+def ap_flapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per access point and day: polls seen, offline polls and state changes."""
+    return W.flapping(_walk(spark, data_dir))
