@@ -40,13 +40,21 @@ def distinct_cells(cells: DataFrame) -> DataFrame:
     return cells.repartition("row_key").dropDuplicates(["table_name", "row_key", "pos"])
 
 
-def row_fields(cells: DataFrame) -> DataFrame:
+def row_fields(cells: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
     """Fold each row's cells into ``fields``: ``family:qualifier`` -> value at the greatest pos.
 
     Identical copies collapse in ``collect_set``; for a repeated key the cell
-    with the greatest position wins.  Output: ``row_key, fields``.
+    with the greatest position wins.  With ``keep`` (a list of
+    ``family:qualifier`` keys) every other cell becomes one identical
+    placeholder, which the map-side partial aggregate collapses: the row still
+    exists, but its unused values are not shuffled.  Output: ``row_key, fields``.
     """
-    entry = F.struct(F.col("pos"), F.concat_ws(":", "family", "qualifier").alias("key"), F.col("value"))
+    key = F.concat_ws(":", "family", "qualifier")
+    entry = F.struct(F.col("pos"), key.alias("key"), F.col("value"))
+    if keep is not None:
+        placeholder = F.struct(F.lit(-1).alias("pos"), F.lit(None).cast("string").alias("key"),
+                               F.lit(None).cast("string").alias("value"))
+        entry = F.when(key.isin(*keep), entry).otherwise(placeholder)
     newest_first = F.sort_array(F.collect_set(entry), asc=False)
     return (cells.groupBy("row_key")
             .agg(newest_first.alias("cells"))
@@ -55,8 +63,9 @@ def row_fields(cells: DataFrame) -> DataFrame:
 
 def fields_from_sorted(cells_desc: Column) -> Column:
     """Map of the first entry per key of an array sorted by position, newest first."""
-    keys = F.transform(cells_desc, lambda c: c["key"])
-    first = F.filter(cells_desc, lambda c, i: F.array_position(keys, c["key"]) == i + 1)
+    real = F.filter(cells_desc, lambda c: c["key"].isNotNull())
+    keys = F.transform(real, lambda c: c["key"])
+    first = F.filter(real, lambda c, i: F.array_position(keys, c["key"]) == i + 1)
     return F.map_from_entries(F.transform(first, lambda c: F.struct(c["key"], c["value"])))
 
 
@@ -64,13 +73,20 @@ def field(name: str) -> Column:
     return F.try_element_at(F.col("fields"), F.lit(name))
 
 
-def sale_documents(cells: DataFrame) -> DataFrame:
+# Fields the document reports read; the full documents keep every cell.
+REPORT_FIELDS = (SALE_TIME_KEY, AMOUNT_KEY, CARD_STORE_KEY, SPEND_STORE_KEY)
+
+
+def sale_documents(cells: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
     """Typed sales documents of the sales table, with ``reason`` for quarantined ones.
 
     Columns: ``row_key, sold_at, amount, amount_exact, card_store, fields, reason``.
-    A document needs a readable amount and a readable sale time.
+    A document needs a readable amount and a readable sale time.  With
+    ``keep`` only those fields are shipped when rows are folded (a report that
+    reads four fields does not shuffle the others); ``fields`` then holds just
+    those keys.
     """
-    rows = row_fields(cells_of(cells, SALES_TABLE, "info"))
+    rows = row_fields(cells_of(cells, SALES_TABLE, "info"), keep)
     amount_text = field(AMOUNT_KEY)
     sold_at = parse_sale_time(field(SALE_TIME_KEY))
     reason = (F.when(amount_text.isNull(), F.lit("missing_amount"))
@@ -93,7 +109,8 @@ def sales_from_fields(cells: DataFrame) -> DataFrame:
     Columns: ``row_key, sale_day, member_no, amount, spend_store``; rows whose
     amount is present but unreadable are left out.
     """
-    rows = row_fields(cells_of(cells, SALES_TABLE, "info"))
+    rows = row_fields(cells_of(cells, SALES_TABLE, "info"),
+                      (SALE_TIME_KEY, MEMBER_KEY, AMOUNT_KEY, SPEND_STORE_KEY))
     amount_text = field(AMOUNT_KEY)
     return (rows
             .where(amount_text.isNull() | amount_ok(amount_text))
@@ -106,7 +123,8 @@ def sales_from_fields(cells: DataFrame) -> DataFrame:
 
 def member_cards(cells: DataFrame) -> DataFrame:
     """Typed member card rows pivoted from the card table's cells."""
-    rows = row_fields(cells_of(cells, CARD_TABLE))
+    rows = row_fields(cells_of(cells, CARD_TABLE),
+                      ("base:cdmno", "base:cdmkkmktid", "base:cdmopendate", "base:cdmvipgrade", "ext:cdmremark"))
     return rows.select(
         "row_key",
         field("base:cdmno").alias("card_no"),

@@ -47,8 +47,8 @@ def read_documents(spark: SparkSession, version_path: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid sales documents (not stored), for the aggregate reports."""
-    docs = C.sale_documents(read_table(spark, data_dir, "sale_cells"))
+    """Valid sales documents (not stored) with the fields the reports read."""
+    docs = C.sale_documents(read_table(spark, data_dir, "sale_cells"), C.REPORT_FIELDS)
     return docs.where(F.col("reason").isNull())
 
 
@@ -133,7 +133,8 @@ def append_documents(spark: SparkSession, docs: DataFrame, collection_root: str)
 def document_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the documents built from the cell dump to a collection and read it back."""
     root = f"{run_dir(spark, 'sale_documents')}/appended"
-    append_documents(spark, documents(spark, data_dir), root)
+    docs = C.sale_documents(read_table(spark, data_dir, "sale_cells")).where(F.col("reason").isNull())
+    append_documents(spark, docs, root)
     return store.read_appended(spark, root, APPEND_SCHEMA)
 
 
