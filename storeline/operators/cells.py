@@ -3,10 +3,9 @@
 Input columns: ``table_name, row_key, family, qualifier, value, cell_ts, pos``.
 Rows equal in ``(table_name, row_key, pos)`` are identical copies.
 
-A wide-column row is a handful of cells, so folding one row into a map is a
-bounded per-key collect.  The dump is hash-partitioned by ``row_key`` once;
-every later aggregate keyed by a superset of ``row_key`` then runs without
-another shuffle.
+Folding a row into a document collects that row's cells (only the fields a
+job reads are shipped); the profiles count cells with plain hash aggregates,
+so a very wide row is spread over tasks and merged by partial aggregation.
 """
 
 from __future__ import annotations
@@ -35,9 +34,13 @@ def cells_of(cells: DataFrame, table_name: str, family: str | None = None) -> Da
     return cells.where(cond)
 
 
-def distinct_cells(cells: DataFrame) -> DataFrame:
-    """One row per ``(table_name, row_key, pos)``, co-partitioned by ``row_key``."""
-    return cells.repartition("row_key").dropDuplicates(["table_name", "row_key", "pos"])
+def distinct_cells(cells: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``(table_name, row_key, pos)`` with ``columns`` (copies are identical).
+
+    Grouping on every selected column keeps it a hash aggregate whose map-side
+    part merges copies, and spreads the cells of a very wide row over tasks.
+    """
+    return cells.select("table_name", "row_key", "pos", *columns).distinct()
 
 
 def row_fields(cells: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
@@ -136,7 +139,7 @@ def member_cards(cells: DataFrame) -> DataFrame:
 
 def table_listing(cells: DataFrame) -> DataFrame:
     """Rows and distinct cells per table and column family."""
-    per_row = (distinct_cells(cells)
+    per_row = (distinct_cells(cells, "family")
                .groupBy("table_name", "family", "row_key")
                .agg(F.count(F.lit(1)).alias("n")))
     return per_row.groupBy("table_name", "family").agg(
@@ -145,7 +148,7 @@ def table_listing(cells: DataFrame) -> DataFrame:
 
 def qualifier_profile(cells: DataFrame) -> DataFrame:
     """Per qualifier: rows carrying it, cells, empty values and rows repeating it."""
-    per_row = (distinct_cells(cells)
+    per_row = (distinct_cells(cells, "family", "qualifier", "value")
                .groupBy("table_name", "family", "qualifier", "row_key")
                .agg(F.count(F.lit(1)).alias("n"),
                     F.count_if(F.col("value") == F.lit("")).alias("empty")))

@@ -71,11 +71,19 @@ def attempt_outcomes(hosts: DataFrame, attempts: DataFrame) -> DataFrame:
         "run_id", "line_no", "run_at", "host", "ip", "ip_ok", "reachable", "session_ok", "outcome")
 
 
-def run_summary(hosts: DataFrame, attempts: DataFrame) -> DataFrame:
+# Consecutive host lines whose entries are ordered and joined in one task
+# before a run's pieces are concatenated.
+SUMMARY_CHUNK_LINES = 4096
+
+
+def run_summary(hosts: DataFrame, attempts: DataFrame, chunk_lines: int = SUMMARY_CHUNK_LINES) -> DataFrame:
     """Per run: hosts whose steps succeeded and failed, in inventory order, and counts.
 
     Each attempt adds a failed check entry (step 0) when its check failed and
-    a session entry (step 1) when the session was logged.
+    a session entry (step 1) when the session was logged.  The lists are built
+    in two levels: entries are sorted and joined per run and chunk of
+    consecutive line numbers (spread over tasks), then a run's chunk strings
+    are concatenated in chunk order, so no task sorts a whole night's entries.
     """
     tried = enabled_attempts(hosts, attempts)
     check = F.when(F.col("check_failed"), F.struct(F.col("line_no"), F.lit(0).alias("step"),
@@ -84,24 +92,37 @@ def run_summary(hosts: DataFrame, attempts: DataFrame) -> DataFrame:
         F.col("line_no"), F.lit(1).alias("step"),
         F.when(F.col("session_ok"), F.lit("succeeded")).otherwise(F.lit("failed")).alias("result"),
         F.col("host")))
-    entries = tried.select("run_id", "run_at", F.explode(F.array(check, session)).alias("e"))
+    entries = (tried.select("run_id", F.explode(F.array(check, session)).alias("e"))
+               .where(F.col("e").isNotNull())
+               .withColumn("chunk", F.floor(F.col("e.line_no") / F.lit(chunk_lines))))
+
+    def hosts_of(result: str):
+        return F.transform(F.filter(F.col("sorted"), lambda e: e["result"] == F.lit(result)),
+                           lambda e: e["host"])
+
+    pieces = (entries.groupBy("run_id", "chunk")
+              .agg(F.array_sort(F.collect_list("e")).alias("sorted"))
+              .select("run_id", F.struct(
+                  F.col("chunk"),
+                  F.array_join(hosts_of("succeeded"), ",").alias("ok"),
+                  F.array_join(hosts_of("failed"), ",").alias("bad"),
+                  F.size(hosts_of("succeeded")).alias("n_ok"),
+                  F.size(hosts_of("failed")).alias("n_bad")).alias("piece")))
+    per_run = (pieces.groupBy("run_id")
+               .agg(F.array_sort(F.collect_list("piece")).alias("pieces")))
+
+    def joined(field: str):
+        texts = F.filter(F.transform(F.col("pieces"), lambda p: p[field]), lambda t: t != F.lit(""))
+        return F.coalesce(F.array_join(texts, ","), F.lit(""))
+
+    def total(field: str):
+        return F.coalesce(F.aggregate(F.col("pieces"), F.lit(0).cast("bigint"),
+                                      lambda acc, p: acc + p[field].cast("bigint")), F.lit(0).cast("bigint"))
+
     runs = attempts.groupBy("run_id").agg(F.max("run_at").alias("run_at"))
-    grouped = (entries.where(F.col("e").isNotNull())
-               .groupBy("run_id")
-               .agg(F.array_sort(F.collect_list("e")).alias("entries")))
-
-    def names(result: str):
-        picked = F.filter(F.col("entries"), lambda e: e["result"] == F.lit(result))
-        return picked
-
-    out = runs.join(grouped, "run_id", "left").withColumn(
-        "entries", F.coalesce(F.col("entries"), F.array().cast(grouped.schema["entries"].dataType)))
-    return out.select(
-        "run_id", "run_at",
-        F.array_join(F.transform(names("succeeded"), lambda e: e["host"]), ",").alias("succeeded"),
-        F.array_join(F.transform(names("failed"), lambda e: e["host"]), ",").alias("failed"),
-        F.size(names("succeeded")).cast("bigint").alias("n_succeeded"),
-        F.size(names("failed")).cast("bigint").alias("n_failed"))
+    return runs.join(per_run, "run_id", "left").select(
+        "run_id", "run_at", joined("ok").alias("succeeded"), joined("bad").alias("failed"),
+        total("n_ok").alias("n_succeeded"), total("n_bad").alias("n_failed"))
 
 
 def backup_manifest(hosts: DataFrame, attempts: DataFrame, loopback_ips: list[str] | None = None) -> DataFrame:

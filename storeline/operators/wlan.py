@@ -156,13 +156,14 @@ def status_alerts(status: DataFrame, recipients: DataFrame, sites: DataFrame) ->
 def ap_poll_states(walk: DataFrame) -> DataFrame:
     """One row per (controller, ap_name, poll_id): the AP is offline if any position is.
 
-    The result is hash-partitioned by ``(controller, ap_name)`` so that the
-    per-access-point aggregates and windows that follow need no new shuffle.
+    Grouping hashes on all three keys: many access points can share one
+    default name, and the per-poll reduction must not gather such a name's
+    rows in one task.  What follows per access point sees at most one row per
+    poll.
     """
     positions = pivot_walk(walk).where(F.col("ap_name").isNotNull())
     offline = F.coalesce(F.col("status") == F.lit(OFFLINE_STATUS), F.lit(False))
     return (positions.select("controller", "ap_name", "poll_id", "polled_at", offline.alias("offline"))
-            .repartition("controller", "ap_name")
             .groupBy("controller", "ap_name", "poll_id")
             .agg(F.max("polled_at").alias("polled_at"), F.max("offline").alias("offline")))
 

@@ -71,3 +71,10 @@ def test_export_readers(spark, sf001):
     lines = address_list(spark, "core", [" 10.0.0.1\r", "", "10.0.0.1"])
     counts = INV.list_counts(lines).collect()[0]
     assert (counts["device_count"], counts["distinct_addresses"], counts["repeated_lines"]) == (2, 1, 1)
+
+
+def test_backup_summary_independent_of_chunking(spark, sf001):
+    hosts = INV.parse_host_lines(read_table(spark, sf001, "host_lines"))
+    attempts = read_table(spark, sf001, "backup_attempts")
+    assert rows_of(INV.run_summary(hosts, attempts, chunk_lines=3)) == rows_of(
+        INV.run_summary(hosts, attempts, chunk_lines=1_000_000))
