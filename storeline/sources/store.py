@@ -19,6 +19,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -146,3 +147,53 @@ def read_batches(spark: SparkSession, root: str, schema, partition: str | None =
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def _bucket_paths(spark: SparkSession, root: str, partition: str, values: list | None) -> list[str]:
+    """For each bucket folder, the path inside the newest committed part that holds it."""
+    if values is not None and not values:
+        return []
+    committed = set(committed_parts(spark, root, "a-"))
+    wanted = "*" if values is None else "{" + ",".join(str(v) for v in values) + "}"
+    fs, pattern = _fs_and_path(spark, f"{root.rstrip('/')}/a-*/{partition}={wanted}")
+    newest: dict[str, tuple[str, str]] = {}
+    for status in fs.globStatus(pattern) or []:
+        path = status.getPath()
+        part, bucket = path.getParent().getName(), path.getName()
+        if part in committed and (bucket not in newest or part > newest[bucket][0]):
+            newest[bucket] = (part, path.toString())
+    return [p for _, p in newest.values()]
+
+
+LIVE = "live_row"
+
+
+def replace_buckets(df: DataFrame, root: str, partition: str, buckets: list) -> str:
+    """Store new contents for ``buckets`` (copy-on-write per bucket).
+
+    Every listed bucket gets a marker row, so a bucket whose new contents are
+    empty still replaces its old contents.  Other buckets keep what they had;
+    see :func:`read_buckets`.
+    """
+    spark = df.sparkSession
+    marked = df.withColumn(LIVE, F.lit(True))
+    markers = spark.createDataFrame([(int(b),) for b in buckets], f"{partition} int")
+    for field in marked.schema.fields:
+        if field.name not in (partition,):
+            markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
+    markers = markers.withColumn(LIVE, F.lit(False)).select(*marked.columns)
+    return append(marked.unionByName(markers).repartition(partition), root, partition_by=[partition])
+
+
+def read_buckets(spark: SparkSession, root: str, schema: str, partition: str,
+                 values: list | None = None) -> DataFrame:
+    """Current contents of a bucketed table: per bucket, its newest committed part.
+
+    Only the buckets in ``values`` are read (all when None); the partition
+    column and markers are not returned.
+    """
+    paths = _bucket_paths(spark, root, partition, values)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, {LIVE} boolean").parquet(*paths)
+    return rows.where(F.col(LIVE)).drop(LIVE)

@@ -230,8 +230,10 @@ def daily_sales_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Merging export batches into the stored typed sales table
 
-
-VERSION_SCHEMA = DELIVERY_SCHEMA + ", state string"
+# Stored tables merged by row key are split into this many folders by a hash
+# of the row key; a merge rewrites only the folders its keys fall in.
+ROW_KEY_BUCKETS = 64
+TABLE_SCHEMA = DELIVERY_SCHEMA + ", state string"
 
 
 def merge_sales_batch(spark: SparkSession, table_root: str, packed_batch: DataFrame) -> str:
@@ -239,20 +241,24 @@ def merge_sales_batch(spark: SparkSession, table_root: str, packed_batch: DataFr
 
     The stored table keeps the newest delivery of every row key seen so far
     (bad ones too, under ``state=quarantined``, so that an older good delivery
-    cannot replace a newer bad one).  The merged table is written as a new
-    version; applying a batch twice gives the same table.
+    cannot replace a newer bad one).  Only the row-key buckets the batch
+    touches are read, merged and written again (copy-on-write per bucket);
+    applying a batch twice gives the same table.
     """
-    incoming = deliveries(packed_batch)
-    path = store.current_path(spark, table_root)
-    stored = (spark.read.parquet(path).select(*DELIVERY_COLUMNS) if path
-              else spark.createDataFrame([], DELIVERY_SCHEMA))
-    merged = current_versions(stored.unionByName(incoming))
+    incoming = (deliveries(packed_batch)
+                .withColumn(BUCKET, hash_bucket("row_key", ROW_KEY_BUCKETS)).persist())
+    buckets = touched_buckets(incoming)
+    stored = store.read_buckets(spark, table_root, TABLE_SCHEMA, BUCKET, buckets).select(*DELIVERY_COLUMNS)
+    merged = current_versions(stored.unionByName(incoming.drop(BUCKET)))
     state = F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))
-    return store.replace(merged.withColumn("state", state), table_root, partition_by=["state"])
+    out = merged.withColumn("state", state).withColumn(BUCKET, hash_bucket("row_key", ROW_KEY_BUCKETS))
+    path = store.replace_buckets(out, table_root, BUCKET, buckets)
+    incoming.unpersist()
+    return path
 
 
 def stored_sales_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return (store.read_current(spark, table_root).where(F.col("state") == "ok")
+    return (store.read_buckets(spark, table_root, TABLE_SCHEMA, BUCKET).where(F.col("state") == "ok")
             .select("row_key", "sale_day", "member_no",
                     F.col("amount").cast(AMOUNT_TYPE).cast("double").alias("amount"), "spend_store"))
 
@@ -277,26 +283,31 @@ DOC_SCHEMA = ("row_key string, sold_at timestamp, amount double, amount_exact de
 def merge_cell_batch(spark: SparkSession, root: str, cells_batch: DataFrame, batch_id: int) -> str:
     """Merge a batch of dump cells into the stored document collection by row key.
 
-    The cells seen so far are logged; every row key of the batch is rebuilt
-    from all of its logged cells and replaces its previous document (or
-    removes it when the rebuilt document is quarantined).
+    The cells seen so far are logged in row-key buckets; every row key of the
+    batch is rebuilt from all of its logged cells (read from the touched
+    buckets only) and replaces its previous document, or removes it when the
+    rebuilt document is quarantined.  Only touched collection buckets are
+    rewritten.
     """
     cells_root, docs_root = f"{root}/cells", f"{root}/collection"
-    sales_cells = C.cells_of(cells_batch, C.SALES_TABLE, "info")
-    store.append_batch(sales_cells, f"{cells_root}", batch_id)
-    logged = store.read_batches(spark, cells_root, SCHEMAS["sale_cells"])
+    sales_cells = (C.cells_of(cells_batch, C.SALES_TABLE, "info")
+                   .withColumn(BUCKET, hash_bucket("row_key", ROW_KEY_BUCKETS)).persist())
+    store.append_batch(sales_cells, cells_root, batch_id, partition_by=[BUCKET])
+    buckets = touched_buckets(sales_cells)
+    logged = store.read_batches(spark, cells_root, SCHEMAS["sale_cells"], BUCKET, buckets)
     touched = sales_cells.select("row_key").distinct()
     rebuilt = C.sale_documents(logged.join(touched, "row_key", "left_semi"))
-    path = store.current_path(spark, docs_root)
-    stored = (spark.read.parquet(path).select(*[f.name for f in rebuilt.schema.fields]) if path
-              else spark.createDataFrame([], DOC_SCHEMA))
+    stored = store.read_buckets(spark, docs_root, DOC_SCHEMA, BUCKET, buckets)
     kept = stored.join(touched, "row_key", "left_anti")
-    merged = kept.unionByName(rebuilt.where(F.col("reason").isNull()))
-    return store.replace(merged, docs_root)
+    merged = (kept.unionByName(rebuilt.where(F.col("reason").isNull()))
+              .withColumn(BUCKET, hash_bucket("row_key", ROW_KEY_BUCKETS)))
+    path = store.replace_buckets(merged, docs_root, BUCKET, buckets)
+    sales_cells.unpersist()
+    return path
 
 
 def stored_documents(spark: SparkSession, root: str) -> DataFrame:
-    return (store.read_current(spark, f"{root}/collection")
+    return (store.read_buckets(spark, f"{root}/collection", DOC_SCHEMA, BUCKET)
             .select("row_key", "sold_at", "amount", "card_store", "fields"))
 
 

@@ -131,3 +131,16 @@ def test_row_fields_last_position_wins(spark):
     cells = spark.createDataFrame(rows, "table_name string, row_key string, family string, qualifier string, "
                                         "value string, cell_ts timestamp, pos int")
     assert C.row_fields(cells).collect()[0]["fields"] == {"info:q": "new", "info:": ""}
+
+
+def test_document_merge_removes_a_document_that_becomes_quarantined(spark, scratch):
+    schema = ("table_name string, row_key string, family string, qualifier string, value string, "
+              "cell_ts timestamp, pos int")
+    first = spark.createDataFrame([("sellday", "k", "info", "cdmselldate", "2025-01-02 03:04:05.0", None, 0),
+                                   ("sellday", "k", "info", "cdmxfje", "1.00", None, 1)], schema)
+    later = spark.createDataFrame([("sellday", "k", "info", "cdmxfje", "oops", None, 2)], schema)
+    root = f"{scratch}/docs"
+    jobs.merge_cell_batch(spark, root, first, 0)
+    assert jobs.stored_documents(spark, root).count() == 1
+    jobs.merge_cell_batch(spark, root, later, 1)
+    assert jobs.stored_documents(spark, root).count() == 0
