@@ -134,6 +134,7 @@ def test_row_fields_last_position_wins(spark):
 
 
 def test_document_merge_removes_a_document_that_becomes_quarantined(spark, scratch):
+    # made-up cells; the later amount is deliberately unreadable
     schema = ("table_name string, row_key string, family string, qualifier string, value string, "
               "cell_ts timestamp, pos int")
     first = spark.createDataFrame([("sellday", "k", "info", "cdmselldate", "2025-01-02 03:04:05.0", None, 0),
