@@ -33,7 +33,10 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     large row groups would parse in a few tasks.  Large inputs already have
     many splits and pass through untouched.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without direct access to the plan's partitions: leave as is
+        return df
+    return df.repartition(cores) if splits < cores else df
