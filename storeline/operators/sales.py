@@ -8,7 +8,7 @@ as an exact decimal and converted to double only at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.text import exact_total
@@ -67,3 +67,19 @@ def member_summary(sales: DataFrame) -> DataFrame:
 def first_row(df: DataFrame, *order_by: str) -> DataFrame:
     """The row with the smallest ordering key (a one-row preview)."""
     return df.orderBy(*order_by).limit(1)
+
+
+def store_member_overlap(sales: DataFrame) -> DataFrame:
+    """Per sale day and store of sale: distinct members, and those who also bought elsewhere that day.
+
+    Members are compared exactly, the default ``'0'`` included, as in the
+    daily statistics.  The window counts a member's stores within one day, a
+    group no larger than the number of stores.
+    """
+    pairs = sales.select("sale_day", "spend_store", "member_no").distinct()
+    stores = F.count(F.lit(1)).over(Window.partitionBy("sale_day", "member_no"))
+    return (pairs.withColumn("stores", stores)
+            .groupBy("sale_day", "spend_store")
+            .agg(F.count(F.lit(1)).alias("members"),
+                 F.count_if(F.col("stores") >= 2).alias("cross_store_members"))
+            .withColumn("cross_store_share", F.col("cross_store_members") / F.col("members")))

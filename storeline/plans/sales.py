@@ -111,6 +111,11 @@ def member_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.member_summary(typed_sales(spark, data_dir))
 
 
+def store_daily_member_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale day and store: members, and members who also bought at another store that day."""
+    return S.store_member_overlap(typed_sales(spark, data_dir))
+
+
 def approx_daily_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct members per sale day (HyperLogLog++), exact transactions."""
     return S.approx_daily_members(typed_sales(spark, data_dir))

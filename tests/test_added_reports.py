@@ -10,6 +10,7 @@ import itertools
 import random
 
 from storeline.operators import inventory as INV
+from storeline.operators import sales as S
 from storeline.operators import wlan as W
 
 from .helpers import plain_rows, rows_of
@@ -80,3 +81,20 @@ def test_failure_streaks_match_brute_force(spark):
     got = INV.failure_streaks(hosts, attempts).select(
         "line_no", "longest_failure_streak", "current_failure_streak", "runs_succeeded")
     assert rows_of(got) == plain_rows(brute_streaks(runs, successes, range(1, 7)))
+
+
+def test_store_member_overlap_matches_brute_force(spark):
+    rng = random.Random(3)
+    rows = [(f"r{i}", rng.choice(["2025-01-01", "2025-01-02"]), rng.choice(["M1", "M2", "M3", "0", "M1 "]),
+             rng.choice(["1001", "1002", "1003"])) for i in range(200)]
+    sales = spark.createDataFrame(rows, "row_key string, sale_day string, member_no string, spend_store string")
+    stores_of = {}
+    for _, day, member, store in rows:
+        stores_of.setdefault((day, member), set()).add(store)
+    expected = {}
+    for (day, member), stores in stores_of.items():
+        for store in stores:
+            members, cross = expected.get((day, store), (0, 0))
+            expected[(day, store)] = (members + 1, cross + (len(stores) >= 2))
+    want = [(day, store, m, c, c / m) for (day, store), (m, c) in expected.items()]
+    assert rows_of(S.store_member_overlap(sales)) == plain_rows(want)
