@@ -40,3 +40,9 @@ def test_document_export_round_trip(spark, sf0001, scratch):
     docs = documents.sales_cells_to_documents(spark, sf0001)
     docs.write.json(f"{scratch}/export")
     assert rows_of(scan_documents(spark, f"{scratch}/export")) == rows_of(docs)
+
+
+def test_command_line_lists_every_job():
+    from storeline.__main__ import available_jobs
+    jobs = available_jobs()
+    assert {"daily_sales_stats", "ap_site_status", "daily_sales_stats_stream", "guest_access_history"} <= set(jobs)
