@@ -213,7 +213,7 @@ def failure_streaks(hosts: DataFrame, attempts: DataFrame) -> DataFrame:
     runs = attempts.groupBy("run_id").agg(F.max("run_at").alias("run_at"))
     numbered = runs.select("run_id", F.row_number().over(
         Window.orderBy("run_at", "run_id")).alias("seq"))
-    total = runs.agg(F.count(F.lit(1)).alias("total_runs"))
+    total = runs.count()
     ok = (enabled_attempts(hosts, attempts).where(F.col("session_ok"))
           .select("line_no", "run_id", "run_at")
           .join(numbered, "run_id"))
@@ -225,10 +225,10 @@ def failure_streaks(hosts: DataFrame, attempts: DataFrame) -> DataFrame:
                      F.max("run_at").alias("last_success_at"),
                      F.count(F.lit(1)).alias("runs_succeeded")))
     enabled = hosts.where(F.col("enabled")).select("line_no", "host", "ip")
-    joined = enabled.join(per_host, "line_no", "left").crossJoin(F.broadcast(total))
-    trailing = F.col("total_runs") - F.coalesce(F.col("last_seq"), F.lit(0))
+    joined = enabled.join(per_host, "line_no", "left")
+    trailing = F.lit(total) - F.coalesce(F.col("last_seq"), F.lit(0))
     return joined.select(
-        "line_no", "host", "ip", F.col("total_runs").cast("bigint").alias("runs"),
+        "line_no", "host", "ip", F.lit(total).cast("bigint").alias("runs"),
         F.coalesce(F.col("runs_succeeded"), F.lit(0)).cast("bigint").alias("runs_succeeded"),
         F.greatest(F.coalesce(F.col("longest_gap"), F.lit(0)), trailing).cast("bigint")
         .alias("longest_failure_streak"),
