@@ -17,7 +17,8 @@ Nothing is deleted: logs and results are append-only parts of the state
 folder, which lives under the session's shared working folder.
 
 The two merge jobs (``sales_table_upsert``, ``document_collection_upsert``)
-apply batches to a stored table by row key with copy-on-write versions.
+apply batches to a stored table by row key, copy-on-write per row-key bucket:
+a batch rewrites only the buckets its keys fall in.
 """
 
 from __future__ import annotations
@@ -54,9 +55,10 @@ def run_stream(spark: SparkSession, source: str, schema: str,
                processing_time: str | None = None) -> None:
     """Run ``handler`` over the files arriving at ``source``.
 
-    With ``processing_time`` (e.g. ``"10 minutes"``) the stream keeps running
-    and the call returns the started query's completion; without it every
-    file available now is processed and the call returns when done.
+    With ``processing_time`` (e.g. ``"10 minutes"``, the polling interval of
+    the controllers) the stream keeps running and the call blocks until it is
+    stopped; without it every file available now is processed, in batches of
+    ``max_files_per_trigger`` files, and the call returns when done.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
