@@ -83,3 +83,22 @@ def store_member_overlap(sales: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("members"),
                  F.count_if(F.col("stores") >= 2).alias("cross_store_members"))
             .withColumn("cross_store_share", F.col("cross_store_members") / F.col("members")))
+
+
+def member_visit_gaps(sales: DataFrame) -> DataFrame:
+    """Per member card: distinct sale dates, first and last date, longest gap in days.
+
+    Only sale days that are calendar dates (``yyyy-MM-dd``) count; members are
+    compared exactly, the default ``'0'`` included.  The window runs over one
+    member's distinct dates, at most one row per day.
+    """
+    dates = (sales.select("member_no", F.to_date(F.try_to_timestamp("sale_day", F.lit("yyyy-MM-dd"))).alias("d"))
+             .where(F.col("sale_day").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.col("d").isNotNull())
+             .distinct())
+    previous = F.lag("d").over(Window.partitionBy("member_no").orderBy("d"))
+    return (dates.withColumn("gap", F.date_diff("d", previous))
+            .groupBy("member_no")
+            .agg(F.count(F.lit(1)).alias("sale_dates"),
+                 F.min("d").alias("first_date"),
+                 F.max("d").alias("last_date"),
+                 F.coalesce(F.max("gap"), F.lit(0)).cast("int").alias("longest_gap_days")))

@@ -111,6 +111,11 @@ def member_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.member_summary(typed_sales(spark, data_dir))
 
 
+def member_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member card: distinct sale dates, first and last date, longest gap between visits."""
+    return S.member_visit_gaps(typed_sales(spark, data_dir))
+
+
 def store_daily_member_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sale day and store: members, and members who also bought at another store that day."""
     return S.store_member_overlap(typed_sales(spark, data_dir))

@@ -98,3 +98,27 @@ def test_store_member_overlap_matches_brute_force(spark):
             expected[(day, store)] = (members + 1, cross + (len(stores) >= 2))
     want = [(day, store, m, c, c / m) for (day, store), (m, c) in expected.items()]
     assert rows_of(S.store_member_overlap(sales)) == plain_rows(want)
+
+
+def test_member_visit_gaps_match_brute_force(spark):
+    rng = random.Random(5)
+    days = ["2025-01-01", "2025-01-03", "2025-01-10", "2025-02-01", "0", "2025-3-1 9", "2025-02-30"]
+    rows = [(f"r{i}", rng.choice(days), rng.choice(["M1", "M2", "0", "M3 "])) for i in range(120)]
+    sales = spark.createDataFrame(rows, "row_key string, sale_day string, member_no string")
+    by_member = {}
+    for _, day, member in rows:
+        try:
+            d = dt.date.fromisoformat(day) if len(day) == 10 else None
+        except ValueError:
+            d = None
+        by_member.setdefault(member, set())
+        if d:
+            by_member[member].add(d)
+    want = []
+    for member, dates in by_member.items():
+        if not dates:
+            continue
+        ordered = sorted(dates)
+        gaps = [(b - a).days for a, b in zip(ordered, ordered[1:])]
+        want.append((member, len(ordered), ordered[0], ordered[-1], max(gaps, default=0)))
+    assert rows_of(S.member_visit_gaps(sales)) == plain_rows(want)
