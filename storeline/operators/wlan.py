@@ -182,26 +182,31 @@ def availability_by_ap(walk: DataFrame) -> DataFrame:
                       "first_offline_at", "last_offline_at")
 
 
-def poll_sequence(walk: DataFrame) -> DataFrame:
+def controller_polls(walk: DataFrame) -> DataFrame:
+    """Every poll of every controller with its time: ``controller, poll_id, polled_at``."""
+    return walk.groupBy("controller", "poll_id").agg(F.max("polled_at").alias("polled_at"))
+
+
+def poll_sequence(polls: DataFrame) -> DataFrame:
     """Number each controller's polls in time order (then poll id): ``controller, poll_id, seq``.
 
     The window holds one row per poll of a controller, a table that grows
     with time (six polls an hour), not with the number of access points.
     """
     order = Window.partitionBy("controller").orderBy("polled_at", "poll_id")
-    return (walk.groupBy("controller", "poll_id").agg(F.max("polled_at").alias("polled_at"))
-            .select("controller", "poll_id", F.row_number().over(order).alias("seq")))
+    return polls.select("controller", "poll_id", F.row_number().over(order).alias("seq"))
 
 
-def offline_episodes(walk: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive polls of a controller in which an AP is present and offline.
+def episodes_from_states(states: DataFrame, polls: DataFrame) -> DataFrame:
+    """Outage episodes from per-access-point poll states and the controllers' polls.
 
-    Gaps and islands: within one access point's offline polls, ``seq`` minus
-    the running row number is constant exactly along a run of consecutive
-    polls.
+    ``states``: ``controller, ap_name, poll_id, polled_at, offline``;
+    ``polls``: ``controller, poll_id, polled_at``.  Gaps and islands: within
+    one access point's offline polls, ``seq`` minus the running row number is
+    constant exactly along a run of consecutive polls of its controller.
     """
-    states = ap_poll_states(walk).where(F.col("offline"))
-    numbered = states.join(poll_sequence(walk), ["controller", "poll_id"])
+    down = states.where(F.col("offline")).select("controller", "ap_name", "poll_id", "polled_at")
+    numbered = down.join(poll_sequence(polls), ["controller", "poll_id"])
     run = Window.partitionBy("controller", "ap_name").orderBy("seq")
     islands = numbered.withColumn("island", F.col("seq") - F.row_number().over(run))
     return islands.groupBy("controller", "ap_name", "island").agg(
@@ -210,6 +215,11 @@ def offline_episodes(walk: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("polls")).drop("island")
 
 
+def offline_episodes(walk: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive polls of a controller in which an AP is present and offline."""
+    return episodes_from_states(ap_poll_states(walk), controller_polls(walk))
+
+
 def site_daily_availability(status: DataFrame) -> DataFrame:
     """Per site and calendar date: polls, mean online and offline, worst offline."""
     return status.groupBy("site", F.to_date("polled_at").alias("poll_date")).agg(

@@ -369,27 +369,58 @@ def ap_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EPISODE_RESULT_SCHEMA = ("controller string, ap_name string, started_at timestamp, ended_at timestamp, "
                          f"polls bigint, {DELETED} boolean, {BATCH} bigint")
+# Per-access-point state: the AP's offline flag in each poll, plus one marker
+# row per poll (no ap_name) so that polls without access points still count.
+OBSERVATION_SCHEMA = ("controller string, poll_id bigint, polled_at timestamp, ap_name string, "
+                      f"offline boolean, {BATCH} bigint")
 
 
 def episodes_handler(spark: SparkSession, state: str):
-    walk_root, result_root = f"{state}/walk", f"{state}/episodes"
+    """Batch handler of the outage-episode stream.
+
+    Raw walk rows are logged by poll-id range; the polls of the batch are
+    turned (from all their logged rows, so a poll split across batches is
+    whole) into per-access-point observations, which are logged by controller
+    bucket and replace earlier observations of the same poll.  Episodes of the
+    controllers the batch touches are then recomputed from the observations:
+    a late poll can split or join episodes of any access point of its
+    controller, including those absent from it.
+    """
+    walk_root, obs_root, result_root = f"{state}/walk", f"{state}/ap_polls", f"{state}/episodes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(BUCKET, hash_bucket("controller", CONTROLLER_BUCKETS))
+        rows = batch.withColumn(BUCKET, range_bucket("poll_id", POLL_RANGE))
         store.append_batch(rows, walk_root, batch_id, partition_by=[BUCKET])
-        walk = store.read_batches(spark, walk_root, SCHEMAS["ap_walk"], BUCKET, touched_buckets(rows))
-        controllers = broadcast_if_small(batch.select("controller").distinct())
-        episodes = W.offline_episodes(walk.join(controllers, "controller", "left_semi"))
+        polls = broadcast_if_small(batch.select("poll_id").distinct(), 100_000)
+        walk = (store.read_batches(spark, walk_root, SCHEMAS["ap_walk"], BUCKET, touched_buckets(rows))
+                .join(polls, "poll_id", "left_semi"))
+        observed = W.ap_poll_states(walk).select("controller", "poll_id", "polled_at", "ap_name", "offline")
+        markers = W.controller_polls(walk).select(
+            "controller", "poll_id", "polled_at", F.lit(None).cast("string").alias("ap_name"),
+            F.lit(None).cast("boolean").alias("offline"))
+        observations = (observed.unionByName(markers)
+                        .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+                        .withColumn(BUCKET, hash_bucket("controller", CONTROLLER_BUCKETS)).persist())
+        store.append_batch(observations, obs_root, batch_id, partition_by=[BUCKET])
+        controllers = broadcast_if_small(observations.select("controller").distinct())
+        logged = (store.read_batches(spark, obs_root, OBSERVATION_SCHEMA, BUCKET, touched_buckets(observations))
+                  .join(controllers, "controller", "left_semi"))
+        newest = F.max(BATCH).over(Window.partitionBy("controller", "poll_id"))
+        current = logged.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest"))
+        episodes = W.episodes_from_states(
+            current.where(F.col("ap_name").isNotNull()),
+            current.where(F.col("ap_name").isNull()).select("controller", "poll_id", "polled_at"))
         # one marker row per recomputed controller, so that a controller whose
         # episodes all disappeared still replaces its earlier rows
-        markers = controllers.select("controller", F.lit(None).cast("string").alias("ap_name"),
-                                     F.lit(None).cast("timestamp").alias("started_at"),
-                                     F.lit(None).cast("timestamp").alias("ended_at"),
-                                     F.lit(None).cast("bigint").alias("polls"),
-                                     F.lit(True).alias(DELETED))
-        rows = episodes.select("controller", "ap_name", "started_at", "ended_at", "polls",
-                               F.lit(False).alias(DELETED)).unionByName(markers)
-        store.append_batch(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), result_root, batch_id)
+        ended = controllers.select("controller", F.lit(None).cast("string").alias("ap_name"),
+                                   F.lit(None).cast("timestamp").alias("started_at"),
+                                   F.lit(None).cast("timestamp").alias("ended_at"),
+                                   F.lit(None).cast("bigint").alias("polls"),
+                                   F.lit(True).alias(DELETED))
+        result = episodes.select("controller", "ap_name", "started_at", "ended_at", "polls",
+                                 F.lit(False).alias(DELETED)).unionByName(ended)
+        store.append_batch(result.withColumn(BATCH, F.lit(batch_id).cast("bigint")), result_root, batch_id)
+        observations.unpersist()
 
     return handle
 

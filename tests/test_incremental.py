@@ -145,3 +145,18 @@ def test_document_merge_removes_a_document_that_becomes_quarantined(spark, scrat
     assert jobs.stored_documents(spark, root).count() == 1
     jobs.merge_cell_batch(spark, root, later, 1)
     assert jobs.stored_documents(spark, root).count() == 0
+
+
+def test_episode_stream_with_split_and_repeated_polls(spark, sf001, scratch):
+    walk = read_table(spark, sf001, "ap_walk")
+    polls = [r[0] for r in walk.select("poll_id").distinct().orderBy("poll_id").collect()]
+    middle = polls[len(polls) // 2]
+    src, state = f"{scratch}/in", f"{scratch}/state"
+    write_batches(walk, src, [
+        (F.col("poll_id") < middle) & (F.col("metric") == "name"),
+        F.col("poll_id") > middle,
+        (F.col("poll_id") < middle) & (F.col("metric") == "status"),
+        F.col("poll_id") == middle,
+        F.col("poll_id") > middle])
+    jobs.run_episodes_stream(spark, stream_source(src), state, max_files_per_trigger=1)
+    assert rows_of(jobs.stored_episodes(spark, state)) == rows_of(W.offline_episodes(walk))
