@@ -21,7 +21,6 @@ AMOUNT_TYPE = DecimalType(38, 12)
 # A sale or card time: year-month-day hour:minute:second then a literal ".0";
 # month to second may have one or two digits.
 SALE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\.0$"
-SALE_TIME_FORMAT = "yyyy-M-d H:m:s'.0'"
 
 # An address passes the shape check when it starts with four dot-separated
 # groups of one to three digits; nothing is checked after them.
@@ -47,9 +46,27 @@ def to_amount(text: Column) -> Column:
 
 
 def parse_sale_time(text: Column) -> Column:
-    """Timestamp (UTC) of a ``yyyy-M-d H:m:s.0`` text; null when absent or unreadable."""
-    return F.when(text.rlike(SALE_TIME_PATTERN),
-                  F.try_to_timestamp(text, F.lit(SALE_TIME_FORMAT)))
+    """Instant of a ``yyyy-M-d H:m:s.0`` text read in UTC; null when absent or not a real time.
+
+    The fields are assembled with an explicit UTC zone, so the result does not
+    depend on the session time zone.
+    """
+    parts = F.regexp_extract_all(text, F.lit("[0-9]+"), F.lit(0))
+
+    def part(i: int) -> Column:
+        return F.get(parts, i).cast("int")
+
+    built = F.try_make_timestamp(part(0), part(1), part(2), part(3), part(4),
+                                 F.get(parts, 5).cast("decimal(8,6)"), F.lit("UTC"))
+    return F.when(text.rlike(SALE_TIME_PATTERN), built)
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def ws_tokens(line: Column) -> Column:

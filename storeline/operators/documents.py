@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.functions.text import exact_total
+from storeline.functions.text import exact_total, utc_date
 
 ONLINE_STORE = "9998"
 
 
 def calendar_day_totals(docs: DataFrame, by_store: bool = True) -> DataFrame:
     """Documents and exact amount per calendar day (UTC) and card-issuing store."""
-    keys = [F.year("sold_at").alias("year"), F.month("sold_at").alias("month"),
-            F.dayofmonth("sold_at").alias("day")]
+    day = utc_date(F.col("sold_at"))
+    keys = [F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day")]
     if by_store:
         keys.append(F.col("card_store"))
     return docs.groupBy(*keys).agg(F.count(F.lit(1)).alias("txn_count"),
@@ -30,7 +30,7 @@ def online_daily_totals(docs: DataFrame, store: str = ONLINE_STORE) -> DataFrame
 
 def daily_rollup(docs: DataFrame) -> DataFrame:
     """Documents and exact amount per calendar date."""
-    return docs.groupBy(F.to_date("sold_at").alias("sale_date")).agg(
+    return docs.groupBy(utc_date(F.col("sold_at")).alias("sale_date")).agg(
         F.count(F.lit(1)).alias("txn_count"), exact_total(F.col("amount_exact")).alias("total_amount"))
 
 
@@ -48,7 +48,7 @@ def cross_store(docs: DataFrame) -> DataFrame:
 def online_share(docs: DataFrame, store: str = ONLINE_STORE) -> DataFrame:
     """All and online transactions and amount per calendar date, with the online share."""
     online = F.col("card_store") == F.lit(store)
-    out = docs.groupBy(F.to_date("sold_at").alias("sale_date")).agg(
+    out = docs.groupBy(utc_date(F.col("sold_at")).alias("sale_date")).agg(
         F.count(F.lit(1)).alias("txn_count"),
         exact_total(F.col("amount_exact")).alias("total_amount"),
         F.count_if(F.coalesce(online, F.lit(False))).alias("online_txn"),

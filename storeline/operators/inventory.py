@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeline.functions.text import has_token, ip_shape_ok, trim_ws, ws_tokens
+from storeline.functions.text import has_token, ip_shape_ok, trim_ws, utc_date, ws_tokens
 
 ENABLED_FLAG = "Y"
 REACHABLE_TOKEN = "0%"
@@ -128,7 +128,7 @@ def run_summary(hosts: DataFrame, attempts: DataFrame, chunk_lines: int = SUMMAR
 def backup_manifest(hosts: DataFrame, attempts: DataFrame, loopback_ips: list[str] | None = None) -> DataFrame:
     """Archive names of the backups taken, and whether the loopback source was used."""
     done = enabled_attempts(hosts, attempts).where(F.col("session_ok"))
-    archive = F.concat(F.col("host"), F.lit("_"), F.date_format("run_at", "yyyyMMdd"), F.lit(".cfg"))
+    archive = F.concat(F.col("host"), F.lit("_"), F.date_format(utc_date(F.col("run_at")), "yyyyMMdd"), F.lit(".cfg"))
     loopback = (F.col("ip").isin(*loopback_ips) if loopback_ips else F.lit(False))
     return done.select("run_id", "line_no", "host", "ip", archive.alias("archive_name"),
                        F.coalesce(loopback, F.lit(False)).alias("use_loopback"))

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeline.functions.text import utc_date
 from storeline.operators.common import broadcast_if_small, ordered_join
 
 OFFLINE_STATUS = "2"
@@ -145,7 +146,7 @@ def status_alerts(status: DataFrame, recipients: DataFrame, sites: DataFrame) ->
     grouped = per_site.groupBy("poll_id", "recipient").agg(
         F.max("polled_at").alias("polled_at"),
         F.array_sort(F.collect_list("block")).alias("blocks"))
-    header = F.concat(F.lit("AP status at "), F.date_format("polled_at", "yyyy-MM-dd HH:mm:ss"), F.lit(" UTC"))
+    header = F.concat(F.lit("AP status at "), F.date_format("polled_at", "yyyy-MM-dd HH:mm:ss XXX"))
     return grouped.select(
         "poll_id", "recipient",
         F.transform("blocks", lambda b: b["site"]).alias("sites"),
@@ -222,7 +223,7 @@ def offline_episodes(walk: DataFrame) -> DataFrame:
 
 def site_daily_availability(status: DataFrame) -> DataFrame:
     """Per site and calendar date: polls, mean online and offline, worst offline."""
-    return status.groupBy("site", F.to_date("polled_at").alias("poll_date")).agg(
+    return status.groupBy("site", utc_date(F.col("polled_at")).alias("poll_date")).agg(
         F.count(F.lit(1)).alias("polls"),
         F.avg("online").alias("avg_online"),
         F.avg("offline").alias("avg_offline"),
@@ -260,7 +261,7 @@ def flapping(walk: DataFrame) -> DataFrame:
     previous = F.lag("offline").over(order)
     changed = F.coalesce(previous != F.col("offline"), F.lit(False))
     return (states.withColumn("changed", changed)
-            .groupBy("controller", "ap_name", F.to_date("polled_at").alias("poll_date"))
+            .groupBy("controller", "ap_name", utc_date(F.col("polled_at")).alias("poll_date"))
             .agg(F.count(F.lit(1)).alias("polls_seen"),
                  F.count_if(F.col("offline")).alias("offline_polls"),
                  F.count_if(F.col("changed")).alias("state_changes")))
