@@ -197,4 +197,4 @@ def decoded_payload() -> dict[str, Column]:
         i.alias("pos"), o["family"].alias("family"), o["qualifier"].alias("qualifier"),
         o["value"].alias("value"), o["timestamp"].alias("timestamp"),
         (o.isNotNull() & o["_corrupt"].isNull()).alias("is_object")))
-    return {"cells_arr": cells, "empty": is_empty(F.col("cells"))}
+    return {"cells_arr": cells}
