@@ -78,7 +78,8 @@ def auth_report(lines: DataFrame, responses: DataFrame, minutes: int = GRANT_MIN
     """
     entries = whitelist_entries(lines)
     runs = broadcast_if_small(responses.select("run_id").distinct())
-    latest = F.max_by(F.struct("responded_at", "http_status"), F.col("responded_at"))
+    # the latest response wins; equal times fall back to the higher status so reruns agree
+    latest = F.max_by(F.struct("responded_at", "http_status"), F.struct("responded_at", "http_status"))
     answer = (responses.groupBy("run_id", "line_no").agg(latest.alias("r"))
               .select("run_id", "line_no", F.col("r.responded_at").alias("responded_at"),
                       F.col("r.http_status").alias("http_status")))
