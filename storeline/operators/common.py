@@ -21,6 +21,30 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def small_list(df: DataFrame, item, max_rows: int = BROADCAST_ROW_LIMIT):
+    """``df``'s ``item`` values as one sorted array, as a scalar subquery column.
+
+    Returns None when ``df`` has more than ``max_rows`` rows.  The array is
+    computed once and handed to every task with the plan, so exploding it
+    pairs each row with every list entry without a join.
+    """
+    if df.limit(max_rows + 1).count() > max_rows:
+        return None
+    return df.select(F.array_sort(F.collect_list(item))).scalar()
+
+
+def with_every(df: DataFrame, listing: DataFrame, item, alias: str) -> DataFrame:
+    """Pair every row of ``df`` with every ``item`` of a configuration list.
+
+    Small lists are exploded from a scalar subquery; lists beyond the size
+    check fall back to the planner's cartesian product.
+    """
+    values = small_list(listing, item)
+    if values is not None:
+        return df.select("*", F.explode(values).alias(alias))
+    return df.crossJoin(listing.select(item.alias(alias)))
+
+
 def ordered_join(items, sep: str = ","):
     """Join the ``text`` field of an array of ``(order, text)`` structs in order."""
     return F.array_join(F.transform(F.array_sort(items), lambda x: x["text"]), sep)

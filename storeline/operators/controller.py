@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeline.operators.common import broadcast_if_small
+from storeline.operators.common import with_every
 
 PAYLOAD_SCHEMA = ("meta struct<rc string>, "
                   "data array<struct<mac string, name string, type string, "
@@ -73,17 +73,17 @@ def auth_report(lines: DataFrame, responses: DataFrame, minutes: int = GRANT_MIN
     """Per run and whitelist entry: response, outcome and minutes granted.
 
     Every entry is reported in every run seen in the responses (the run list
-    is small and broadcast after a size check); a missing response is
-    ``no_response`` and never stops the other entries.
+    is small and, after a size check, exploded per entry with no join); a
+    missing response is ``no_response`` and never stops the other entries.
     """
     entries = whitelist_entries(lines)
-    runs = broadcast_if_small(responses.select("run_id").distinct())
+    runs = responses.select("run_id").distinct()
     # the latest response wins; equal times fall back to the higher status so reruns agree
     latest = F.max_by(F.struct("responded_at", "http_status"), F.struct("responded_at", "http_status"))
     answer = (responses.groupBy("run_id", "line_no").agg(latest.alias("r"))
               .select("run_id", "line_no", F.col("r.responded_at").alias("responded_at"),
                       F.col("r.http_status").alias("http_status")))
-    grid = entries.crossJoin(runs)
+    grid = with_every(entries, runs, F.col("run_id"), "run_id")
     joined = grid.join(answer, ["run_id", "line_no"], "left")
     outcome = (F.when(F.col("http_status").isNull(), F.lit("no_response"))
                .when(F.col("http_status") == F.lit(GRANTED_STATUS), F.lit("granted"))

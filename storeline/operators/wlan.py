@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.text import utc_date
-from storeline.operators.common import broadcast_if_small, ordered_join
+from storeline.operators.common import broadcast_if_small, ordered_join, with_every
 
 OFFLINE_STATUS = "2"
 
@@ -98,15 +98,14 @@ def site_status(walk: DataFrame, sites: DataFrame) -> DataFrame:
     """Per poll and site: online and offline counts and the ordered offline list.
 
     Every poll of the walk is paired with every site, so empty sites report
-    zeros; the pairing is a broadcast of the (size-checked) site list.
+    zeros; the (size-checked) site list is exploded per poll, with no join.
     """
     rows = ap_status_rows(walk, sites)
     site_info = broadcast_if_small(sites.select("site", "strip_text"))
     per_ap = (rows.select("poll_id", "pos", "ap_name", "offline", F.explode("sites").alias("site"))
               .join(site_info, "site"))
     stripped = F.replace(F.col("ap_name"), F.col("strip_text"), F.lit(""))
-    grid = (polls(walk).select("poll_id", "polled_at")
-            .crossJoin(broadcast_if_small(sites.select("site")))
+    grid = (with_every(polls(walk).select("poll_id", "polled_at"), sites, F.col("site"), "site")
             .select("poll_id", "site", "polled_at",
                     F.lit(None).cast("bigint").alias("pos"), F.lit(None).cast("string").alias("text"),
                     F.lit(None).cast("boolean").alias("offline")))
@@ -125,14 +124,22 @@ def site_status(walk: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def recipient_sites(recipients: DataFrame, sites: DataFrame) -> DataFrame:
-    """Sites of each recipient: all sites when any of its rows has no site."""
+    """Sites of each recipient: all sites when any of its rows has no site.
+
+    Named sites are an equi-join with the site list; recipients of all sites
+    get the whole (size-checked) site list exploded, with no join.
+    """
     distinct = recipients.dropDuplicates(["recipient", "site"])
-    site_list = broadcast_if_small(sites.select(F.col("site").alias("s"), "site_order"))
     all_sites = (distinct.groupBy("recipient")
                  .agg(F.max(F.col("site").isNull()).alias("all_sites")))
-    joined = (distinct.join(all_sites, "recipient")
-              .join(site_list, F.col("all_sites") | (F.col("site") == F.col("s"))))
-    return joined.select("recipient", F.col("s").alias("site"), "site_order").dropDuplicates()
+    named = (distinct.where(F.col("site").isNotNull())
+             .join(all_sites.where(~F.col("all_sites")), "recipient")
+             .join(broadcast_if_small(sites.select("site", "site_order")), "site")
+             .select("recipient", "site", "site_order"))
+    everything = with_every(all_sites.where(F.col("all_sites")).select("recipient"), sites,
+                            F.struct("site_order", "site"), "s")
+    return named.unionByName(everything.select("recipient", F.col("s.site").alias("site"),
+                                               F.col("s.site_order").alias("site_order")))
 
 
 def status_alerts(status: DataFrame, recipients: DataFrame, sites: DataFrame) -> DataFrame:

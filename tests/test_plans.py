@@ -58,3 +58,9 @@ def test_stored_typed_sales_prune_quarantine_folder(spark, sf0001):
 def test_site_assignment_is_an_equi_join(spark, sf0001):
     plan = physical(W.ap_status_rows(read_table(spark, sf0001, "ap_walk"), read_table(spark, sf0001, "ap_sites")))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("job", [wlan.ap_site_status, wlan.ap_status_alerts, network.guest_whitelist_auth_report])
+def test_output_grids_need_no_cross_join(spark, sf0001, job):
+    plan = physical(job(spark, sf0001))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
