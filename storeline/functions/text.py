@@ -54,15 +54,23 @@ def parse_sale_time(text: Column) -> Column:
     parts = F.regexp_extract_all(text, F.lit("[0-9]+"), F.lit(0))
 
     def part(i: int) -> Column:
-        return F.get(parts, i).cast("int")
+        return F.get(parts, i).try_cast("int")
 
     built = F.try_make_timestamp(part(0), part(1), part(2), part(3), part(4),
-                                 F.get(parts, 5).cast("decimal(8,6)"), F.lit("UTC"))
+                                 F.get(parts, 5).try_cast("decimal(8,6)"), F.lit("UTC"))
     return F.when(text.rlike(SALE_TIME_PATTERN), built)
 
 
 MICROS_PER_DAY = 86_400_000_000
 
+# Epoch milliseconds that fit a Spark timestamp (microseconds in a long).
+MAX_EPOCH_MILLIS = 9_223_372_036_854_775
+
+
+def millis_to_timestamp(millis: Column) -> Column:
+    """Instant of an epoch-milliseconds value; null when out of range instead of failing."""
+    return F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
+
 
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeline.functions.text import AMOUNT_PATTERN, AMOUNT_TYPE, parse_sale_time, to_amount, trim_ws
+from storeline.functions.text import (AMOUNT_PATTERN, AMOUNT_TYPE, millis_to_timestamp, parse_sale_time,
+                                      to_amount, trim_ws)
 from storeline.operators.common import spread_for_cpu
 
 # Fields read from each JSON line; a line that is not a JSON object fills
@@ -151,7 +152,7 @@ def sale_written_payload() -> dict[str, Column]:
     """Sale time, latest write time and validity of a parsed record."""
     return {
         "sold_at": parse_sale_time(F.col("t_time")),
-        "written_at": F.timestamp_millis(F.col("version_ts")),
+        "written_at": millis_to_timestamp(F.col("version_ts")),
         "reason": F.col("reason"),
     }
 

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.functions.text import AMOUNT_TYPE
+from storeline.functions.text import AMOUNT_TYPE, millis_to_timestamp
 from storeline.operators import packed as P
 from storeline.operators import sales as S
 from storeline.session import run_dir
@@ -175,7 +175,7 @@ def packed_cells_decode(spark: SparkSession, data_dir: str) -> DataFrame:
              .where(F.col("c.is_object") & F.col("c.qualifier").isNotNull())
              .select("row_key", F.col("c.pos").alias("pos"), F.col("c.family").alias("family"),
                      F.col("c.qualifier").alias("qualifier"), F.col("c.value").alias("value"),
-                     F.timestamp_millis(F.col("c.timestamp").try_cast("bigint")).alias("cell_ts")))
+                     millis_to_timestamp(F.col("c.timestamp").try_cast("bigint")).alias("cell_ts")))
     path = store.replace(cells, f"{run_dir(spark, 'packed_cells')}/cells")
     return spark.read.parquet(path)
 
@@ -196,8 +196,8 @@ def packed_row_versions(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("row_key")
             .agg(F.count(F.lit(1)).alias("deliveries"),
                  F.count_distinct("cells").alias("distinct_versions"),
-                 F.timestamp_millis(F.min("lo")).alias("first_ts"),
-                 F.timestamp_millis(F.max("hi")).alias("last_ts")))
+                 millis_to_timestamp(F.min("lo")).alias("first_ts"),
+                 millis_to_timestamp(F.max("hi")).alias("last_ts")))
 
 
 def wide_table_row_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,3 +135,11 @@ def test_ragged_values_in_line_order(spark):
                          ("info", "cdmxfje", " 2.00 "), ("info", "cdmno", "M2")])]
     out = P.latest_versions(P.parse_records(packed_df(spark, rows)), P.ragged_payload()).collect()[0]
     assert out["vals"] == ["M1", "2024-03-01", "2.00", "M2"]
+
+
+def test_out_of_range_cell_timestamps_do_not_fail(spark):
+    # made-up record whose write time is far outside the timestamp range
+    row = record("z", info(cdmselldate="2024-03-01 09:00:00.0", cdmxfje="1.00"), ts=99_999_999_999_999_999)
+    parsed = P.parse_records(packed_df(spark, [row]))
+    got = P.latest_versions(parsed, P.sale_written_payload()).collect()[0]
+    assert got["written_at"] is None and got["reason"] is None
