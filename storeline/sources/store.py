@@ -120,28 +120,42 @@ def first_parts(spark: SparkSession, root: str) -> list[str]:
     """The first committed part of every batch tag at ``root``, in tag order."""
     first: dict[str, str] = {}
     for name in committed_parts(spark, root, "a-"):
-        first.setdefault(name.split("-")[1], name)
+        first.setdefault(_tag(name), name)
     return [first[t] for t in sorted(first)]
 
 
+def _tag(name: str) -> str:
+    return name.split("-")[1]
+
+
+def live_parts(spark: SparkSession, root: str) -> tuple[str | None, list[str]]:
+    """The newest compacted base (or None) and the batch parts written after it."""
+    bases = committed_parts(spark, root, "c-")
+    base = bases[-1] if bases else None
+    parts = first_parts(spark, root)
+    if base is not None:
+        parts = [p for p in parts if _tag(p) > _tag(base)]
+    return base, parts
+
+
 def read_batches(spark: SparkSession, root: str, schema, partition: str | None = None,
                  values: list | None = None) -> DataFrame:
-    """Union of the first committed part of every batch tag at ``root``.
+    """Contents of a batch-tagged log: its newest base plus the first part of every later tag.
 
-    For parts written with ``partition_by=[partition]``, only the folders of
+    For logs written with ``partition_by=[partition]``, only the folders of
     ``values`` are read (all of them when ``values`` is None); the partition
     column itself is not returned.
     """
-    parts = first_parts(spark, root)
-    base = root.rstrip("/")
+    base, parts = live_parts(spark, root)
+    keep = set(parts) | ({base} if base else set())
+    root = root.rstrip("/")
     if partition is None:
-        paths = [f"{base}/{p}" for p in parts]
+        paths = [f"{root}/{p}" for p in sorted(keep)]
     else:
         if values is not None and not values:
             return spark.createDataFrame([], schema)
         wanted = "*" if values is None else "{" + ",".join(str(v) for v in values) + "}"
-        fs, pattern = _fs_and_path(spark, f"{base}/a-*/{partition}={wanted}")
-        keep = set(parts)
+        fs, pattern = _fs_and_path(spark, f"{root}/{{a,c}}-*/{partition}={wanted}")
         paths = [st.getPath().toString() for st in (fs.globStatus(pattern) or [])
                  if st.getPath().getParent().getName() in keep]
     if not paths:
@@ -149,6 +163,28 @@ def read_batches(spark: SparkSession, root: str, schema, partition: str | None =
     return spark.read.schema(schema).parquet(*paths)
 
 
+def compact_batches(spark: SparkSession, root: str, schema, partition: str | None = None,
+                    bucket=None) -> str | None:
+    """Write the whole current contents of a batch-tagged log as one base.
+
+    The base is named after the newest tag it contains, so parts of later
+    batches, and only those, are read on top of it; a replayed older batch is
+    ignored.  Nothing is deleted: older parts stay but are no longer read.
+    For a partitioned log, ``bucket`` recomputes the partition column.
+    """
+    base, parts = live_parts(spark, root)
+    if not parts:
+        return None
+    contents = read_batches(spark, root, schema, partition)
+    target = f"{root.rstrip('/')}/c-{_tag(parts[-1])}-{uuid.uuid4().hex[:12]}"
+    if partition is None:
+        contents.write.mode("errorifexists").parquet(target)
+    else:
+        (contents.withColumn(partition, bucket).repartition(partition)
+         .write.mode("errorifexists").partitionBy(partition).parquet(target))
+    return target
+
+
 def _bucket_paths(spark: SparkSession, root: str, partition: str, values: list | None) -> list[str]:
     """For each bucket folder, the path inside the newest committed part that holds it."""
     if values is not None and not values:

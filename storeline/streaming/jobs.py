@@ -14,7 +14,9 @@ each micro-batch in ``foreachBatch``:
    takes, per key, the rows of the newest batch.
 
 Nothing is deleted: logs and results are append-only parts of the state
-folder, which lives under the session's shared working folder.
+folder, which lives under the session's shared working folder.  Once many
+parts follow a log's last compacted base, the log is rewritten as a new base;
+older parts stay on disk but are no longer read.
 
 The two merge jobs (``sales_table_upsert``, ``document_collection_upsert``)
 apply batches to a stored table by row key, copy-on-write per row-key bucket:
@@ -96,6 +98,18 @@ def range_bucket(col: str, width: int):
     return F.floor(F.col(col) / F.lit(width)).cast("bigint")
 
 
+# A log is compacted into one base once this many batch parts follow its last base.
+COMPACT_AFTER = 64
+
+
+def compact_if_long(spark: SparkSession, root: str, schema: str, partition: str | None = None,
+                    bucket=None) -> None:
+    """Compact a batch-tagged log when many parts have accumulated since its base."""
+    _, parts = store.live_parts(spark, root)
+    if len(parts) >= COMPACT_AFTER:
+        store.compact_batches(spark, root, schema, partition, bucket)
+
+
 def touched_buckets(batch: DataFrame) -> list:
     """Bucket ids present in a batch (at most the number of bucket folders)."""
     return [r[0] for r in batch.select(BUCKET).distinct().collect()]
@@ -198,6 +212,9 @@ def sales_stream_handler(spark: SparkSession, state: str) -> Callable[[DataFrame
         store.append_batch(quarantine, quarantine_root, batch_id)
         current.unpersist()
         days.unpersist()
+        compact_if_long(spark, log_root, DELIVERY_SCHEMA, BUCKET, hash_bucket("sale_day", DAY_BUCKETS))
+        compact_if_long(spark, stats_root, DAILY_RESULT_SCHEMA)
+        compact_if_long(spark, quarantine_root, QUARANTINE_RESULT_SCHEMA)
 
     return handle
 
@@ -305,6 +322,7 @@ def merge_cell_batch(spark: SparkSession, root: str, cells_batch: DataFrame, bat
               .withColumn(BUCKET, hash_bucket("row_key", ROW_KEY_BUCKETS)))
     path = store.replace_buckets(merged, docs_root, BUCKET, buckets)
     sales_cells.unpersist()
+    compact_if_long(spark, cells_root, SCHEMAS["sale_cells"], BUCKET, hash_bucket("row_key", ROW_KEY_BUCKETS))
     return path
 
 
@@ -343,6 +361,8 @@ def ap_status_handler(spark: SparkSession, state: str, sites: DataFrame):
                                          F.lit(False).alias(DELETED),
                                          F.lit(batch_id).cast("bigint").alias(BATCH)),
                            result_root, batch_id)
+        compact_if_long(spark, walk_root, SCHEMAS["ap_walk"], BUCKET, range_bucket("poll_id", POLL_RANGE))
+        compact_if_long(spark, result_root, SITE_RESULT_SCHEMA)
 
     return handle
 
@@ -421,6 +441,9 @@ def episodes_handler(spark: SparkSession, state: str):
                                  F.lit(False).alias(DELETED)).unionByName(ended)
         store.append_batch(result.withColumn(BATCH, F.lit(batch_id).cast("bigint")), result_root, batch_id)
         observations.unpersist()
+        compact_if_long(spark, walk_root, SCHEMAS["ap_walk"], BUCKET, range_bucket("poll_id", POLL_RANGE))
+        compact_if_long(spark, obs_root, OBSERVATION_SCHEMA, BUCKET, hash_bucket("controller", CONTROLLER_BUCKETS))
+        compact_if_long(spark, result_root, EPISODE_RESULT_SCHEMA)
 
     return handle
 
@@ -463,6 +486,8 @@ def backup_log_handler(spark: SparkSession, state: str, hosts: DataFrame):
         store.append_batch(summary.select("*", F.lit(False).alias(DELETED),
                                           F.lit(batch_id).cast("bigint").alias(BATCH)),
                            result_root, batch_id)
+        compact_if_long(spark, attempts_root, SCHEMAS["backup_attempts"], BUCKET, range_bucket("run_id", RUN_RANGE))
+        compact_if_long(spark, result_root, RUN_RESULT_SCHEMA)
 
     return handle
 

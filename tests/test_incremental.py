@@ -160,3 +160,52 @@ def test_episode_stream_with_split_and_repeated_polls(spark, sf001, scratch):
         F.col("poll_id") > middle])
     jobs.run_episodes_stream(spark, stream_source(src), state, max_files_per_trigger=1)
     assert rows_of(jobs.stored_episodes(spark, state)) == rows_of(W.offline_episodes(walk))
+
+
+def test_compacted_log_reads_the_same_and_ignores_replays(spark, scratch):
+    root = f"{scratch}/log"
+    for batch_id in range(3):
+        store.append_batch(spark.range(batch_id * 10, batch_id * 10 + 10), root, batch_id)
+    assert store.compact_batches(spark, root, "id bigint") is not None
+    store.append_batch(spark.range(100, 105), root, 3)
+    store.append_batch(spark.range(500, 505), root, 1)  # a replay of an already compacted batch
+    got = sorted(r[0] for r in store.read_batches(spark, root, "id bigint").collect())
+    assert got == list(range(30)) + list(range(100, 105))
+
+
+def test_streams_with_frequent_compaction_equal_batch(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_AFTER", 2)
+    walk = read_table(spark, sf001, "ap_walk")
+    polls = [r[0] for r in walk.select("poll_id").distinct().orderBy("poll_id").collect()]
+    cuts = [polls[len(polls) * k // 4] for k in range(1, 4)]
+    src, state = f"{scratch}/in", f"{scratch}/state"
+    write_batches(walk, src, [F.col("poll_id") < cuts[0], F.col("poll_id") >= cuts[2],
+                              (F.col("poll_id") >= cuts[0]) & (F.col("poll_id") < cuts[1]),
+                              (F.col("poll_id") >= cuts[1]) & (F.col("poll_id") < cuts[2]),
+                              F.col("poll_id") < cuts[0]])
+    sites = read_table(spark, sf001, "ap_sites")
+    jobs.run_ap_status_stream(spark, stream_source(src), sites, state + "/a", max_files_per_trigger=1)
+    jobs.run_episodes_stream(spark, stream_source(src), state + "/e", max_files_per_trigger=1)
+    expected = W.site_status(walk, sites).select("poll_id", "polled_at", "site", "online", "offline",
+                                                 "offline_aps")
+    assert rows_of(jobs.stored_site_status(spark, state + "/a")) == rows_of(expected)
+    assert rows_of(jobs.stored_episodes(spark, state + "/e")) == rows_of(W.offline_episodes(walk))
+
+
+def test_sales_backup_and_document_state_with_frequent_compaction(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_AFTER", 2)
+    packed = read_table(spark, sf001, "packed_sales")
+    bucket = F.pmod(F.xxhash64("row_key"), F.lit(3))
+    write_batches(packed, f"{scratch}/p", [bucket == 0, bucket == 1, bucket == 2, bucket == 1])
+    jobs.run_daily_sales_stream(spark, stream_source(f"{scratch}/p"), f"{scratch}/ps", max_files_per_trigger=1)
+    assert rows_of(jobs.stored_daily_stats(spark, f"{scratch}/ps")) == rows_of(sales.daily_sales_stats(spark, sf001))
+    attempts = read_table(spark, sf001, "backup_attempts")
+    hosts = INV.parse_host_lines(read_table(spark, sf001, "host_lines"))
+    write_batches(attempts, f"{scratch}/b", [F.col("line_no") % 3 == k for k in range(3)])
+    jobs.run_backup_log_stream(spark, stream_source(f"{scratch}/b"), hosts, f"{scratch}/bs", max_files_per_trigger=1)
+    assert rows_of(jobs.stored_backup_log(spark, f"{scratch}/bs")) == rows_of(INV.run_summary(hosts, attempts))
+    cells = read_table(spark, sf001, "sale_cells")
+    for batch_id, k in enumerate((0, 1, 2, 0)):
+        jobs.merge_cell_batch(spark, f"{scratch}/d", cells.where(F.col("pos") % 3 == k), batch_id)
+    assert rows_of(jobs.stored_documents(spark, f"{scratch}/d")) == rows_of(
+        documents.sales_cells_to_documents(spark, sf001))
