@@ -164,18 +164,22 @@ def read_batches(spark: SparkSession, root: str, schema, partition: str | None =
 
 
 def compact_batches(spark: SparkSession, root: str, schema, partition: str | None = None,
-                    bucket=None) -> str | None:
+                    bucket=None, reduce=None) -> str | None:
     """Write the whole current contents of a batch-tagged log as one base.
 
     The base is named after the newest tag it contains, so parts of later
     batches, and only those, are read on top of it; a replayed older batch is
     ignored.  Nothing is deleted: older parts stay but are no longer read.
-    For a partitioned log, ``bucket`` recomputes the partition column.
+    For a partitioned log, ``bucket`` recomputes the partition column;
+    ``reduce`` may drop rows that no later batch can need (for example
+    superseded versions).
     """
     base, parts = live_parts(spark, root)
     if not parts:
         return None
     contents = read_batches(spark, root, schema, partition)
+    if reduce is not None:
+        contents = reduce(contents)
     target = f"{root.rstrip('/')}/c-{_tag(parts[-1])}-{uuid.uuid4().hex[:12]}"
     if partition is None:
         contents.write.mode("errorifexists").parquet(target)

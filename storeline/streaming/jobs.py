@@ -103,11 +103,36 @@ COMPACT_AFTER = 64
 
 
 def compact_if_long(spark: SparkSession, root: str, schema: str, partition: str | None = None,
-                    bucket=None) -> None:
+                    bucket=None, reduce=None) -> None:
     """Compact a batch-tagged log when many parts have accumulated since its base."""
     _, parts = store.live_parts(spark, root)
     if len(parts) >= COMPACT_AFTER:
-        store.compact_batches(spark, root, schema, partition, bucket)
+        store.compact_batches(spark, root, schema, partition, bucket, reduce)
+
+
+def newest_per_key(keys: list[str]):
+    """Reducer for keyed result logs: each key's row of its newest batch, tombstones dropped.
+
+    A later batch always has a greater batch id, so older rows of a key can
+    never be read again.
+    """
+    def reduce(results: DataFrame) -> DataFrame:
+        newest = F.max(BATCH).over(Window.partitionBy(*keys))
+        return (results.withColumn("_newest", newest)
+                .where((F.col(BATCH) == F.col("_newest")) & ~F.col(DELETED)).drop("_newest"))
+    return reduce
+
+
+def newest_batch_of(group: list[str]):
+    """Reducer for result logs rewritten per group: the rows of each group's newest batch.
+
+    The newest batch's tombstone marker is kept, so a group whose rows all
+    disappeared stays empty.
+    """
+    def reduce(results: DataFrame) -> DataFrame:
+        newest = F.max(BATCH).over(Window.partitionBy(*group))
+        return results.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest")).drop("_newest")
+    return reduce
 
 
 def touched_buckets(batch: DataFrame) -> list:
@@ -212,9 +237,11 @@ def sales_stream_handler(spark: SparkSession, state: str) -> Callable[[DataFrame
         store.append_batch(quarantine, quarantine_root, batch_id)
         current.unpersist()
         days.unpersist()
-        compact_if_long(spark, log_root, DELIVERY_SCHEMA, BUCKET, hash_bucket("sale_day", DAY_BUCKETS))
-        compact_if_long(spark, stats_root, DAILY_RESULT_SCHEMA)
-        compact_if_long(spark, quarantine_root, QUARANTINE_RESULT_SCHEMA)
+        # a superseded delivery can never become the newest again: keep current versions only
+        compact_if_long(spark, log_root, DELIVERY_SCHEMA, BUCKET, hash_bucket("sale_day", DAY_BUCKETS),
+                        current_versions)
+        compact_if_long(spark, stats_root, DAILY_RESULT_SCHEMA, reduce=newest_per_key(["sale_day"]))
+        compact_if_long(spark, quarantine_root, QUARANTINE_RESULT_SCHEMA, reduce=newest_per_key(["row_key"]))
 
     return handle
 
@@ -322,7 +349,8 @@ def merge_cell_batch(spark: SparkSession, root: str, cells_batch: DataFrame, bat
               .withColumn(BUCKET, hash_bucket("row_key", ROW_KEY_BUCKETS)))
     path = store.replace_buckets(merged, docs_root, BUCKET, buckets)
     sales_cells.unpersist()
-    compact_if_long(spark, cells_root, SCHEMAS["sale_cells"], BUCKET, hash_bucket("row_key", ROW_KEY_BUCKETS))
+    compact_if_long(spark, cells_root, SCHEMAS["sale_cells"], BUCKET, hash_bucket("row_key", ROW_KEY_BUCKETS),
+                    DataFrame.distinct)
     return path
 
 
@@ -361,8 +389,9 @@ def ap_status_handler(spark: SparkSession, state: str, sites: DataFrame):
                                          F.lit(False).alias(DELETED),
                                          F.lit(batch_id).cast("bigint").alias(BATCH)),
                            result_root, batch_id)
-        compact_if_long(spark, walk_root, SCHEMAS["ap_walk"], BUCKET, range_bucket("poll_id", POLL_RANGE))
-        compact_if_long(spark, result_root, SITE_RESULT_SCHEMA)
+        compact_if_long(spark, walk_root, SCHEMAS["ap_walk"], BUCKET, range_bucket("poll_id", POLL_RANGE),
+                        DataFrame.distinct)
+        compact_if_long(spark, result_root, SITE_RESULT_SCHEMA, reduce=newest_per_key(["poll_id", "site"]))
 
     return handle
 
@@ -441,9 +470,11 @@ def episodes_handler(spark: SparkSession, state: str):
                                  F.lit(False).alias(DELETED)).unionByName(ended)
         store.append_batch(result.withColumn(BATCH, F.lit(batch_id).cast("bigint")), result_root, batch_id)
         observations.unpersist()
-        compact_if_long(spark, walk_root, SCHEMAS["ap_walk"], BUCKET, range_bucket("poll_id", POLL_RANGE))
-        compact_if_long(spark, obs_root, OBSERVATION_SCHEMA, BUCKET, hash_bucket("controller", CONTROLLER_BUCKETS))
-        compact_if_long(spark, result_root, EPISODE_RESULT_SCHEMA)
+        compact_if_long(spark, walk_root, SCHEMAS["ap_walk"], BUCKET, range_bucket("poll_id", POLL_RANGE),
+                        DataFrame.distinct)
+        compact_if_long(spark, obs_root, OBSERVATION_SCHEMA, BUCKET, hash_bucket("controller", CONTROLLER_BUCKETS),
+                        newest_batch_of(["controller", "poll_id"]))
+        compact_if_long(spark, result_root, EPISODE_RESULT_SCHEMA, reduce=newest_batch_of(["controller"]))
 
     return handle
 
@@ -486,8 +517,9 @@ def backup_log_handler(spark: SparkSession, state: str, hosts: DataFrame):
         store.append_batch(summary.select("*", F.lit(False).alias(DELETED),
                                           F.lit(batch_id).cast("bigint").alias(BATCH)),
                            result_root, batch_id)
-        compact_if_long(spark, attempts_root, SCHEMAS["backup_attempts"], BUCKET, range_bucket("run_id", RUN_RANGE))
-        compact_if_long(spark, result_root, RUN_RESULT_SCHEMA)
+        compact_if_long(spark, attempts_root, SCHEMAS["backup_attempts"], BUCKET, range_bucket("run_id", RUN_RANGE),
+                        DataFrame.distinct)
+        compact_if_long(spark, result_root, RUN_RESULT_SCHEMA, reduce=newest_per_key(["run_id"]))
 
     return handle
 
