@@ -82,7 +82,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     across = (runs.where("at_edge").groupBy("text_sha256")
               .agg(F.min("keep_id").alias("first_id"), F.count("*").alias("edge_size"))
               .withColumnRenamed("text_sha256", "edge_sha256"))
-    return (runs.join(across, F.col("at_edge") & (F.col("text_sha256") == F.col("edge_sha256")), "left")
+    return (runs.join(F.broadcast(across), F.col("at_edge") & (F.col("text_sha256") == F.col("edge_sha256")), "left")
             .select("doc_id",
                     F.when(F.col("at_edge"), F.col("first_id")).otherwise(F.col("keep_id")).alias("keep_id"),
                     F.when(F.col("at_edge"), F.col("edge_size")).otherwise(F.col("group_size")).alias("group_size"),
