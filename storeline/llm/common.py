@@ -6,6 +6,7 @@ import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storeline.session import run_dir
 
@@ -35,3 +36,15 @@ def id_remainder(doc_id: Column, modulus: int) -> Column:
 
 def text_remainder(doc_id, modulus: int) -> int:
     return zlib.crc32(str(doc_id).encode()) % modulus
+
+
+def map_texts(docs: DataFrame, function, added: str, keep: list[str] | None = None,
+              text: Column | None = None) -> DataFrame:
+    """Run ``function`` over Arrow batches of ``row`` (the columns to keep) and ``text``.
+
+    The result has ``row`` and the ``added`` columns (a DDL string).  Kept
+    columns travel inside ``row``, so their names never clash with new ones.
+    """
+    rows = docs.select(F.struct(*(keep or docs.columns)).alias("row"), (F.col("text") if text is None else text).alias("text"))
+    schema = StructType([rows.schema["row"], *StructType.fromDDL(added)])
+    return rows.mapInArrow(function, schema)
