@@ -10,13 +10,17 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+# A Spark task has one core.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Words whose ids a worker process remembers; about 60 MB.
-CACHED_WORDS = 300_000
+# Words whose ids a worker process remembers; about 160 MB.
+CACHED_WORDS = 800_000
 
 # A byte-level BPE tokenizer splits a text before each space that a visible
 # character follows, so the parts can be encoded one by one.
 _PARTS = re.compile(r" (?=\S)")
+_STOPS = ".,:;!?"
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -25,24 +29,6 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
-class _WordIds(dict):
-    """Ids of a word after a space, as bytes, encoded when first asked for."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids = _bytes(self.tokenizer, " " + word)
-        return ids
-
-
-def _bytes(tokenizer: Tokenizer, text: str) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-
 class TextEncoder:
     """Encodes whole texts to little-endian unsigned 32-bit ids, without special tokens."""
 
@@ -50,17 +36,40 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(content)
         spec = json.loads(content)
         splits = spec.get("pre_tokenizer") or {}
-        self.words = (_WordIds(self.tokenizer)
-                      if splits.get("type") == "ByteLevel" and splits.get("use_regex", True)
-                      and not splits.get("add_prefix_space") and not spec.get("normalizer")
-                      and not any(" " in x["content"] or x["lstrip"] or x["rstrip"] for x in spec["added_tokens"])
-                      else None)
-
-    def encode(self, text: str) -> bytes:
-        if self.words is None:
-            return _bytes(self.tokenizer, text)
-        first, *rest = _PARTS.split(text)
-        return _bytes(self.tokenizer, first) + b"".join(map(self.words.__getitem__, rest))
+        self.by_word = (splits.get("type") == "ByteLevel" and splits.get("use_regex", True)
+                        and not splits.get("add_prefix_space") and not spec.get("normalizer")
+                        and not any(" " in x["content"] or x["lstrip"] or x["rstrip"] for x in spec["added_tokens"]))
+        self.words: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, "<u4").tobytes()
+                for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words after a space; letters and the stops behind them have ids of their own."""
+        stops = {}
+        for word in words:
+            letters = word.rstrip(_STOPS)
+            if letters != word and letters[-1:].isalpha():
+                stops[word] = letters
+        new = list((words - stops.keys()).union(stops.values()) - self.words.keys())
+        self.words.update(zip(new, self._ids([f" {word}" for word in new])))
+        ends = list({word[len(letters):] for word, letters in stops.items()})
+        ends = dict(zip(ends, self._ids(ends)))
+        self.words.update((word, self.words[letters] + ends[word[len(letters):]]) for word, letters in stops.items())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if not self.by_word:
+            return self._ids(texts)
+        parts = [_PARTS.split(text) for text in texts]
+        firsts = [part.pop(0) for part in parts]
+        wanted = set().union(*parts)
+        new = wanted - self.words.keys()
+        if len(self.words) + len(new) > CACHED_WORDS:
+            self.words, new = {}, wanted
+        self._learn(new)
+        return [first + b"".join(map(self.words.__getitem__, part))
+                for first, part in zip(self._ids(firsts), parts)]
 
 
 @lru_cache(maxsize=1)

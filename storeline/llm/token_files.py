@@ -31,6 +31,7 @@ from storeline.session import run_dir
 # Bytes of ids in a frame; the least that a reader decompresses.
 FRAME_BYTES = 1 << 20
 END_OF_DOCUMENT = 2
+TEXTS_AT_ONCE = 256
 
 # Numbers of the Zstandard seekable format: skippable frames that hold the
 # document index and the seek table, and the mark at the end of a file.
@@ -135,8 +136,10 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_i
     for batch in batches:
         if batch.num_rows and writer is None:
             writer = TokenFileWriter(_open(uri, "write"))
-        for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-            writer.add(doc_id.as_py(), words.encode(text.as_py()) + end)
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(start, TEXTS_AT_ONCE)
+            for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.encode(part.column("text").to_pylist())):
+                writer.add(doc_id, ids + end)
     if writer:
         writer.close()
         writer.sink.close()
