@@ -111,20 +111,20 @@ def _frequencies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words, grams
 
 
-def _examples(texts: pa.Array, tables: Tables, rng: np.random.Generator) -> np.ndarray:
-    """The most suspicious window of each text and a random one, as network inputs."""
+def _examples(texts: pa.Array, tables: Tables, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """As network inputs, the most suspicious window of each text, and a random one."""
     data, _ = text_bytes(texts)
-    examples = []
+    examples = [], []
     for _, hashes, counts, places in word_places(texts, LETTERS_AND_DIGITS):
         first, end, text = _windows(counts)
         if not len(first):
             continue
         inputs = np.concatenate([tables.inputs(hashes, places, data), np.zeros((1, 3), np.float32)])
         windows = inputs[_index(first, end, len(hashes))]
-        for suspicion in (np.maximum(windows, 0).sum(axis=(0, 2)), rng.random(len(first))):
-            order = np.lexsort([suspicion, text])
-            examples.append(windows[:, order[np.append(np.diff(text) > 0, True)]])
-    return np.concatenate(examples, axis=1)
+        for chosen, by in zip(examples, (np.maximum(windows, 0).sum(axis=(0, 2)), rng.random(len(first)))):
+            order = np.lexsort([by, text])
+            chosen.append(windows[:, order[np.append(np.diff(text) > 0, True)]])
+    return tuple(np.concatenate(chosen, axis=1) for chosen in examples)
 
 
 def fit(toxic: pa.Array, clean: pa.Array) -> ToxicityModel:
@@ -142,14 +142,16 @@ def fit(toxic: pa.Array, clean: pa.Array) -> ToxicityModel:
                          - np.log(np.maximum(c - less_clean, 0) * balance + _SMOOTHING)).astype(np.float32)
                         for t, c in zip(counts["toxic"], counts["clean"])])
 
-    bad, good = _examples(toxic, tables(less_toxic=1), rng), _examples(clean, tables(less_clean=1), rng)
-    # Of a toxic text only the most suspicious window is sure to be toxic.
-    return ToxicityModel(tables(), gated_network.train(*_labelled(bad, good), TRAINING_STEPS))
-
-
-def _labelled(bad: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (np.concatenate([bad, good], axis=1),
-            np.concatenate([np.ones(bad.shape[1]), np.zeros(good.shape[1])]).astype(np.float32))
+    # Of a toxic text only the most suspicious window is taken to be toxic.
+    toxic_windows, _ = _examples(toxic, tables(less_toxic=1), rng)
+    suspicious, usual = _examples(clean, tables(less_clean=1), rng)
+    # A clean word stays clean however often it is repeated.
+    worst_word = suspicious.max(axis=2).argmax(axis=0)
+    repeated = np.repeat(suspicious[worst_word, np.arange(len(worst_word))][None], WINDOW, axis=0)
+    inputs = [toxic_windows, toxic_windows, suspicious, usual, repeated]
+    wanted = [np.full(x.shape[1], float(k < 2), np.float32) for k, x in enumerate(inputs)]
+    return ToxicityModel(tables(), gated_network.train(
+        np.concatenate(inputs, axis=1), np.concatenate(wanted), TRAINING_STEPS))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:

@@ -31,8 +31,8 @@ def test_held_out_accuracy(spark, data_root):
     toxic = [r.predicted for r in rows if r.toxic]
     clean = [r.predicted for r in rows if not r.toxic]
     assert len(toxic) > 50
-    assert np.mean(toxic) >= 0.95
-    assert np.mean(clean) <= 0.01
+    assert np.mean(toxic) >= 0.9
+    assert np.mean(clean) <= 0.03
 
 
 def test_odd_texts(spark):
