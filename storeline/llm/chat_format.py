@@ -23,6 +23,7 @@ from storeline.llm.token_encoder import tokenizer_json
 # [INST] role [ROLE] text [/INST], without the spaces.
 CONTROLS = ("<s>", "</s>", "[INST]", "[ROLE]", "[/INST]")
 ASSISTANT = "assistant"
+CONVERSATIONS_AT_ONCE = 256
 
 # A control string inside a role or text gets a backslash after its first
 # character, one more than it may have already; reading takes it away.
@@ -80,9 +81,15 @@ def loss_tokens(offsets: list[tuple[int, int]], spans: list[tuple[int, int]]) ->
     return found[found[:, 0] < found[:, 1]]
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, CONVERSATIONS_AT_ONCE):
+            yield batch.slice(start, CONVERSATIONS_AT_ONCE)
+
+
 def _format(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     chat = chat_tokenizer(tokenizer)
-    for batch in batches:
+    for batch in _small(batches):
         rendered = [render([(x["role"], x["text"]) for x in turns]) for turns in batch.column("turns").to_pylist()]
         encoded = [chat.encode(text, add_special_tokens=False) for text, _ in rendered]
         loss = [[{"first": a, "end": b} for a, b in loss_tokens(e.offsets, spans).tolist()]
@@ -109,7 +116,7 @@ def format_conversations(turns: DataFrame, tokenizer: str | None = None) -> Data
 
 def _read(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     chat = chat_tokenizer(tokenizer)
-    for batch in batches:
+    for batch in _small(batches):
         turns = [[{"role": role, "text": text} for role, text in parse(x)] for x in batch.column("text").to_pylist()]
         learned = [[unescape(chat.decode(ids[run["first"]:run["end"]], skip_special_tokens=False)) for run in loss]
                    for ids, loss in zip(batch.column("ids").to_pylist(), batch.column("loss").to_pylist())]
