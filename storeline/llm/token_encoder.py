@@ -5,9 +5,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # A Spark task has one core.
@@ -21,6 +21,10 @@ CACHED_WORDS = 800_000
 # character follows, so the parts can be encoded one by one.
 _PARTS = re.compile(r" (?=\S)")
 _STOPS = ".,:;!?"
+# Byte-level vocabularies write a byte as the character of its number, or, where
+# that is no visible one, as one of those from 256 on.
+_BYTES = {byte: 256 + k for k, byte in enumerate(
+    [x for x in range(256) if not (33 <= x <= 126 or 161 <= x <= 172 or 174 <= x <= 255)])}
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -38,25 +42,33 @@ class TextEncoder:
         splits = spec.get("pre_tokenizer") or {}
         self.by_word = (splits.get("type") == "ByteLevel" and splits.get("use_regex", True)
                         and not splits.get("add_prefix_space") and not spec.get("normalizer")
-                        and not any(" " in x["content"] or x["lstrip"] or x["rstrip"] for x in spec["added_tokens"]))
+                        and not any(x["content"].isalpha() or " " in x["content"] or x["lstrip"] or x["rstrip"]
+                                    for x in spec["added_tokens"]))
         self.words: dict[str, bytes] = {}
+        self.stops: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes()
+        return [array("I", x.ids).tobytes()
                 for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words after a space; letters and the stops behind them have ids of their own."""
-        stops = {}
+        known, tokenize, rest = self.words, self.tokenizer.model.tokenize, []
         for word in words:
             letters = word.rstrip(_STOPS)
-            if letters != word and letters[-1:].isalpha():
-                stops[word] = letters
-        new = list((words - stops.keys()).union(stops.values()) - self.words.keys())
-        self.words.update(zip(new, self._ids([f" {word}" for word in new])))
-        ends = list({word[len(letters):] for word, letters in stops.items()})
-        ends = dict(zip(ends, self._ids(ends)))
-        self.words.update((word, self.words[letters] + ends[word[len(letters):]]) for word, letters in stops.items())
+            if letters.isalpha():
+                # Such a word is not split further, so the vocabulary's model can have it at once.
+                if letters not in known:
+                    written = f" {letters}".encode().decode("latin-1").translate(_BYTES)
+                    known[letters] = array("I", [x.id for x in tokenize(written)]).tobytes()
+                if letters != word:
+                    stops = word[len(letters):]
+                    if stops not in self.stops:
+                        self.stops[stops], = self._ids([stops])
+                    known[word] = known[letters] + self.stops[stops]
+            else:
+                rest.append(word)
+        known.update(zip(rest, self._ids([f" {word}" for word in rest])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
