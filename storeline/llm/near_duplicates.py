@@ -3,7 +3,7 @@
 Two sets with a Jaccard similarity of at least the threshold differ in few of
 their tokens, so among the rarest tokens of either set (its prefix) some are
 shared.  Rare tokens are indexed one by one.  Frequent ones would bring together
-unrelated documents, so the prefix is extended until several of them must be
+unrelated documents, so the prefix is extended until two of a class must be
 shared, and pairs of them are indexed.  Whatever meets in the index is compared
 exactly.
 """
@@ -26,10 +26,10 @@ from storeline.llm.words import SPACED, mix, word_hashes
 # Tokens are counted in a table of this many bits, whatever the size of the corpus.
 COUNT_BITS = 20
 _SLOT_BITS = 16
-# A token is frequent when its count is this much above the table's mean.
-FREQUENT = 64
+# A token is rare when its cell of the table counts no more than this.
+RARE = 2
 # Frequent tokens are paired within classes; a set of twice as many tokens has twice as many classes.
-TOKENS_PER_CLASS = 64
+TOKENS_PER_CLASS = 16
 # Tokens of the documents that one task compares with each other, or with as many others.
 BLOCK_TOKENS = 1_000_000
 
@@ -51,8 +51,8 @@ class Likeness:
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
     """Number and sorted distinct shingle hashes of each text; of a shorter text, one shingle of all its words."""
     for first, hashes, counts in word_hashes(texts, SPACED):
-        shingles = np.zeros(max(len(hashes), 1), np.uint64)
-        for k in range(words):
+        shingles = np.zeros(len(hashes), np.uint64)
+        for k in range(min(words, len(hashes))):
             shingles[:len(hashes) - k] = mix(shingles[:len(hashes) - k] + hashes[k:])
         end = 0
         for number, n in enumerate(counts.tolist(), first):
@@ -94,15 +94,15 @@ def _sum_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def token_levels(docs: DataFrame, words: int) -> np.ndarray:
-    """For each cell of the table how frequent its tokens are over all documents: 0 for rare, then by doublings."""
+    """For each cell of the table how frequent its tokens are over all documents: 0 for rare, then by eighths of a doubling."""
     kind = "slot long, counts binary"
     rows = (docs.select("text").mapInArrow(partial(_count, words=words), kind)
             .repartition("slot").mapInArrow(_sum_slots, kind).collect())
     counts = np.zeros((1 << (COUNT_BITS - _SLOT_BITS), 1 << _SLOT_BITS), np.int64)
     for slot, data in rows:
         counts[slot] = np.frombuffer(data, np.int64)
-    above = np.maximum((counts.ravel() - counts.mean()) / FREQUENT, 0.5)
-    return np.ceil(np.log2(above) + 1e-9).clip(0).astype(np.uint8)
+    counts = counts.ravel()
+    return np.where(counts > RARE, 1 + 8 * np.log2(np.maximum(counts, 1)), 0).clip(0, 255).astype(np.uint8)
 
 
 def signatures(tokens: np.ndarray, levels: np.ndarray, likeness: Likeness) -> np.ndarray:
@@ -198,14 +198,8 @@ def _links(group: pa.Table, likeness: Likeness) -> pa.Table:
     return pa.table({"a": names[other], "b": names[root[other]]})
 
 
-def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
-
-    Words are separated by white space, with A-Z in lower case; a text of fewer
-    words than a shingle is one shingle.  ``component_id`` is the smallest
-    ``doc_id`` that a document reaches over links.  Texts without words, and
-    null ones, link with nothing; equal texts do, null ids included.
-    """
+def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``group`` of every document; no group for texts without words."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     levels = token_levels(texts, likeness.words)
     indexed = stored(
@@ -239,13 +233,39 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
         .groupBy("maybe_id", "low", "high").applyInArrow(lambda group: _links(group, likeness), "a long, b long"))
     linked = components(compared)
 
-    roots = indexed.join(linked, F.col("set") == F.col("vertex"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "set").alias("group"))
-    smallest = roots.where("group is not null").groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("least_id"))
-    return roots.join(smallest, F.col("group") == F.col("of"), "left").select(
+    return indexed.join(linked, F.col("set") == F.col("vertex"), "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("root", "set").alias("group"))
+
+
+def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+
+    Words are separated by white space, with A-Z in lower case; a text of fewer
+    words than a shingle is one shingle.  ``component_id`` is the smallest
+    ``doc_id`` that a document reaches over links.  Texts without words, and
+    null ones, link with nothing; equal texts do, null ids included.
+    """
+    groups = _groups(docs, likeness)
+    smallest = groups.where("group is not null").groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("least_id"))
+    return groups.join(smallest, F.col("group") == F.col("of"), "left").select(
         "doc_id", "n_shingles", F.coalesce("least_id", "doc_id").alias("component_id"))
 
 
+def one_of_each(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, that with the smallest id (null last).
+
+    Rows without words stay, but for rows repeated with id and text.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    groups = _groups(docs, likeness)
+    chosen = (groups.where("group is not null").groupBy("group").agg(F.min(place).alias("place")).select("place.*")
+              .union(groups.where("group is null").select(place.alias("place")).distinct().select("place.*")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("of_id"),
+                       F.xxhash64("text").alias("of_hash"))
+    return (rows.join(chosen, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left_semi")
+            .dropDuplicates(["of_id", "of_hash"]).select("row.*"))
+
+
 def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return near_duplicates(documents(spark, data_dir), Likeness(words=3, percent=90))

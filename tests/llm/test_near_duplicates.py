@@ -32,11 +32,11 @@ def brute(rows, words, percent):
     return sorted(((doc_id, len(s), least.get(find(k), doc_id)) for k, ((doc_id, _), s) in enumerate(zip(rows, sets))), key=repr)
 
 
-@pytest.mark.parametrize("words, percent, frequent, block", [(3, 90, 64, 1_000_000), (5, 80, 1, 900), (3, 90, 1, 2000)])
-def test_groups_equal_brute_force(spark, monkeypatch, words, percent, frequent, block):
+@pytest.mark.parametrize("words, percent, rare, block", [(3, 90, 2, 1_000_000), (5, 80, 0, 900), (3, 90, 1000, 2000)])
+def test_groups_equal_brute_force(spark, monkeypatch, words, percent, rare, block):
     monkeypatch.setattr(nd, "BLOCK_TOKENS", block)
-    monkeypatch.setattr(nd, "FREQUENT", frequent)
-    rng = random.Random(percent + frequent)
+    monkeypatch.setattr(nd, "RARE", rare)
+    rng = random.Random(percent + rare)
     prose = lambda n: [f"w{int(rng.paretovariate(0.7)) % 4000}" for _ in range(n)]
     passage = prose(40)
     texts = []
@@ -82,3 +82,15 @@ def test_linked_sets_share_a_key():
         shared = len(np.intersect1d(a, b))
         if likeness.linked(shared, len(a), len(b)) and shared < max(len(a), len(b)):
             assert len(np.intersect1d(nd.signatures(a, levels, likeness), nd.signatures(b, levels, likeness)))
+
+
+def test_one_row_of_each_group_stays(spark):
+    long = " ".join(f"w{k}" for k in range(80))
+    rows = [(3, long, "a"), (2, long + " more", "b"), (2, long + " more", "c"), (7, "something else", "d"), (None, long, "e"),
+            (9, None, "f"), (None, None, "g"), (None, "only here", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, group string")
+    kept = nd.one_of_each(docs)
+    assert kept.columns == docs.columns
+    got = sorted((r.doc_id, r.text) for r in kept.collect() if r.doc_id)
+    assert got == [(2, long + " more"), (7, "something else"), (9, None)]
+    assert kept.where("doc_id is null").count() == 2
