@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm.common import documents, id_remainder
+from storeline.llm.common import documents, id_remainder, map_texts
 
 # Lengths of the n-grams, in bytes of the lower-case text.
 SPECTRUM = (1, 2, 3)
@@ -32,6 +32,8 @@ RIDGE = 1e-3
 # Texts that are scored by one matrix product.
 BATCH = 128
 UNKNOWN = "und"
+# Texts that no language scores as high are rejected; 0.5 is where a language's regression is undecided.
+LEAST_SCORE = 0.35
 
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -90,16 +92,14 @@ def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(bits, pa.binary())], names=["lang", "bits"])
 
 
-def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          language_column: str = "lang") -> LanguageModel | None:
+def train(labelled: DataFrame) -> LanguageModel | None:
     """Fit the model on a sample of ``labelled``; None where no row has a language and a text.
 
     The sample is drawn by a hash of the id, about ``SAMPLE_PER_LANGUAGE`` rows
     of each language whatever the table's size.  Whole texts become n-gram
     bitmaps of fixed size where they are read; only those reach Spark's driver.
     """
-    rows = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"),
-                           (F.pmod(F.xxhash64(F.col(id_column)), F.lit(1 << 30)) / (1 << 30)).alias("draw"))
+    rows = labelled.select("lang", "text", (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)).alias("draw"))
     rows = rows.where("lang is not null and text is not null")
     counts = rows.groupBy("lang").count().collect()
     if not counts:
@@ -125,20 +125,23 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel | None) ->
                 scores = model.scores(np.stack([_present(part[k]) for k in known]))
                 for k, row in zip(known, scores):
                     best[start + k], score[start + k] = model.languages[row.argmax()], float(row.max())
-        columns = [x for name, x in zip(batch.schema.names, batch.columns) if name != "text"]
-        names = [name for name in batch.schema.names if name != "text"]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(best), pa.array(score)], names=[*names, "lang_pred", "score"])
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(best), pa.array(score)],
+                                         names=["row", "lang_pred", "score"])
 
 
-def identify(docs: DataFrame, model: LanguageModel | None, id_column: str = "doc_id",
-             text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every row, read from its whole text.
+def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str] | None = None) -> DataFrame:
+    """Every row of ``docs`` (as ``row``) with ``lang_pred`` and ``score``, read from its whole text.
 
     Texts that are null or have no letter get ``und`` and score 0, and so does
     every text when there is no model.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(partial(_predict, model=model), "doc_id long, lang_pred string, score double")
+    return map_texts(docs, partial(_predict, model=model), "lang_pred string, score double", keep)
+
+
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` in a language that their own labels teach; the others are rejected."""
+    return (identify(docs, train(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+            .select("row.*"))
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,4 +149,5 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     held_out = id_remainder(F.col("doc_id"), 5) == 0
     model = train(docs.where(~held_out))
-    return identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return identify(docs, model, ["doc_id"]).select("row.doc_id", "lang_pred", "score").select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")

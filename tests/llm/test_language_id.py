@@ -21,7 +21,7 @@ def test_odd_texts_and_missing_labels(spark):
             (3, None, "de"), (4, "the " * 100_000, None), (5, "12 34 !!", "en"), (6, "", "en"), (6, "und die", "de"),
             (None, "and the", "en"), (8, "ß", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("score", F.lit("x"))
-    got = {r.doc_id: (r.lang_pred, r.score) for r in identify(docs, train(docs)).collect()}
+    got = {r.row.doc_id: (r.lang_pred, r.score) for r in identify(docs, train(docs)).collect()}
     assert got[1][0] == got[4][0] == "en"
     assert got[2][0] == "de"
     assert got[3] == got[5] == ("und", 0.0)
