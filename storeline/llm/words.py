@@ -59,6 +59,13 @@ def _hash_piece(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.n
     return np.stack([starts, ends + 1], axis=1), mix(shifted + (ends - starts).astype(np.uint64))
 
 
+def hash_windows(data: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` bytes from each position on."""
+    n = 1 << max(len(data), 2).bit_length()
+    sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * _powers(_BASE, n)[:len(data)], dtype=np.uint64)])
+    return mix((sums[width:] - sums[:-width]) * _powers(pow(_BASE, -1, _WORD), n)[:len(data) - width + 1])
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and where each text begins and the last one ends.  Null texts are empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
