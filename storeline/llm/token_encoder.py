@@ -33,55 +33,64 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
+class _LooseSpace(Exception):
+    """A space that no visible character follows."""
+
+
+class _WordIds(dict):
+    """Ids of a word after a space, as bytes, found when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.encode, self.tokenize, self.stops = tokenizer.encode, tokenizer.model.tokenize, {}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        letters = word.rstrip(_STOPS)
+        if not letters.isalpha():
+            if not word[:1].strip():
+                raise _LooseSpace
+            ids = self.whole(f" {word}")
+        elif letters == word:
+            # Such a word is not split further, so the vocabulary's model can have it at once.
+            written = f" {word}".encode().decode("latin-1").translate(_BYTES)
+            ids = array("I", [x.id for x in self.tokenize(written)]).tobytes()
+        else:
+            stops = word[len(letters):]
+            if stops not in self.stops:
+                self.stops[stops] = self.whole(stops)
+            ids = self[letters] + self.stops[stops]
+        self[word] = ids
+        return ids
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.encode(text, add_special_tokens=False).ids).tobytes()
+
+
 class TextEncoder:
     """Encodes whole texts to little-endian unsigned 32-bit ids, without special tokens."""
 
     def __init__(self, content: str):
-        self.tokenizer = Tokenizer.from_str(content)
         spec = json.loads(content)
         splits = spec.get("pre_tokenizer") or {}
         self.by_word = (splits.get("type") == "ByteLevel" and splits.get("use_regex", True)
                         and not splits.get("add_prefix_space") and not spec.get("normalizer")
                         and not any(x["content"].isalpha() or " " in x["content"] or x["lstrip"] or x["rstrip"]
                                     for x in spec["added_tokens"]))
-        self.words: dict[str, bytes] = {}
-        self.stops: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes()
-                for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words after a space; letters and the stops behind them have ids of their own."""
-        known, tokenize, rest = self.words, self.tokenizer.model.tokenize, []
-        for word in words:
-            letters = word.rstrip(_STOPS)
-            if letters.isalpha():
-                # Such a word is not split further, so the vocabulary's model can have it at once.
-                if letters not in known:
-                    written = f" {letters}".encode().decode("latin-1").translate(_BYTES)
-                    known[letters] = array("I", [x.id for x in tokenize(written)]).tobytes()
-                if letters != word:
-                    stops = word[len(letters):]
-                    if stops not in self.stops:
-                        self.stops[stops], = self._ids([stops])
-                    known[word] = known[letters] + self.stops[stops]
-            else:
-                rest.append(word)
-        known.update(zip(rest, self._ids([f" {word}" for word in rest])))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        self.words = _WordIds(Tokenizer.from_str(content))
+
+    def encode(self, text: str) -> bytes:
         if not self.by_word:
-            return self._ids(texts)
-        parts = [_PARTS.split(text) for text in texts]
-        firsts = [part.pop(0) for part in parts]
-        wanted = set().union(*parts)
-        new = wanted - self.words.keys()
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words, new = {}, wanted
-        self._learn(new)
-        return [first + b"".join(map(self.words.__getitem__, part))
-                for first, part in zip(self._ids(firsts), parts)]
+            return self.words.whole(text)
+        try:
+            return self._joined(text.split(" "))
+        except _LooseSpace:
+            return self._joined(_PARTS.split(text))
+
+    def _joined(self, parts: list[str]) -> bytes:
+        first = parts.pop(0)
+        return self.words.whole(first) + b"".join(map(self.words.__getitem__, parts))
 
 
 @lru_cache(maxsize=1)

@@ -26,8 +26,8 @@ def plain():
 def test_word_cache_gives_the_ids_of_the_whole_text(plain, spark, sf0001):
     encoder = TextEncoder(tokenizer_json())
     texts = [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]
-    for some in (ODD_TEXTS, texts, ODD_TEXTS[::-1], [" ".join(ODD_TEXTS)]):
-        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(some)] == [plain(text) for text in some]
+    for text in ODD_TEXTS + texts + [" ".join(ODD_TEXTS)]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain(text)
 
 
 def test_reader_takes_single_documents_from_their_frames():
