@@ -9,18 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import StringType
 
 # An amount is an optional minus sign, digits, and an optional fraction.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
-# Money is summed exactly as a decimal and only the total becomes a double.
-# 26 integer digits and 12 fraction digits hold any sale amount and any total.
-AMOUNT_TYPE = DecimalType(38, 12)
+# Amounts stay text, as exact and as long as they were written, until they are
+# summed (see exact_total) or shown as doubles.
+AMOUNT_TYPE = StringType()
 
 # A sale or card time: year-month-day hour:minute:second then a literal ".0";
 # month to second may have one or two digits.
-SALE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\.0$"
+SALE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-5]?[0-9]\.0\z"
 
 # An address passes the shape check when it starts with four dot-separated
 # groups of one to three digits; nothing is checked after them.
@@ -37,12 +37,12 @@ def trim_ws(col: Column) -> Column:
 
 def amount_ok(text: Column) -> Column:
     """True when the trimmed text is a plain decimal number (null stays null)."""
-    return trim_ws(text).rlike(AMOUNT_PATTERN) & trim_ws(text).try_cast(AMOUNT_TYPE).isNotNull()
+    return trim_ws(text).rlike(AMOUNT_PATTERN)
 
 
 def to_amount(text: Column) -> Column:
-    """The exact decimal value of a valid amount text, else null."""
-    return F.when(amount_ok(text), trim_ws(text).try_cast(AMOUNT_TYPE))
+    """A valid amount text without outer white space, else null."""
+    return F.when(amount_ok(text), trim_ws(text))
 
 
 def parse_sale_time(text: Column) -> Column:
@@ -93,5 +93,31 @@ def has_token(text: Column, token: str, sep: str = " ") -> Column:
 
 
 def exact_total(amount: Column) -> Column:
-    """Exact decimal sum of amounts, returned as a double (0.0 for no values)."""
-    return F.coalesce(F.sum(amount.cast(AMOUNT_TYPE)), F.lit(0).cast(AMOUNT_TYPE)).cast("double")
+    """Exact sum of amount texts, returned as a double (0.0 for no values).
+
+    Whole and fraction digits are summed as decimals of their own, so neither
+    limits the other.  Only where the whole digits fit no decimal (38 digits)
+    is the sum one of doubles.
+    """
+    sign = F.when(amount.startswith("-"), F.lit("-0.")).otherwise(F.lit("0."))
+    whole = F.substring_index(amount, ".", 1).try_cast("decimal(38,0)")
+    fraction = F.when(amount.contains("."), F.concat(sign, F.substring_index(amount, ".", -1)).cast("decimal(28,24)"))
+    wholes, fractions = F.try_sum(whole), F.coalesce(F.sum(fraction), F.lit(0).cast("decimal(38,24)"))
+    exact = F.coalesce((wholes.try_cast("decimal(38,24)") + fractions).cast("double"),
+                       wholes.cast("double") + fractions.cast("double"))
+    return F.coalesce(F.when(F.count(whole) == F.count(amount), exact), F.sum(amount.cast("double")), F.lit(0.0))
+
+
+def json_objects(text: Column, fields: str) -> Column:
+    """The JSON objects that ``text`` consists of, as an array of structs with ``fields``.
+
+    Reading the text as the inside of an array shows what follows its first
+    object; Spark's reader would ignore that.  Null where the text is not JSON.
+    """
+    whole = F.when(text.rlike(r"\}[ \t\r\n]*\z"), F.concat(F.lit("["), text, F.lit("]")))
+    return F.from_json(whole, f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
+
+
+def only_one(objects: Column) -> Column:
+    """The object of a text that is one JSON object, else null."""
+    return F.when(F.size(objects) == 1, F.get(objects, 0))

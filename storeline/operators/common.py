@@ -5,62 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest configuration table (sites, recipients) that is broadcast to every
-# task.  Such tables are lists kept by hand; the check keeps a mistaken large
-# input from being copied to every executor.
-BROADCAST_ROW_LIMIT = 10_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    Beyond the limit the table is left to the planner, which then shuffles
-    both sides of the join instead.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
-def small_list(df: DataFrame, item, max_rows: int = BROADCAST_ROW_LIMIT):
-    """``df``'s ``item`` values as one sorted array, as a scalar subquery column.
-
-    Returns None when ``df`` has more than ``max_rows`` rows.  The array is
-    computed once and handed to every task with the plan, so exploding it
-    pairs each row with every list entry without a join.
-    """
-    if df.limit(max_rows + 1).count() > max_rows:
-        return None
-    return df.select(F.array_sort(F.collect_list(item))).scalar()
-
 
 def with_every(df: DataFrame, listing: DataFrame, item, alias: str) -> DataFrame:
     """Pair every row of ``df`` with every ``item`` of a configuration list.
 
-    Small lists are exploded from a scalar subquery; lists beyond the size
-    check fall back to the planner's cartesian product.
+    The list (sites, runs: kept by hand or one entry a night) is gathered once
+    into a sorted array that travels with the plan as a scalar subquery;
+    exploding it needs no join.
     """
-    values = small_list(listing, item)
-    if values is not None:
-        return df.select("*", F.explode(values).alias(alias))
-    return df.crossJoin(listing.select(item.alias(alias)))
+    values = listing.select(F.array_sort(F.collect_list(item))).scalar()
+    return df.select("*", F.explode(values).alias(alias))
 
 
 def ordered_join(items, sep: str = ","):
     """Join the ``text`` field of an array of ``(order, text)`` structs in order."""
     return F.array_join(F.transform(F.array_sort(items), lambda x: x["text"]), sep)
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan gives fewer splits than cores.
-
-    Parquet splits only at row-group boundaries, so a table written as a few
-    large row groups would parse in a few tasks.  Large inputs already have
-    many splits and pass through untouched.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without direct access to the plan's partitions: leave as is
-        return df
-    return df.repartition(cores) if splits < cores else df

@@ -1,8 +1,8 @@
 """Controller device lists and guest authorisation.
 
 Device-list responses are parsed with Spark's JSON reader and an explicit
-schema; a body that is not valid JSON fills ``_corrupt`` and is quarantined
-instead of failing the job.  The guest whitelist is a line file whose first
+schema; a body that is not valid JSON is quarantined instead of failing the
+job.  The guest whitelist is a line file whose first
 tab-separated field is the guest MAC.
 """
 
@@ -11,23 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeline.functions.text import json_objects, only_one
 from storeline.operators.common import with_every
 
-PAYLOAD_SCHEMA = ("meta struct<rc string>, "
-                  "data array<struct<mac string, name string, type string, "
-                  "vap_table array<struct<ap_mac string>>>>, "
-                  "_corrupt string")
-PAYLOAD_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+# Devices stay text at first, so that an odd field of one leaves the others readable.
+PAYLOAD_FIELDS = "data array<string>"
+DEVICE_FIELDS = "mac string, name string, type string, vap_table array<struct<ap_mac string>>"
 
 GRANTED_STATUS = 200
 GRANT_MINUTES = 1440
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``doc`` (parsed body) and ``valid`` (the body is a JSON document)."""
-    doc = F.from_json("body", PAYLOAD_SCHEMA, PAYLOAD_OPTIONS)
-    return (payloads.withColumn("doc", doc)
-            .withColumn("valid", F.col("doc").isNotNull() & F.col("doc._corrupt").isNull()))
+    """Add ``doc`` (parsed body) and ``valid`` (the body is one JSON object)."""
+    return (payloads.withColumn("parsed", json_objects(F.col("body"), PAYLOAD_FIELDS))
+            .withColumn("doc", only_one(F.col("parsed"))).drop("parsed")
+            .withColumn("valid", F.col("doc").isNotNull()))
 
 
 def payload_quarantine(parsed: DataFrame) -> DataFrame:
@@ -37,7 +36,8 @@ def payload_quarantine(parsed: DataFrame) -> DataFrame:
 def devices(parsed: DataFrame) -> DataFrame:
     """One typed row per device of every valid payload."""
     exploded = parsed.where(F.col("valid")).select(
-        "payload_id", "fetched_at", F.posexplode("doc.data").alias("device_pos", "d"))
+        "payload_id", "fetched_at", F.posexplode("doc.data").alias("device_pos", "device")).withColumn(
+        "d", F.from_json("device", DEVICE_FIELDS))
     vap = F.col("d.vap_table")
     return exploded.select(
         "payload_id", F.col("device_pos").cast("int").alias("device_pos"), "fetched_at",

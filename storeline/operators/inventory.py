@@ -177,7 +177,7 @@ def list_counts(ip_lines: DataFrame) -> DataFrame:
 
 def transcript_lines(transcripts: DataFrame) -> DataFrame:
     """Lines 2 and 3 (0-based) of each transcript after stripping ``b`` from both ends."""
-    stripped = F.regexp_replace("transcript", r"^b+|b+$", "")
+    stripped = F.btrim("transcript", F.lit("b"))
     pieces = F.split(stripped, "\r\n", -1)
     return transcripts.select(
         "capture_id", "ip", "captured_at",

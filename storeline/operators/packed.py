@@ -16,14 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeline.functions.text import (AMOUNT_PATTERN, AMOUNT_TYPE, millis_to_timestamp, parse_sale_time,
-                                      to_amount, trim_ws)
-from storeline.operators.common import spread_for_cpu
+from storeline.functions.text import (AMOUNT_PATTERN, AMOUNT_TYPE, json_objects, millis_to_timestamp, only_one,
+                                      parse_sale_time, to_amount, trim_ws)
 
-# Fields read from each JSON line; a line that is not a JSON object fills
-# ``_corrupt`` instead (Spark's permissive JSON mode).
-CELL_JSON_SCHEMA = "family string, qualifier string, timestamp string, value string, _corrupt string"
-CELL_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+# Fields read from each JSON line.
+CELL_FIELDS = "family string, qualifier string, timestamp string, value string"
 
 # The sales family and the four qualifiers a sale is projected from.
 SALES_FAMILY = "info"
@@ -37,26 +34,24 @@ SALE_QUALIFIERS = (SALE_TIME, MEMBER_NO, AMOUNT, SPEND_STORE)
 def parse_records(packed: DataFrame) -> DataFrame:
     """Add the parsed cell array, the sale fields and the version and validity columns.
 
-    Adds ``lines`` (text lines), ``objs`` (parsed lines; null or ``_corrupt``
-    set for a line that is not a JSON object), ``cells_ok`` (only the JSON
-    objects), ``info`` (objects of the sales family), ``version_ts`` (greatest
+    Adds ``lines`` (text lines), ``objs`` (parsed lines; null for a line that
+    is not one JSON object), ``cells_ok`` (only the JSON objects), ``info`` (objects of the sales family), ``version_ts`` (greatest
     cell timestamp, null when none), ``version_hash`` (tie-break between
     different deliveries with the same timestamp), ``bad_lines``, the last
     value of each sale qualifier (``t_time``, ``t_member``, ``t_amount``,
-    ``t_store``), ``amount_dec`` (exact amount, null when absent or
+    ``t_store``), ``amount_text`` (amount as written, null when absent or
     unreadable) and ``reason`` (why the record is unusable, null when usable).
 
     Each derived value is its own projection, so an expensive lookup used by
     several outputs is evaluated once per record.
     """
-    packed = spread_for_cpu(packed)
     lines = F.split(F.col("cells"), "\n", -1)
-    objs = F.transform(F.col("lines"), lambda l: F.from_json(l, CELL_JSON_SCHEMA, CELL_JSON_OPTIONS))
-    good = F.filter(F.col("objs"), lambda o: o.isNotNull() & o["_corrupt"].isNull())
+    good = F.filter(F.col("objs"), lambda o: o.isNotNull())
     trimmed = F.col("t_amount_trim")
     return (packed
             .withColumn("lines", lines)
-            .withColumn("objs", objs)
+            .withColumn("parsed_lines", F.transform("lines", lambda line: json_objects(line, CELL_FIELDS)))
+            .withColumn("objs", F.transform("parsed_lines", only_one))
             .withColumn("cells_ok", good)
             .withColumn("bad_lines", F.size(F.col("lines")) - F.size(F.col("cells_ok")))
             .withColumn("info", F.filter(F.col("cells_ok"), lambda o: o["family"] == F.lit(SALES_FAMILY)))
@@ -68,7 +63,7 @@ def parse_records(packed: DataFrame) -> DataFrame:
             .withColumn("t_amount", last_value(F.col("info"), AMOUNT))
             .withColumn("t_store", last_value(F.col("info"), SPEND_STORE))
             .withColumn("t_amount_trim", trim_ws(F.col("t_amount")))
-            .withColumn("amount_dec", F.when(trimmed.rlike(AMOUNT_PATTERN), trimmed.try_cast(AMOUNT_TYPE)))
+            .withColumn("amount_text", F.when(trimmed.rlike(AMOUNT_PATTERN), trimmed))
             .withColumn("reason", bad_reason()))
 
 
@@ -90,7 +85,7 @@ def bad_reason() -> Column:
     """Why a parsed record cannot be projected, or null when it can."""
     return (F.when(is_empty(F.col("cells")), F.lit("empty_cells"))
             .when(F.col("bad_lines") > 0, F.lit("bad_json"))
-            .when(F.col("t_amount").isNotNull() & F.col("amount_dec").isNull(), F.lit("bad_amount")))
+            .when(F.col("t_amount").isNotNull() & F.col("amount_text").isNull(), F.lit("bad_amount")))
 
 
 def sales_payload(strict: bool = False) -> dict[str, Column]:
@@ -98,11 +93,11 @@ def sales_payload(strict: bool = False) -> dict[str, Column]:
 
     Missing cells default to day ``'0'``, member ``'0'``, amount 0 and store
     ``'0'``; with ``strict`` a record lacking any of the four becomes all
-    defaults.  The amount is an exact decimal.
+    defaults.  The amount is text, as exact as it was written.
     """
     day = F.coalesce(F.substring(F.col("t_time"), 1, 10), F.lit("0"))
     member = F.coalesce(F.col("t_member"), F.lit("0"))
-    amount = F.coalesce(F.col("amount_dec"), F.lit(0).cast(AMOUNT_TYPE))
+    amount = F.coalesce(F.col("amount_text"), F.lit(0).cast(AMOUNT_TYPE))
     store = F.coalesce(F.col("t_store"), F.lit("0"))
     if strict:
         complete = F.lit(True)
@@ -142,7 +137,7 @@ def latest_versions(parsed: DataFrame, payload: dict[str, Column]) -> DataFrame:
 def sale_versions(packed: DataFrame, strict: bool = False) -> DataFrame:
     """Newest delivery per row key, projected to a sale, with ``reason`` for bad ones.
 
-    Columns: ``row_key, sale_day, member_no, amount (decimal), spend_store,
+    Columns: ``row_key, sale_day, member_no, amount (text), spend_store,
     reason, bad_cells``.  ``reason`` is null for a sale that can be used.
     """
     return latest_versions(parse_records(packed), sales_payload(strict))
@@ -197,5 +192,5 @@ def decoded_payload() -> dict[str, Column]:
     cells = F.transform(F.col("objs"), lambda o, i: F.struct(
         i.alias("pos"), o["family"].alias("family"), o["qualifier"].alias("qualifier"),
         o["value"].alias("value"), o["timestamp"].alias("timestamp"),
-        (o.isNotNull() & o["_corrupt"].isNull()).alias("is_object")))
+        o.isNotNull().alias("is_object")))
     return {"cells_arr": cells}

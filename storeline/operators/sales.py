@@ -3,7 +3,7 @@
 All measures are plain grouped aggregates: Spark computes partial aggregates
 in the scan stage (map-side combine), so a hot key such as the shared walk-in
 card collapses to one row per partition before the shuffle.  Money is summed
-as an exact decimal and converted to double only at the end.
+exactly and converted to double only at the end.
 """
 
 from __future__ import annotations
@@ -44,15 +44,15 @@ def daily_store_stats(sales: DataFrame) -> DataFrame:
     return sales.groupBy("sale_day", "spend_store").agg(*sales_measures())
 
 
-def approx_daily_members(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact transactions and HyperLogLog++ distinct members per sale day.
+def approx_daily_members(sales: DataFrame, size_log2: int = 14) -> DataFrame:
+    """Exact transactions and distinct members per sale day by a HyperLogLog sketch.
 
-    The sketch state per group is fixed in size whatever the number of
-    members, so the aggregate stays bounded on very large exports.
+    The sketch is bounded in size whatever the number of members (its error is
+    about 0.8 % at this size), and exact while a day has few members.
     """
     return sales.groupBy("sale_day").agg(
         F.count(F.lit(1)).alias("txn_count"),
-        F.approx_count_distinct("member_no", rsd).alias("approx_members"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("member_no", size_log2)).alias("approx_members"))
 
 
 def member_summary(sales: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.text import utc_date
-from storeline.operators.common import broadcast_if_small, ordered_join, with_every
+from storeline.operators.common import ordered_join, with_every
 
 OFFLINE_STATUS = "2"
 
@@ -51,8 +51,8 @@ def site_mapping(names: DataFrame, sites: DataFrame) -> DataFrame:
     Every prefix of each distinct name is equi-joined with the site prefixes
     (broadcast after a size check), so no name is compared with every site.
     """
-    site_keys = broadcast_if_small(sites.select(
-        F.col("match_prefix").alias("prefix"), "site_order", "site"))
+    site_keys = sites.select(
+        F.col("match_prefix").alias("prefix"), "site_order", "site")
     exploded = names.select("ap_name", F.explode_outer(name_prefixes(F.col("ap_name"))).alias("prefix"))
     site = F.when(F.col("site").isNotNull(), F.struct("site_order", "site"))
     return (exploded.join(site_keys, "prefix", "left")
@@ -101,7 +101,7 @@ def site_status(walk: DataFrame, sites: DataFrame) -> DataFrame:
     zeros; the (size-checked) site list is exploded per poll, with no join.
     """
     rows = ap_status_rows(walk, sites)
-    site_info = broadcast_if_small(sites.select("site", "strip_text"))
+    site_info = sites.select("site", "strip_text")
     per_ap = (rows.select("poll_id", "pos", "ap_name", "offline", F.explode("sites").alias("site"))
               .join(site_info, "site"))
     stripped = F.replace(F.col("ap_name"), F.col("strip_text"), F.lit(""))
@@ -134,7 +134,7 @@ def recipient_sites(recipients: DataFrame, sites: DataFrame) -> DataFrame:
                  .agg(F.max(F.col("site").isNull()).alias("all_sites")))
     named = (distinct.where(F.col("site").isNotNull())
              .join(all_sites.where(~F.col("all_sites")), "recipient")
-             .join(broadcast_if_small(sites.select("site", "site_order")), "site")
+             .join(sites.select("site", "site_order"), "site")
              .select("recipient", "site", "site_order"))
     everything = with_every(all_sites.where(F.col("all_sites")).select("recipient"), sites,
                             F.struct("site_order", "site"), "s")
@@ -144,7 +144,7 @@ def recipient_sites(recipients: DataFrame, sites: DataFrame) -> DataFrame:
 
 def status_alerts(status: DataFrame, recipients: DataFrame, sites: DataFrame) -> DataFrame:
     """One message per poll and recipient: the poll time once, then one line per site."""
-    targets = broadcast_if_small(recipient_sites(recipients, sites))
+    targets = recipient_sites(recipients, sites)
     line = F.format_string("%s: online %d, offline %d, offline APs: %s",
                            F.col("site"), F.col("online"), F.col("offline"), F.col("offline_aps"))
     per_site = status.join(targets, "site").select(
@@ -247,11 +247,13 @@ def poll_integrity(walk: DataFrame, sites: DataFrame) -> DataFrame:
         F.count("status").alias("statuses"),
         F.count_if(F.col("ap_name").isNotNull() & F.col("status").isNull()).alias("missing_statuses"),
         F.count_if(F.col("ap_name").isNotNull() & (F.size("sites") == 0)).alias("unmatched_names"))
-    raw = walk.groupBy("poll_id").agg(F.count(F.lit(1)).alias("raw_rows"))
+    # Repeats are counted first, so that the distinct rows need no shuffle of their own.
+    raw = (walk.groupBy(*walk.columns).count().groupBy("poll_id")
+           .agg(F.sum(F.col("count") - 1).alias("repeated_rows")))
     return (per_poll.join(raw, "poll_id")
             .select("poll_id", "controller", "polled_at", "names", "statuses", "missing_statuses",
                     "unmatched_names",
-                    (F.col("raw_rows") - F.col("names") - F.col("statuses")).alias("repeated_rows")))
+                    "repeated_rows"))
 
 
 def flapping(walk: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def load_documents(spark: SparkSession, cells: DataFrame, collection_root: str)
 
 
 # Layout of a stored collection version (``state`` is the partition column).
-STORED_SCHEMA = ("row_key string, sold_at timestamp, amount double, amount_exact decimal(38,12), "
+STORED_SCHEMA = ("row_key string, sold_at timestamp, amount double, amount_exact string, "
                  "card_store string, fields map<string,string>, reason string, state string")
 
 

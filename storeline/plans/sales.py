@@ -44,7 +44,7 @@ def row_state() -> Column:
 
 
 # Layout of a stored sales version (``state`` is the partition column).
-STORED_SCHEMA = ("row_key string, sale_day string, member_no string, amount decimal(38,12), "
+STORED_SCHEMA = ("row_key string, sale_day string, member_no string, amount string, "
                  "spend_store string, reason string, bad_cells string, state string")
 
 
@@ -57,7 +57,7 @@ def _typed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def typed_sales(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Stored typed sales (amount as exact decimal) of a fresh ingestion run."""
+    """Stored typed sales (amount as text, exact) of a fresh ingestion run."""
     path = store_sale_versions(spark, data_dir, f"{run_dir(spark, 'sales')}/sales", strict)
     return _typed(spark, path).select(*SALES_COLUMNS)
 

@@ -36,7 +36,6 @@ from storeline.operators import inventory as INV
 from storeline.operators import packed as P
 from storeline.operators import sales as S
 from storeline.operators import wlan as W
-from storeline.operators.common import broadcast_if_small
 from storeline.session import run_dir
 from storeline.sources import store
 from storeline.sources.tables import SCHEMAS, read_table, table_path
@@ -162,7 +161,7 @@ def latest_batch_groups(results: DataFrame, group: list[str]) -> DataFrame:
 DELIVERY_COLUMNS = ["row_key", "version_ts", "version_hash", "sale_day", "member_no", "amount",
                     "spend_store", "reason", "bad_cells"]
 DELIVERY_SCHEMA = ("row_key string, version_ts bigint, version_hash bigint, sale_day string, "
-                   "member_no string, amount decimal(38,12), spend_store string, reason string, "
+                   "member_no string, amount string, spend_store string, reason string, "
                    "bad_cells string")
 
 
@@ -207,7 +206,7 @@ def sales_stream_handler(spark: SparkSession, state: str) -> Callable[[DataFrame
                 .select("sale_day").distinct()
                 .withColumn(BUCKET, hash_bucket("sale_day", DAY_BUCKETS)).persist())
         buckets = touched_buckets(days)
-        day_list = broadcast_if_small(days.select("sale_day"), 100_000)
+        day_list = days.select("sale_day")
         on_days = (store.read_batches(spark, log_root, DELIVERY_SCHEMA, BUCKET, buckets)
                    .join(day_list, "sale_day", "left_semi"))
         relevant = on_days.select("row_key").distinct()
@@ -322,7 +321,7 @@ def sales_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # Merging cell batches into the stored document collection
 
 
-DOC_SCHEMA = ("row_key string, sold_at timestamp, amount double, amount_exact decimal(38,12), "
+DOC_SCHEMA = ("row_key string, sold_at timestamp, amount double, amount_exact string, "
               "card_store string, fields map<string,string>, reason string")
 
 
@@ -383,7 +382,7 @@ def ap_status_handler(spark: SparkSession, state: str, sites: DataFrame):
         rows = batch.withColumn(BUCKET, range_bucket("poll_id", POLL_RANGE))
         store.append_batch(rows, walk_root, batch_id, partition_by=[BUCKET])
         walk = store.read_batches(spark, walk_root, SCHEMAS["ap_walk"], BUCKET, touched_buckets(rows))
-        polls = broadcast_if_small(batch.select("poll_id").distinct(), 100_000)
+        polls = batch.select("poll_id").distinct()
         status = W.site_status(walk.join(polls, "poll_id", "left_semi"), sites)
         store.append_batch(status.select("poll_id", "site", "polled_at", "online", "offline", "offline_aps",
                                          F.lit(False).alias(DELETED),
@@ -440,7 +439,7 @@ def episodes_handler(spark: SparkSession, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(BUCKET, range_bucket("poll_id", POLL_RANGE))
         store.append_batch(rows, walk_root, batch_id, partition_by=[BUCKET])
-        polls = broadcast_if_small(batch.select("poll_id").distinct(), 100_000)
+        polls = batch.select("poll_id").distinct()
         walk = (store.read_batches(spark, walk_root, SCHEMAS["ap_walk"], BUCKET, touched_buckets(rows))
                 .join(polls, "poll_id", "left_semi"))
         observed = W.ap_poll_states(walk).select("controller", "poll_id", "polled_at", "ap_name", "offline")
@@ -451,7 +450,7 @@ def episodes_handler(spark: SparkSession, state: str):
                         .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
                         .withColumn(BUCKET, hash_bucket("controller", CONTROLLER_BUCKETS)).persist())
         store.append_batch(observations, obs_root, batch_id, partition_by=[BUCKET])
-        controllers = broadcast_if_small(observations.select("controller").distinct())
+        controllers = observations.select("controller").distinct()
         logged = (store.read_batches(spark, obs_root, OBSERVATION_SCHEMA, BUCKET, touched_buckets(observations))
                   .join(controllers, "controller", "left_semi"))
         newest = F.max(BATCH).over(Window.partitionBy("controller", "poll_id"))
@@ -512,7 +511,7 @@ def backup_log_handler(spark: SparkSession, state: str, hosts: DataFrame):
         store.append_batch(rows, attempts_root, batch_id, partition_by=[BUCKET])
         attempts = store.read_batches(spark, attempts_root, SCHEMAS["backup_attempts"], BUCKET,
                                       touched_buckets(rows))
-        runs = broadcast_if_small(batch.select("run_id").distinct())
+        runs = batch.select("run_id").distinct()
         summary = INV.run_summary(hosts, attempts.join(runs, "run_id", "left_semi"))
         store.append_batch(summary.select("*", F.lit(False).alias(DELETED),
                                           F.lit(batch_id).cast("bigint").alias(BATCH)),
