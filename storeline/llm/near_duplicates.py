@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeline.llm.common import documents, map_texts, stored
@@ -29,7 +29,7 @@ _SLOT_BITS = 16
 # A token is rare when its cell of the table counts no more than this.
 RARE = 2
 # Frequent tokens are paired within classes; a set of twice as many tokens has twice as many classes.
-TOKENS_PER_CLASS = 16
+TOKENS_PER_CLASS = 8
 # Tokens of the documents that one task compares with each other, or with as many others.
 BLOCK_TOKENS = 1_000_000
 
@@ -110,7 +110,8 @@ def signatures(tokens: np.ndarray, levels: np.ndarray, likeness: Likeness) -> np
     if len(tokens) < 2:
         return np.zeros(0, np.uint64)
     level = levels[tokens >> np.uint64(64 - COUNT_BITS)]
-    order = np.lexsort([tokens, level])
+    # Rarest first; tokens are sorted, so equal keys keep their order.
+    order = np.argsort(level.astype(np.uint64) << np.uint64(56) | tokens >> np.uint64(8), kind="stable")
     needed = likeness.spare(len(tokens)) + 1
     if not level[order[needed - 1]]:
         return tokens[order[:needed]]
@@ -127,10 +128,13 @@ def signatures(tokens: np.ndarray, levels: np.ndarray, likeness: Likeness) -> np
         rare = ~frequent[:length]
         keys.append(tokens[:length][rare])
         some, of = tokens[:length][~rare], token_class[:length][~rare]
-        for one in np.unique(of):
-            members = np.sort(some[of == one])
-            first, second = np.triu_indices(len(members), 1)
-            keys.append(mix(members[first] + mix(members[second])))
+        by_class = np.lexsort([some, of])
+        some, of = some[by_class], of[by_class]
+        for apart in range(1, len(some)):
+            pair = of[apart:] == of[:-apart]
+            if not pair.any():
+                break
+            keys.append(mix(some[:-apart][pair] + mix(some[apart:][pair])))
     return np.unique(np.concatenate(keys))
 
 
@@ -144,12 +148,15 @@ def _set_hash(tokens: np.ndarray) -> int:
 
 
 def _index(batches: Iterator[pa.RecordBatch], levels: np.ndarray, likeness: Likeness) -> Iterator[pa.RecordBatch]:
+    seen, no_keys = set(), np.zeros(0, np.int64)
     for batch in batches:
         sizes, names, keys = [], [], []
         for _, tokens in shingle_sets(batch.column("text"), likeness.words):
             sizes.append(len(tokens))
             names.append(_set_hash(tokens) if len(tokens) else None)
-            keys.append(signatures(tokens, levels, likeness).view(np.int64))
+            # Of equal sets in a task one gives its keys.
+            keys.append(no_keys if names[-1] in seen else signatures(tokens, levels, likeness).view(np.int64))
+            seen.add(names[-1])
         ends = np.cumsum([0, *map(len, keys)])
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
@@ -209,8 +216,8 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     # Sets that share a key hang on the key's smallest set: as many links as keys, never all pairs.
     keys = indexed.select("set", F.explode("keys").alias("key"))
-    met = (keys.groupBy("key").agg(F.min("set").alias("b"), F.max("set").alias("most")).where("b <> most").drop("most")
-           .join(keys, "key").select(F.col("set").alias("a"), "b"))
+    smallest = F.min("set").over(Window.partitionBy("key").orderBy("set"))
+    met = keys.select(F.col("set").alias("a"), smallest.alias("b")).where("a <> b")
     maybe = components(met)
     members = stored(maybe.union(maybe.select("root", "root").distinct()).toDF("set", "maybe_id"), "shingle_groups")
 
