@@ -15,17 +15,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from storeline.llm.common import documents, map_texts, stored
+from storeline.llm.common import documents
 from storeline.llm.suffix_array import END, same_prefix, suffix_array
 from storeline.llm.words import hash_windows, text_bytes
 
 # A repeated string has at least this many bytes.
 LENGTH = 100
-ANCHOR = 24
+# Longer anchors repeat less often by chance, shorter ones are fewer.
+ANCHOR = 40
 # Bytes of text whose anchors are found at once, and that one suffix array covers.
 PIECE = 1 << 20
 
+# Columns beside those of the documents.
+_ID, _TEXT, _HASH = "passage_doc_id", "passage_text", "passage_text_hash"
 SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -205,7 +209,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["row", "kept", "removed"])
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, whole_rows: bool = True) -> DataFrame:
     """Every document (as ``row``) with the bytes ``kept`` of its text and the spans ``removed``.
 
     Removed is each byte covered by a string of ``LENGTH`` bytes that also
@@ -213,31 +217,35 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     the same one.  Strings are judged on the texts as given.  Of documents that
     share an id the order is that of their texts' hashes; rows repeated with id
     and text are one document.  Null texts are empty.
+
+    Without ``whole_rows``, ``row`` has the id alone and Spark shuffles the texts once, not twice.
     """
-    texts = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                        F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    narrow = texts.select("doc_id", "text")
+    order = [F.col("doc_id").asc_nulls_last(), "text_hash", "start"]
+    texts = docs.select(*docs.columns, F.col("doc_id").cast("long").alias(_ID), F.coalesce("text", F.lit("")).alias(_TEXT))
+    texts = texts.withColumn(_HASH, F.xxhash64(_TEXT))
     place = "doc_id long, start long"
-    twice = (narrow.mapInArrow(_anchors, f"anchor long, {place}")
+    twice = (texts.select(F.col(_ID).alias("doc_id"), F.col(_TEXT).alias("text")).mapInArrow(_anchors, f"anchor long, {place}")
              .repartitionByRange("anchor", "doc_id").sortWithinPartitions("anchor").mapInArrow(_occurring_twice, place))
-    wanted = twice.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("start").alias("starts"))
-    strings = (texts.select("doc_id", "text_hash", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("of")))
-               .select(F.struct("doc_id", "text_hash").alias("row"), "text", "starts")
+    wanted = twice.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_set("start").alias("starts"))
+    same_id = F.col(_ID).eqNullSafe(F.col("of_id"))
+    strings = (texts.select(_ID, _TEXT, _HASH).join(wanted, same_id)
+               .select(F.struct(F.col(_ID).alias("doc_id"), F.col(_HASH).alias("text_hash")).alias("row"),
+                       F.col(_TEXT).alias("text"), "starts")
                .mapInArrow(_strings, "row struct<doc_id: long, text_hash: long>, anchor long, start long, string binary")
                .select("row.*", "anchor", "start", "string"))
-    repeats = (strings.repartition("anchor")
-               .sortWithinPartitions("anchor", "string", F.col("doc_id").asc_nulls_last(), "text_hash", "start")
+    repeats = (strings.repartition("anchor").sortWithinPartitions("anchor", "string", *order)
                .mapInArrow(_repeats, "doc_id long, text_hash long, start long, end long"))
-    spans = stored(repeats.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-                   .toDF("of_id", "of_hash", "spans"), "repeated_passages")
-    return (texts.join(spans, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left")
-            .select("row", "text", "spans").mapInArrow(_cut, f"row {docs.schema.simpleString()}, kept binary, removed {SPANS}"))
+    # The same join key as before, so that the texts need no other shuffle.
+    spans = repeats.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_set(F.struct("text_hash", "start", "end")).alias("spans"))
+    own = F.filter("spans", lambda span: span["text_hash"] == F.col(_HASH))
+    row = F.struct(*docs.columns) if whole_rows else F.struct(F.col(_ID).alias("doc_id"))
+    found = texts.join(spans, same_id, "left").select(row.alias("row"), F.col(_TEXT).alias("text"), own.alias("spans"))
+    return found.mapInArrow(_cut, StructType([found.schema["row"], *StructType.fromDDL(f"kept binary, removed {SPANS}")]))
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of what is left."""
-    cut = without_repeats(documents(spark, data_dir).select("doc_id", "text"))
+    cut = without_repeats(documents(spark, data_dir), whole_rows=False)
     length = F.octet_length("kept").cast("long")
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
     return cut.select("row.doc_id", (length + removed).alias("n_bytes"), removed.alias("n_removed"),
