@@ -56,7 +56,7 @@ def _refine(suffixes: DataFrame, further: int) -> DataFrame:
 
 def copied_runs(texts: DataFrame, least: int = LEAST_LINES) -> DataFrame:
     """``runs`` of lines (first and last, from 0) of each document that occur earlier in the corpus."""
-    suffixes = _repeated_lines(texts).select(*_DOCUMENT, "n", "line", "id", F.lit(0).cast("long").alias("before"),
+    suffixes = _repeated_lines(texts).dropDuplicates([*_DOCUMENT, "n"]).select(*_DOCUMENT, "n", "line", "id", F.lit(0).cast("long").alias("before"),
                                              F.lit(True).alias("complete"))
     suffixes, have = stored(suffixes, "repeated_lines"), 1
     while have < least:
@@ -86,9 +86,10 @@ def without_copied_lines(docs: DataFrame, least: int = LEAST_LINES) -> DataFrame
     """
     texts = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.xxhash64("text").alias("text_hash"))
-    runs = stored(copied_runs(texts.select(*_DOCUMENT, "text").dropDuplicates(_DOCUMENT), least)
+    runs = stored(copied_runs(texts.select(*_DOCUMENT, "text"), least)
                   .toDF("of_id", "of_hash", "runs", "n_copied"), "copied_runs")
-    found = texts.join(runs, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left")
+    # One plan at every size: a merge join does not turn with the number of runs.
+    found = texts.join(runs.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left")
     kept = F.filter(_lines(F.col("text")), lambda x, k: ~F.exists("runs", lambda run: k.between(run["first"], run["last"])))
     return found.select(
         "row", F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
