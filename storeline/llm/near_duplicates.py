@@ -231,7 +231,8 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
                             F.col("doc.text_hash").alias("chosen_hash")), "shingle_choice")
     block = F.pmod("set", "blocks")
     compared = (
-        map_texts(texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("text_hash") == F.col("chosen_hash"))),
+        # One plan at every size: a merge join does not turn with the number of groups.
+        map_texts(texts.join(chosen.hint("merge"), F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("text_hash") == F.col("chosen_hash"))),
                   partial(_tokens, words=likeness.words), "tokens array<long>", ["set", "maybe_id", "blocks"])
         .select("row.*", "tokens")
         # Every block of a large group meets every other one in a task of its own.
