@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -38,8 +39,9 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for stored tables and stream progress.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach.  Only when the session has none (local runs and
-    tests) is a fresh temporary folder created and registered.
+    every executor can reach.  Only when a local session has none is a fresh
+    temporary folder created and registered; on a cluster each executor would
+    write to its own disk, so there the setting is required.
     """
     conf = spark.sparkContext.getConf()
     configured = conf.get("spark.checkpoint.dir", None)
@@ -48,6 +50,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="storeline-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

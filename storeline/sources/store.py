@@ -80,7 +80,7 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
 def append(df: DataFrame, root: str, tag: str | None = None,
            partition_by: list[str] | None = None) -> str:
     """Add ``df`` to the append-only table at ``root`` as one committed part."""
-    name = f"a-{tag}-{uuid.uuid4().hex[:12]}" if tag else f"a-{_stamp()}"
+    name = f"a-{tag}-{_stamp()}" if tag else f"a-{_stamp()}"
     target = f"{root.rstrip('/')}/{name}"
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -110,9 +110,9 @@ def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str
     folders by those columns, so readers filtering on them skip the rest.
     """
     if partition_by:
-        # one writer per folder: a micro-batch is bounded by its trigger, and
-        # fewer, larger files keep later reads of the log cheap
-        df = df.repartition(*partition_by)
+        # Few, large files keep later reads of the log cheap; Spark gives a
+        # folder as many tasks as its rows need.
+        df = df.hint("rebalance", *partition_by)
     return append(df, root, tag=batch_tag(batch_id), partition_by=partition_by)
 
 
@@ -184,7 +184,7 @@ def compact_batches(spark: SparkSession, root: str, schema, partition: str | Non
     if partition is None:
         contents.write.mode("errorifexists").parquet(target)
     else:
-        (contents.withColumn(partition, bucket).repartition(partition)
+        (contents.withColumn(partition, bucket).hint("rebalance", partition)
          .write.mode("errorifexists").partitionBy(partition).parquet(target))
     return target
 
@@ -222,7 +222,7 @@ def replace_buckets(df: DataFrame, root: str, partition: str, buckets: list) ->
         if field.name not in (partition,):
             markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
     markers = markers.withColumn(LIVE, F.lit(False)).select(*marked.columns)
-    return append(marked.unionByName(markers).repartition(partition), root, partition_by=[partition])
+    return append(marked.unionByName(markers).hint("rebalance", partition), root, partition_by=[partition])
 
 
 def read_buckets(spark: SparkSession, root: str, schema: str, partition: str,

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+from pyspark.sql import functions as F
+
 from storeline.operators import controller as CT
 from storeline.operators import inventory as INV
 from storeline.plans import documents
+from storeline.sources import store
 from storeline.sources.exports import scan_documents
 from storeline.sources.lines import read_line_files
 
@@ -46,3 +50,18 @@ def test_command_line_lists_every_job():
     from storeline.__main__ import available_jobs
     jobs = available_jobs()
     assert {"daily_sales_stats", "ap_site_status", "daily_sales_stats_stream", "guest_access_history"} <= set(jobs)
+
+
+def test_one_folder_is_written_by_several_tasks(spark, scratch):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "64k")
+    try:
+        rows = spark.range(0, 60_000, 1, 6).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"), F.lit(1).alias("folder"))
+        part = store.append_batch(rows, scratch, 0, ["folder"])
+    finally:
+        spark.conf.set(setting, before)
+    assert len(glob.glob(f"{part}/folder=1/*.parquet")) > 1
+    again = store.append_batch(rows.limit(5), scratch, 0, ["folder"])
+    assert store.first_parts(spark, scratch) == [os.path.basename(part)] != [os.path.basename(again)]
+    assert store.read_batches(spark, scratch, "id long, text string", "folder").count() == 60_000
