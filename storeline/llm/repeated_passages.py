@@ -25,50 +25,51 @@ from storeline.llm.words import hash_windows, text_bytes
 LENGTH = 100
 # Longer anchors repeat less often by chance, shorter ones are fewer.
 ANCHOR = 40
-# Bytes of text whose anchors are found at once, and that one suffix array covers.
+# Bytes of text whose anchors are found at once (a power of two), and that one suffix array covers.
+HASHED = 1 << 17
 PIECE = 1 << 20
+STRINGS_AT_ONCE = 50_000
 
 # Columns beside those of the documents.
 _ID, _TEXT, _HASH = "passage_doc_id", "passage_text", "passage_text_hash"
 SPANS = "array<struct<start: long, end: long>>"
 
 
-def anchored(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings that share an anchor: first start, number of starts, and hash of the anchor."""
-    starts, counts, anchors = [], [], []
-    for first in range(0, len(data) - LENGTH + 1, PIECE):
-        piece = data[first:first + PIECE + LENGTH - 1]
+def anchored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings that share an anchor, in texts that begin and end at ``offsets`` of ``data``.
+
+    Number of the text, first start in ``data``, number of starts, and hash of the anchor.
+    """
+    found = [(np.zeros(0, np.int64),) * 4]
+    number = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    low = int(offsets[0])
+    for first in range(low, int(offsets[-1]) - LENGTH + 1, HASHED):
+        piece = data[first:min(first + HASHED + LENGTH - 1, int(offsets[-1]))]
         hashes = hash_windows(piece, ANCHOR)
         # Low bits tell the place, so that the least value also says where it is.
-        bits = np.uint64((1 << 21) - 1)
+        bits = np.uint64(2 * HASHED - 1)
         least, width = (hashes & ~bits) | np.arange(len(hashes), dtype=np.uint64), LENGTH - ANCHOR + 1
         have = 1
         while 2 * have <= width:
             least, have = np.minimum(least[:-have], least[have:]), 2 * have
         rest = width - have
-        least = np.minimum(least[:len(least) - rest], least[rest:])
-        place = least & bits
-        begins = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-        starts.append(begins + first)
-        counts.append(np.diff(np.append(begins, len(place))))
-        anchors.append(hashes[place[begins].astype(np.int64)].view(np.int64))
-    if not starts:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return tuple(map(np.concatenate, (starts, counts, anchors)))
+        place = np.minimum(least[:len(least) - rest], least[rest:]) & bits
+        text = number[first - low:first - low + len(place)]
+        # Strings do not reach into the next text.
+        inside = np.flatnonzero(offsets[text + 1] - np.arange(first, first + len(place)) >= LENGTH)
+        text, place = text[inside], place[inside].astype(np.int64)
+        begins = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (text[1:] != text[:-1]))[:len(text)])
+        found.append((text[begins], inside[begins] + first, np.diff(np.append(begins, len(text))),
+                      hashes[place[begins]].view(np.int64)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
-        found, which = [], []
-        for k in range(batch.num_rows):
-            starts, _, anchors = anchored(data[offsets[k]:offsets[k + 1]])
-            found.append((starts, anchors))
-            which.append(np.full(len(starts), k))
-        if found:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([x[1] for x in found])), batch.column("doc_id").take(pa.array(np.concatenate(which))),
-                 pa.array(np.concatenate([x[0] for x in found]))], names=["anchor", "doc_id", "start"])
+        text, starts, _, anchors = anchored(data, offsets)
+        yield pa.RecordBatch.from_arrays([pa.array(anchors), batch.column("doc_id").take(pa.array(text)),
+                                          pa.array(starts - offsets[text])], names=["anchor", "doc_id", "start"])
 
 
 def _occurring_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,26 +100,16 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of each wanted run of strings, with its place."""
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
-        rows, columns, size = batch.column("row"), ([], [], [], []), 0
-
-        def found() -> pa.RecordBatch:
-            which, anchors, starts, strings = columns
-            return pa.RecordBatch.from_arrays([rows.take(pa.array(which, pa.int64())), pa.array(anchors, pa.int64()),
-                                               pa.array(starts, pa.int64()), pa.array(strings, pa.binary())],
-                                              names=["row", "anchor", "start", "string"])
-        for k, wanted in enumerate(batch.column("starts").to_pylist()):
-            text = data[offsets[k]:offsets[k + 1]]
-            starts, counts, anchors = anchored(text)
-            chosen = np.isin(starts, wanted)
-            text = text.tobytes()
-            for start, count, anchor in zip(starts[chosen].tolist(), counts[chosen].tolist(), anchors[chosen].tolist()):
-                for column, value in zip(columns, (k, anchor, start, text[start:start + count + LENGTH - 1])):
-                    column.append(value)
-                size += count + LENGTH
-            if size > 8 * PIECE:
-                yield found()
-                columns, size = ([], [], [], []), 0
-        yield found()
+        wanted = batch.column("starts")
+        wanted = wanted.flatten().to_numpy() + offsets[:-1][wanted.value_parent_indices().to_numpy()]
+        text, starts, counts, anchors = anchored(data, offsets)
+        chosen = np.flatnonzero(np.isin(starts, wanted))
+        for part in np.array_split(chosen, len(chosen) // STRINGS_AT_ONCE + 1):
+            strings = [data[start:end].tobytes() for start, end in
+                       zip(starts[part].tolist(), (starts + counts + LENGTH - 1)[part].tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row").take(pa.array(text[part])), pa.array(anchors[part]),
+                 pa.array((starts - offsets[text])[part]), pa.array(strings, pa.binary())], names=["row", "anchor", "start", "string"])
 
 
 def _covered(strings: list[bytes], places: list[tuple]) -> Iterator[tuple[int, int, int]]:

@@ -57,8 +57,8 @@ def test_removed_bytes_equal_brute_force(spark, tmp_path, monkeypatch):
 def test_pieces_and_clashing_names(spark, monkeypatch):
     rng = random.Random(1)
     text = "".join(rng.choice("abcdefgh") for _ in range(4000))
-    monkeypatch.setattr(rp, "PIECE", 500)
-    starts, counts, _ = rp.anchored(np.frombuffer(text.encode(), np.uint8))
+    monkeypatch.setattr(rp, "HASHED", 512)
+    _, starts, counts, _ = rp.anchored(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
     assert np.array_equal(starts[1:], starts[:-1] + counts[:-1]) and starts[-1] + counts[-1] == len(text) - rp.LENGTH + 1
     docs = spark.createDataFrame([(1, text, "x"), (1, text, "y"), (2, text[50:], "x")], "doc_id long, text string, kept string")
     cut = rp.without_repeats(docs).select("row.*", F.octet_length("kept").alias("n")).collect()
