@@ -125,13 +125,11 @@ def _covered(strings: list[bytes], places: list[tuple]) -> Iterator[tuple[int, i
     number = np.repeat(np.arange(len(strings)), lengths + 1)[order]
     document, start = (np.array(x, np.int64) for x in zip(*places))
     start = start[number] + order - begins[number]
-    earliest = np.lexsort([start, document[number]])
-    rank = np.empty(len(order), np.int64)
-    rank[earliest] = np.arange(len(order))
+    place = (document[number] << 40) + start
     groups = np.flatnonzero(np.append(True, ~same))
-    first = np.repeat(np.minimum.reduceat(rank, groups), np.diff(np.append(groups, len(order))))
+    first = np.repeat(np.minimum.reduceat(place, groups), np.diff(np.append(groups, len(order))))
     # A string that reaches beyond its end is none of this length.
-    repeated = np.flatnonzero((rank > first) & (order - begins[number] <= lengths[number] - LENGTH))
+    repeated = np.flatnonzero((place > first) & (order - begins[number] <= lengths[number] - LENGTH))
     by_place = repeated[np.lexsort([start[repeated], number[repeated]])]
     number, start = number[by_place], start[by_place]
     new = np.append(True, (number[1:] != number[:-1]) | (start[1:] != start[:-1] + 1))[:len(start)]
