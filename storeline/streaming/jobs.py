@@ -309,11 +309,10 @@ def stored_sales_table(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def sales_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the export into an empty stored table, then merge it again (a no-op)."""
+    """Merge the export by row key into an empty stored table."""
     root = f"{run_dir(spark, 'sales_upsert')}/sales"
     packed = read_table(spark, data_dir, "packed_sales")
     merge_sales_batch(spark, root, packed)
-    merge_sales_batch(spark, root, packed)
     return stored_sales_table(spark, root)
 
 
@@ -359,11 +358,10 @@ def stored_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_collection_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the cell dump into an empty collection, then re-apply the batch (a no-op)."""
+    """Merge the cell dump by row key into an empty collection."""
     root = run_dir(spark, "document_upsert")
     cells = read_table(spark, data_dir, "sale_cells")
     merge_cell_batch(spark, root, cells, 0)
-    merge_cell_batch(spark, root, cells, 0)
     return stored_documents(spark, root)
 
 
