@@ -30,7 +30,8 @@ _SLOT_BITS = 16
 RARE = 2
 # Frequent tokens are paired within classes; a set of twice as many tokens has twice as many classes.
 TOKENS_PER_CLASS = 8
-# Tokens of the documents that one task compares with each other, or with as many others.
+# Sets that one task compares with each other, or with as many others, and the tokens in them.
+BLOCK_SETS = 2_000
 BLOCK_TOKENS = 1_000_000
 
 
@@ -224,7 +225,7 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     # One document stands for all with its set.
     chosen = (indexed.join(members, "set").groupBy("set", "maybe_id", "n_shingles")
               .agg(F.min(F.struct("doc_id", "text_hash")).alias("doc")))
-    blocks = (chosen.groupBy("maybe_id").agg(F.ceil(F.sum("n_shingles") / BLOCK_TOKENS).alias("blocks"))
+    blocks = (chosen.groupBy("maybe_id").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_TOKENS, F.count("*") / BLOCK_SETS)).alias("blocks"))
               .withColumnRenamed("maybe_id", "of_group"))
     chosen = stored(chosen.join(blocks, F.col("maybe_id") == F.col("of_group"))
                     .select("set", "maybe_id", "blocks", F.col("doc.doc_id").alias("chosen_id"),

@@ -35,6 +35,7 @@ def brute(rows, words, percent):
 @pytest.mark.parametrize("words, percent, rare, block", [(3, 90, 2, 1_000_000), (5, 80, 0, 900), (3, 90, 1000, 2000)])
 def test_groups_equal_brute_force(spark, monkeypatch, words, percent, rare, block):
     monkeypatch.setattr(nd, "BLOCK_TOKENS", block)
+    monkeypatch.setattr(nd, "BLOCK_SETS", block // 50)
     monkeypatch.setattr(nd, "RARE", rare)
     rng = random.Random(percent + rare)
     prose = lambda n: [f"w{int(rng.paretovariate(0.7)) % 4000}" for _ in range(n)]
