@@ -31,7 +31,7 @@ RARE = 2
 # Frequent tokens are paired within classes; a set of twice as many tokens has twice as many classes.
 TOKENS_PER_CLASS = 8
 # Sets that one task compares with each other, or with as many others, and the tokens in them.
-BLOCK_SETS = 2_000
+BLOCK_SETS = 1_000
 BLOCK_TOKENS = 1_000_000
 
 
@@ -176,7 +176,7 @@ def _links(group: pa.Table, likeness: Likeness) -> pa.Table:
     names, first = np.unique(group["set"].to_numpy(), return_index=True)
     tokens = group["tokens"].combine_chunks()
     sets = [tokens[int(k)].values.to_numpy() for k in first]
-    sizes = np.array([len(x) for x in sets])
+    sizes = np.array([len(x) for x in sets], np.int32)
     # Tokens of a single set are in no intersection.
     _, token, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     column = np.where(n > 1, np.cumsum(n > 1) - 1, -1)[token]
@@ -191,7 +191,8 @@ def _links(group: pa.Table, likeness: Likeness) -> pa.Table:
         present = np.zeros((len(sets), width), np.float32)
         present[row[part], column[part] - start] = 1
         shared += present @ present.T
-    linked = likeness.linked(shared.astype(np.int64), sizes[:, None], sizes[None, :])
+    # Row by row: the comparison needs several numbers for each pair.
+    linked = np.stack([likeness.linked(row.astype(np.int64), size, sizes) for row, size in zip(shared, sizes.tolist())])
     np.fill_diagonal(linked, True)
     root = np.full(len(sets), -1)
     for k in range(len(sets)):

@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Words whose ids a worker process remembers; about 160 MB.
-CACHED_WORDS = 800_000
+# Words whose ids a worker process remembers; about 100 MB.
+CACHED_WORDS = 500_000
 
 # A byte-level BPE tokenizer splits a text before each space that a visible
 # character follows, so the parts can be encoded one by one.
