@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storeline.llm.common import documents, stored
+from storeline.llm.common import WORD, documents, stored
 
-# A single line may be repeated by chance (a heading, a list mark); two in a row are copied.
+# A short line may be repeated by chance (a heading, a list mark); two in a row are copied.
 LEAST_LINES = 2
+# A line of so many words is a passage and copied by itself.  Scripts without spaces count by characters.
+LONG_WORDS = 50
+LONG_CHARACTERS = 300
 
 _DOCUMENT = ["doc_id", "text_hash"]
 
@@ -25,11 +28,17 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _is_long(line: Column) -> Column:
+    # Words are counted only where as many could fit, with a space between them.
+    fits = F.length(line) >= 2 * LONG_WORDS - 1
+    return (F.length(line) >= LONG_CHARACTERS) | (fits & (F.regexp_count(line, F.lit(WORD)) >= LONG_WORDS))
+
+
 def _repeated_lines(texts: DataFrame) -> DataFrame:
-    """Lines that occur twice in the corpus: their document, number ``n`` among its visible lines, and place."""
+    """Lines that occur twice in the corpus: their document, number ``n`` among its visible lines, place, and whether they are long."""
     numbered = F.transform(_lines(F.col("text")), lambda x, k: F.struct(k.alias("line"), F.trim(x).alias("said")))
     lines = (texts.select(*_DOCUMENT, F.posexplode(F.filter(numbered, lambda x: x["said"] != "")).alias("n", "at"))
-             .select(*_DOCUMENT, "n", "at.line", F.xxhash64("at.said").alias("id")))
+             .select(*_DOCUMENT, "n", "at.line", F.xxhash64("at.said").alias("id"), _is_long(F.col("at.said")).alias("long")))
     twice = lines.groupBy("id").count().where("count > 1").select("id")
     return lines.join(twice, "id")
 
@@ -50,25 +59,28 @@ def _refine(suffixes: DataFrame, further: int) -> DataFrame:
              .select(F.struct("id", "before", "next").alias("pair"),
                      (F.col("before") + F.coalesce(F.sum("count").over(smaller), F.lit(0))).alias("rank")))
     return (pairs.join(ranks, F.struct("id", "before", "next").eqNullSafe(F.col("pair")))
-            .select(*_DOCUMENT, "n", "line", "id", F.col("rank").alias("before"),
+            .select(*_DOCUMENT, "n", "line", "id", "long", F.col("rank").alias("before"),
                     (F.col("complete") & F.col("next").isNotNull()).alias("complete")))
 
 
 def copied_runs(texts: DataFrame, least: int = LEAST_LINES) -> DataFrame:
     """``runs`` of lines (first and last, from 0) of each document that occur earlier in the corpus."""
-    suffixes = _repeated_lines(texts).dropDuplicates([*_DOCUMENT, "n"]).select(*_DOCUMENT, "n", "line", "id", F.lit(0).cast("long").alias("before"),
-                                             F.lit(True).alias("complete"))
+    suffixes = (_repeated_lines(texts).dropDuplicates([*_DOCUMENT, "n"])
+                .select(*_DOCUMENT, "n", "line", "id", "long", F.lit(0).cast("long").alias("before"), F.lit(True).alias("complete")))
     suffixes, have = stored(suffixes, "repeated_lines"), 1
     while have < least:
         # The last round overlaps where the length is no power of two.
         further = min(have, least - have)
         suffixes, have = stored(_refine(suffixes, further), "repeated_lines"), have + further
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), *_DOCUMENT, "n")
-    first = (suffixes.where("complete").groupBy("id", "before").agg(F.min(place).alias("first"))
-             .select(F.struct("id", "before").alias("interval"), "first"))
-    later = suffixes.join(first, F.col("complete") & (F.struct("id", "before") == F.col("interval")), "left")
+    # Where the interval begins in the corpus, and where its first line does.
+    first = (suffixes.groupBy("id", "before", "complete").agg(F.min(place).alias("first"))
+             .select(F.struct("id", "before", "complete").alias("interval"), "first",
+                     F.min("first").over(Window.partitionBy("id")).alias("first_line")))
+    later = suffixes.join(first, F.struct("id", "before", "complete") == F.col("interval"))
     within = Window.partitionBy(*_DOCUMENT).orderBy("n").rangeBetween(1 - least, 0)
-    copied = later.withColumn("copied", F.max(F.coalesce(place != F.col("first"), F.lit(False))).over(within)).where("copied")
+    in_run = F.max(F.col("complete") & (place != F.col("first"))).over(within)
+    copied = later.withColumn("copied", in_run | (F.col("long") & (place != F.col("first_line")))).where("copied")
     island = F.col("n") - F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy("n"))
     return (copied.withColumn("island", island).groupBy(*_DOCUMENT, "island")
             .agg(F.struct(F.min("line").alias("first"), F.max("line").alias("last")).alias("run"), F.count("*").alias("n"))
@@ -78,11 +90,12 @@ def copied_runs(texts: DataFrame, least: int = LEAST_LINES) -> DataFrame:
 def without_copied_lines(docs: DataFrame, least: int = LEAST_LINES) -> DataFrame:
     """Every document (as ``row``) with its ``text`` without copied runs, and how much was taken out.
 
-    A run of at least ``least`` visible lines is copied when the same lines
-    follow each other earlier: in a document with a smaller id (null last), or
-    earlier in the same one.  Lines are compared without outer spaces; blank
-    lines do not count, and go where they lie inside a copied run.  Rows
-    repeated with id and text are one document; a null text stays null.
+    A run of at least ``least`` visible lines, or of one long line, is copied
+    when the same lines follow each other earlier: in a document with a smaller
+    id (null last), or earlier in the same one.  Lines are compared without
+    outer spaces; blank lines do not count, and go where they lie inside a
+    copied run.  Rows repeated with id and text are one document; a null text
+    stays null.
     """
     texts = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.xxhash64("text").alias("text_hash"))

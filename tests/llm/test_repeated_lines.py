@@ -12,7 +12,9 @@ def brute(rows, least):
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0)):
         lines = text.split("\n") if text is not None else []
         visible = [(k, x.strip(" ")) for k, x in enumerate(lines) if x.strip(" ")]
-        copied = set()
+        copied = {n for n, (_, x) in enumerate(visible)
+                  if (len(x.split()) >= 50 or len(x) >= 300) and (x in seen or x in [y for _, y in visible[:n]])}
+        seen.update(x for _, x in visible)
         for n in range(len(visible) - least + 1):
             run = tuple(x for _, x in visible[n:n + least])
             if run in seen:
@@ -44,6 +46,20 @@ def test_kept_text_equals_brute_force(spark, least):
     assert sorted(got, key=repr) == brute(rows, least)
 
 
+@pytest.mark.parametrize("least", [2, 3])
+def test_passages_of_one_line_equal_brute_force(spark, least):
+    rng = random.Random(least)
+    passages = [" ".join(rng.choice("abcdefgh") * rng.randint(1, 4) for _ in range(n)) for n in (10, 49, 50, 51, 400)]
+    passages += ["語" * 299, "語" * 300, "w" * 250 + " v" * 20]
+    rows = [(k, "\n".join(rng.choice([*passages, f"own {rng.random()}", "", "short"]) for _ in range(rng.randint(1, 4))))
+            for k in range(120)]
+    rows += [(200, passages[4]), (201, f" {passages[4]} "), (None, passages[4]), (-1, f"{passages[3]}\nown\n{passages[3]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.row.doc_id: (r.row.doc_id, r.text, r.n_copied, r.n_runs) for r in without_copied_lines(docs, least).collect()}
+    assert sorted(got.values(), key=repr) == brute(rows, least)
+    assert got[200][1] == got[201][1] == got[None][1] == ""
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a\nb"), (1, "a\nb"), (2, "x\na\nb")], "doc_id long, text string")
     assert sorted(r.text for r in without_copied_lines(docs).collect()) == ["a\nb", "a\nb", "x"]
