@@ -39,8 +39,9 @@ def anchored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Runs of strings that share an anchor, in texts that begin and end at ``offsets`` of ``data``.
 
     Number of the text, first start in ``data``, number of starts, and hash of the anchor.
+    The runs of a text do not depend on the texts around it.
     """
-    found = [(np.zeros(0, np.int64),) * 4]
+    found = [(np.zeros(0, np.int64),) * 5]
     number = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     low = int(offsets[0])
     for first in range(low, int(offsets[-1]) - LENGTH + 1, HASHED):
@@ -60,8 +61,11 @@ def anchored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
         text, place = text[inside], place[inside].astype(np.int64)
         begins = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (text[1:] != text[:-1]))[:len(text)])
         found.append((text[begins], inside[begins] + first, np.diff(np.append(begins, len(text))),
-                      hashes[place[begins]].view(np.int64)))
-    return tuple(map(np.concatenate, zip(*found)))
+                      hashes[place[begins]].view(np.int64), place[begins] + first))
+    text, starts, counts, anchors, place = map(np.concatenate, zip(*found))
+    # A run that goes on in the next piece was found in two parts.
+    begins = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (text[1:] != text[:-1]))[:len(text)])
+    return text[begins], starts[begins], np.add.reduceat(counts, begins) if len(begins) else counts, anchors[begins]
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +65,19 @@ def test_pieces_and_clashing_names(spark, monkeypatch):
     cut = rp.without_repeats(docs).select("row.*", F.octet_length("kept").alias("n")).collect()
     assert sorted((r.doc_id, r.kept, r.n) for r in cut) == [(1, "x", 4000), (1, "y", 4000), (2, "x", 0)]
     assert rp.without_repeats(docs.limit(0)).collect() == []
+
+
+def test_strings_are_whole_however_texts_are_batched(monkeypatch):
+    monkeypatch.setattr(rp, "HASHED", 512)
+    rng = random.Random(3)
+    texts = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(0, 1500))) for _ in range(60)]
+    found = pa.Table.from_batches(rp._anchors(iter([pa.record_batch({"doc_id": list(range(60)), "text": texts})]))).to_pylist()
+    wanted = [[x["start"] for x in found if x["doc_id"] == k] for k in range(60)]
+    order = rng.sample(range(60), 60)
+    batches = [pa.record_batch({"row": pa.array(part, pa.int64()), "text": pa.array([texts[k] for k in part], pa.string()),
+                                "starts": pa.array([wanted[k] for k in part], pa.list_(pa.int64()))})
+               for part in (order[:7], order[7:30], order[30:])]
+    reached = {k: set() for k in range(60)}
+    for x in pa.Table.from_batches(rp._strings(iter(batches))).to_pylist():
+        reached[x["row"]].update(range(x["start"], x["start"] + len(x["string"]) - rp.LENGTH + 1))
+    assert all(reached[k] == set(range(len(text) - rp.LENGTH + 1)) for k, text in enumerate(texts))
