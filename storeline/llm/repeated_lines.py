@@ -5,7 +5,8 @@ suffixes of the corpus are ranked by prefix doubling: ranks that tell apart
 suffixes by their first h lines are paired with the ranks h lines further on,
 which tells them apart by their first 2h lines.  A rank is a place in the
 suffix array, and suffixes that share one are an interval of it with that many
-lines in common.
+lines in common.  Doubling stops at the length of the shortest run that counts:
+a longer copied run is a chain of such runs, so the same lines go.
 """
 
 from __future__ import annotations
