@@ -3,8 +3,8 @@
 A text begins as single characters.  An agenda holds the adjacent pairs that
 form a piece of the vocabulary; the pair of the best score, the leftmost of
 equals, is joined first, and its new neighbours enter the agenda.  Where no piece
-joins a space to what stands before it, words can be encoded on their own, so
-each worker encodes a word once and remembers its ids.  The words that are new
+reaches from one word or run of signs into the next, these can be encoded on their
+own, so each worker encodes a word once and remembers its ids.  The words that are new
 in an Arrow batch are checked against the sentencepiece library.
 """
 
@@ -15,7 +15,8 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,10 @@ SPACE = "▁"  # how vocabularies write a space
 CACHED_WORDS, CACHED_LENGTH = 500_000, 50
 TEXTS_AT_ONCE = 1000
 
-_WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Words, and runs of digits and signs (of ASCII, Latin-1 and general punctuation),
+# each with the spaces before it.
+_SIGNS = r"\x00-@\[-`{-\xBF\u2000-\u206F"
+_WORDS = re.compile(f"{SPACE}*(?:[^{SPACE}{_SIGNS}]+|[{_SIGNS}]+)|{SPACE}+")
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -57,31 +61,28 @@ class MergeVocabulary:
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(model.pieces) if p.type == Piece.BYTE}
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == Piece.UNKNOWN)
         self.prefix = SPACE if rules.add_dummy_prefix else ""
-        self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
+        self.by_word = all(_WORDS.fullmatch(piece) for piece in self.ids)
 
     def pieces(self, text: str) -> list[str]:
         """``text``, with spaces written as in the vocabulary, joined into pieces."""
-        symbols, agenda = list(text), []
-        before, after = list(range(-1, len(text) - 1)), list(range(1, len(text) + 1))
-
-        def propose(left: int, right: int) -> None:
-            if left >= 0 and right < len(symbols):
-                score = self.scores.get(pair := symbols[left] + symbols[right])
-                if score is not None:
-                    heappush(agenda, (-score, left, right, pair))
-
-        for left in range(len(symbols) - 1):
-            propose(left, left + 1)
+        symbols, n, scores = list(text), len(text), self.scores
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        pairs = map(add, symbols, symbols[1:])
+        agenda = [(-scores[pair], left, left + 1, pair) for left, pair in enumerate(pairs) if pair in scores]
+        heapify(agenda)
         while agenda:
             _, left, right, pair = heappop(agenda)
-            if symbols[left] + symbols[right] != pair or after[left] != right or not symbols[left]:
+            if after[left] != right or symbols[left] + symbols[right] != pair:
                 continue  # one of the two has been joined to another
             symbols[left], symbols[right] = pair, ""
-            after[left] = after[right]
-            if after[left] < len(symbols):
-                before[after[left]] = left
-            propose(before[left], left)
-            propose(left, after[left])
+            following = after[left] = after[right]
+            after[right] = -1
+            if following < n:
+                before[following] = left
+                if (longer := pair + symbols[following]) in scores:
+                    heappush(agenda, (-scores[longer], left, following, longer))
+            if (previous := before[left]) >= 0 and (longer := symbols[previous] + pair) in scores:
+                heappush(agenda, (-scores[longer], previous, left, longer))
         return [symbol for symbol in symbols if symbol]
 
     def encode(self, text: str) -> list[int]:
@@ -117,6 +118,7 @@ class PieceEncoder:
         self.vocabulary = MergeVocabulary(content)
         self.library = SentencePieceProcessor(model_proto=content)
         self.words = _WordIds(self.vocabulary)
+        self.line_feed = self.library.encode("\n")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as signed 32-bit integers."""
@@ -131,14 +133,12 @@ class PieceEncoder:
         return _WORDS.findall(text) if self.vocabulary.by_word else [text]
 
     def _check(self) -> None:
-        """Compare the new words with the library, which puts the prefix before each text itself."""
-        prefix, new = self.vocabulary.prefix, self.words.unchecked
-        new = [(word, ids) for word, ids in new if word.startswith(prefix) and word != prefix]
-        expected = self.library.encode([word.removeprefix(prefix) for word, _ in new], num_threads=1) if new else []
+        """Compare the new words with the library, behind a line feed that keeps its prefix apart."""
+        new, self.words.unchecked = self.words.unchecked, []
+        expected = self.library.encode([f"\n{word}" for word, _ in new], num_threads=1) if new else []
         for (word, ids), other in zip(new, expected):
-            if ids != other:
+            if self.line_feed + ids != other:
                 raise ValueError(f"the sentencepiece library encodes {word[:100]!r} as {other[:50]}, not {ids[:50]}")
-        self.words.unchecked = []
 
 
 @lru_cache(maxsize=1)
@@ -159,7 +159,10 @@ def _encode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.Reco
 def _decode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     library = encoder(model).library
     for batch in _small(batches):
-        texts = library.decode([ids or [] for ids in batch.column("ids").to_pylist()], num_threads=1)
+        ids = batch.column("ids")
+        ends = ids.offsets.to_numpy()
+        values = ids.values.to_numpy()
+        texts = [library.decode(values[start:end].tolist()) for start, end in zip(ends, ends[1:])]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["row", "ids", "decoded"])
 
 
