@@ -17,9 +17,9 @@ from pyspark.sql import SparkSession
 
 from storeline.plans import documents, network, sales, wlan
 from storeline.session import SESSION_SETTINGS
-from storeline.streaming import jobs
+from storeline.streaming import changes, jobs
 
-MODULES = (sales, documents, wlan, network, jobs)
+MODULES = (sales, documents, wlan, network, jobs, changes)
 
 
 def available_jobs() -> dict:
@@ -40,12 +40,21 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding one <table>.parquet per input")
     parser.add_argument("--out", help="where to write the result (omit to print a preview)")
     parser.add_argument("--format", default="parquet", help="output data source (parquet, json, csv, ...)")
+    parser.add_argument("--target", help="folder of the stored table that the job replaces or extends")
+    parser.add_argument("--collection", help="folder of the stored documents that the report reads")
+    parser.add_argument("--state", help="folder of a stream's progress; a later run with the same one goes on from there")
+    parser.add_argument("--every", help="keep the stream running and look for new files this often, e.g. '10 minutes'")
     args = parser.parse_args(argv)
+    options = {"target": args.target, "collection": args.collection, "state": args.state, "processing_time": args.every}
+    options = {name: value for name, value in options.items() if value}
+    takes = inspect.signature(registry[args.job]).parameters
+    if unknown := [o for o in options if o not in takes and not (o == "processing_time" and "stream_options" in takes)]:
+        parser.error(f"{args.job} does not take {', '.join('every' if o == 'processing_time' else o for o in unknown)}")
     builder = SparkSession.builder.appName(f"storeline-{args.job}")
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    result = registry[args.job](spark, args.data_dir)
+    result = registry[args.job](spark, args.data_dir, **options)
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)
     else:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeline.functions.text import AMOUNT_TYPE, amount_ok, parse_sale_time, to_amount
+from storeline.functions.text import AMOUNT_TYPE, amount_ok, exact_total, parse_sale_time, to_amount
 
 SALES_TABLE = "sellday"
 CARD_TABLE = "cardinfo"
@@ -137,6 +137,33 @@ def member_cards(cells: DataFrame) -> DataFrame:
         field("ext:cdmremark").alias("remark"))
 
 
+def packed_rows(cells: DataFrame, table_name: str = SALES_TABLE, family: str = "info") -> DataFrame:
+    """One record per row key with its cells as JSON objects, one a line, in the order of their positions.
+
+    This is the form that :mod:`storeline.operators.packed` reads.
+    """
+    written = F.floor(F.unix_micros("cell_ts") / 1000).cast("string")
+    text = F.to_json(F.struct(F.col("row_key").alias("row"), "family", "qualifier", written.alias("timestamp"),
+                              F.lit("Put").alias("type"), "value"))
+    lines = F.array_sort(F.collect_set(F.struct("pos", text.alias("line"))))
+    return (cells_of(cells, table_name, family).groupBy("row_key")
+            .agg(F.array_join(F.transform(lines, lambda x: x["line"]), "\n").alias("cells")))
+
+
+def card_activity(cards: DataFrame, documents: DataFrame) -> DataFrame:
+    """Every member card with the number, exact amount and time range of its sales.
+
+    Sales are added up per card first, so the walk-in card that a tenth of all
+    sales name joins as one row.
+    """
+    used = documents.groupBy(field(MEMBER_KEY).alias("card_no")).agg(
+        F.count(F.lit(1)).alias("txn_count"), exact_total(F.col("amount_exact")).alias("total_amount"),
+        F.min("sold_at").alias("first_sale_at"), F.max("sold_at").alias("last_sale_at"))
+    return (cards.join(used, "card_no", "left")
+            .select("row_key", "card_no", "issue_store", "vip_grade", "opened_at", F.coalesce("txn_count", F.lit(0)).alias("txn_count"),
+                    F.coalesce("total_amount", F.lit(0.0)).alias("total_amount"), "first_sale_at", "last_sale_at"))
+
+
 def table_listing(cells: DataFrame) -> DataFrame:
     """Rows and distinct cells per table and column family."""
     per_row = (distinct_cells(cells, "family")

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from storeline.operators import cells as C
 from storeline.operators import documents as D
 from storeline.operators import sales as S
-from storeline.session import run_dir
-from storeline.sources import store
-from storeline.sources.tables import read_table
+from storeline.plans import sales
+from storeline.session import run_dir, table_dir
+from storeline.sources import exports, store
+from storeline.sources.tables import read_table, table_path
 
 DOCUMENT_COLUMNS = ["row_key", "sold_at", "amount", "card_store", "fields"]
 
@@ -46,52 +47,95 @@ def read_documents(spark: SparkSession, version_path: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).parquet(version_path).where(F.col("state") == "ok")
 
 
-def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid sales documents (not stored) with the fields the reports read."""
+def documents(spark: SparkSession, data_dir: str, collection: str | None = None) -> DataFrame:
+    """Valid sales documents with the fields the reports read.
+
+    They come from the stored ``collection`` where one is named, without the cell
+    dump; otherwise they are built from the dump and not stored.
+    """
+    if collection:
+        return read_documents(spark, store.current_path(spark, collection))
     docs = C.sale_documents(read_table(spark, data_dir, "sale_cells"), C.REPORT_FIELDS)
     return docs.where(F.col("reason").isNull())
 
 
-def sales_cells_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clear the document collection and reload it from the cell dump."""
-    root = f"{run_dir(spark, 'sale_documents')}/collection"
-    path = load_documents(spark, read_table(spark, data_dir, "sale_cells"), root)
+def sales_cells_to_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Clear the document collection at ``target`` (by default a lasting one) and reload it from the cell dump."""
+    path = load_documents(spark, read_table(spark, data_dir, "sale_cells"), table_dir(spark, "sale_documents", target))
     return read_documents(spark, path).select(*DOCUMENT_COLUMNS)
 
 
-def doc_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def doc_daily_totals(spark: SparkSession, data_dir: str, collection: str | None = None) -> DataFrame:
     """Documents and exact amount per calendar day (year, month, day in UTC)."""
-    return D.calendar_day_totals(documents(spark, data_dir), by_store=False)
+    return D.calendar_day_totals(documents(spark, data_dir, collection), by_store=False)
 
 
-def card_store_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_store_daily_totals(spark: SparkSession, data_dir: str, collection: str | None = None) -> DataFrame:
     """Documents and amount per calendar day and card-issuing store."""
-    return D.calendar_day_totals(documents(spark, data_dir))
+    return D.calendar_day_totals(documents(spark, data_dir, collection))
 
 
 def online_channel_daily_totals(spark: SparkSession, data_dir: str,
-                                store_code: str = D.ONLINE_STORE) -> DataFrame:
+                                store_code: str = D.ONLINE_STORE, collection: str | None = None) -> DataFrame:
     """Daily documents and amount of cards issued by the online store."""
-    return D.online_daily_totals(documents(spark, data_dir), store_code)
+    return D.online_daily_totals(documents(spark, data_dir, collection), store_code)
+
+
+def daily_rollup_refresh(spark: SparkSession, data_dir: str, target: str | None = None,
+                         collection: str | None = None) -> DataFrame:
+    """Rebuild the daily summary stored at ``target`` (by default a lasting one) with a real date per day."""
+    rollup = D.daily_rollup(documents(spark, data_dir, collection))
+    return spark.read.schema(rollup.schema).parquet(store.replace(rollup, table_dir(spark, "daily_rollup", target)))
 
 
-def daily_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the stored daily summary with a real date per day."""
-    root = f"{run_dir(spark, 'daily_rollup')}/summary"
-    store.replace(D.daily_rollup(documents(spark, data_dir)), root)
-    return store.read_current(spark, root)
+def daily_summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh both stored daily summaries and compare them date by date."""
+    return D.summary_differences(sales.daily_sales_stats(spark, data_dir), daily_rollup_refresh(spark, data_dir))
+
+
+def monthly_store_report(spark: SparkSession, data_dir: str, collection: str | None = None) -> DataFrame:
+    """Monthly sales of each store and of the company, from the stored ``collection``.
+
+    Without one, the lasting collection is reloaded from the cell dump first.
+    """
+    return D.monthly_report(_stored_documents(spark, data_dir, collection))
+
+
+def _stored_documents(spark: SparkSession, data_dir: str, collection: str | None) -> DataFrame:
+    if collection:
+        return documents(spark, data_dir, collection)
+    root = table_dir(spark, "sale_documents")
+    return read_documents(spark, load_documents(spark, read_table(spark, data_dir, "sale_cells"), root))
+
+
+def member_card_activity(spark: SparkSession, data_dir: str, collection: str | None = None) -> DataFrame:
+    """What each member card bought and when, from the stored documents; unused cards included."""
+    cards = C.member_cards(read_table(spark, data_dir, "sale_cells"))
+    return C.card_activity(cards, _stored_documents(spark, data_dir, collection))
+
+
+def wide_table_export(spark: SparkSession, data_dir: str, target: str | None = None, table_name: str = C.SALES_TABLE,
+                      family: str = "info", fmt: str = "parquet", path: str | None = None) -> DataFrame:
+    """Pack a table of the cell dump into one record per row key and replace the export at ``target`` with it.
+
+    ``fmt`` is the data source of the dump, which is read from ``path`` if it is
+    not the ``sale_cells`` table of the data folder.
+    """
+    cells = exports.scan_cells(spark, path or table_path(data_dir, "sale_cells"), fmt)
+    rows = C.packed_rows(cells, table_name, family)
+    return spark.read.schema(rows.schema).parquet(store.replace(rows, table_dir(spark, f"packed_{table_name}", target)))
 
 
-def doc_store_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.store_counts(documents(spark, data_dir))
+def doc_store_counts(spark: SparkSession, data_dir: str, collection: str | None = None) -> DataFrame:
+    return D.store_counts(documents(spark, data_dir, collection))
 
 
-def cross_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.cross_store(documents(spark, data_dir))
+def cross_store_sales(spark: SparkSession, data_dir: str, collection: str | None = None) -> DataFrame:
+    return D.cross_store(documents(spark, data_dir, collection))
 
 
-def online_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.online_share(documents(spark, data_dir))
+def online_share_daily(spark: SparkSession, data_dir: str, collection: str | None = None) -> DataFrame:
+    return D.online_share(documents(spark, data_dir, collection))
 
 
 def purge_where(spark: SparkSession, collection_root: str, condition: Column | str | None) -> str:
@@ -126,13 +170,13 @@ APPEND_SCHEMA = ("row_key string, sold_at timestamp, amount double, card_store s
 
 
 def append_documents(spark: SparkSession, docs: DataFrame, collection_root: str) -> str:
-    """Insert documents into an append-only collection without replacing it."""
-    return store.append(docs.select(*DOCUMENT_COLUMNS), collection_root)
+    """Insert the documents whose row key an append-only collection lacks, without replacing it."""
+    return store.append_new(docs.select(*DOCUMENT_COLUMNS), collection_root, ["row_key"])
 
 
-def document_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the documents built from the cell dump to a collection and read it back."""
-    root = f"{run_dir(spark, 'sale_documents')}/appended"
+def document_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append the documents built from the cell dump to the collection at ``target`` (by default a new one)."""
+    root = target or f"{run_dir(spark, 'sale_documents')}/appended"
     docs = C.sale_documents(read_table(spark, data_dir, "sale_cells")).where(F.col("reason").isNull())
     append_documents(spark, docs, root)
     return store.read_appended(spark, root, APPEND_SCHEMA)
@@ -143,11 +187,10 @@ def daily_sales_stats_from_cells(spark: SparkSession, data_dir: str) -> DataFram
     return S.daily_stats(C.sales_from_fields(read_table(spark, data_dir, "sale_cells")))
 
 
-def member_card_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed member card table pivoted from the card rows, written once."""
-    root = f"{run_dir(spark, 'member_cards')}/cards"
-    store.replace(C.member_cards(read_table(spark, data_dir, "sale_cells")), root)
-    return store.read_current(spark, root)
+def member_card_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Typed member card table pivoted from the card rows; replaces the one at ``target`` (by default a lasting one)."""
+    cards = C.member_cards(read_table(spark, data_dir, "sale_cells"))
+    return spark.read.schema(cards.schema).parquet(store.replace(cards, table_dir(spark, "member_cards", target)))
 
 
 def wide_table_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storeline.operators import assets
 from storeline.operators import controller as CT
 from storeline.operators import inventory as INV
 from storeline.session import run_dir
@@ -25,19 +26,22 @@ def host_inventory_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hosts(spark, data_dir)
 
 
-def switch_config_backup_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run: hosts whose backup steps succeeded and failed; appended to the backup log."""
-    root = f"{run_dir(spark, 'backup_log')}/log"
+def switch_config_backup_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Per run: hosts whose backup steps succeeded and failed.
+
+    Runs that the backup log at ``target`` (by default a new one) lacks are appended to it.
+    """
+    root = target or f"{run_dir(spark, 'backup_log')}/log"
     summary = INV.run_summary(_hosts(spark, data_dir), _attempts(spark, data_dir))
-    store.append(summary, root)
+    store.append_new(summary, root, ["run_id"])
     return store.read_appended(spark, root, summary.schema)
 
 
-def backup_attempt_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact table of backup attempts, appended to the attempt table."""
-    root = f"{run_dir(spark, 'backup_attempts')}/attempts"
+def backup_attempt_outcomes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Fact table of backup attempts; new ones are appended to the table at ``target`` (by default a new one)."""
+    root = target or f"{run_dir(spark, 'backup_attempts')}/attempts"
     facts = INV.attempt_outcomes(_hosts(spark, data_dir), _attempts(spark, data_dir))
-    store.append(facts, root)
+    store.append_new(facts, root, ["run_id", "line_no"])
     return store.read_appended(spark, root, facts.schema)
 
 
@@ -72,6 +76,11 @@ def switch_serial_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return INV.transcript_lines(read_table(spark, data_dir, "switch_transcripts"))
 
 
+def switch_serial_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every switch serial number, stacked units included, with where and when it was seen."""
+    return assets.serial_register(read_table(spark, data_dir, "switch_transcripts"))
+
+
 def latest_serial_per_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return INV.latest_serial(read_table(spark, data_dir, "ip_lines"),
                              read_table(spark, data_dir, "switch_transcripts"))

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.functions.text import AMOUNT_TYPE, millis_to_timestamp
+from storeline.operators import forecast, members
 from storeline.operators import packed as P
 from storeline.operators import sales as S
-from storeline.session import run_dir
+from storeline.session import run_dir, table_dir
 from storeline.sources import store
 from storeline.sources.tables import read_table
 
@@ -84,18 +85,17 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("row_key", "reason", F.col("bad_cells").alias("cells")))
 
 
-def daily_sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_stats(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Flagship: transactions, amount and distinct members per sale day.
 
     Steps: ingest the export into the typed table and quarantine, aggregate
-    the typed table with one grouped aggregate, replace the stored daily
-    statistics table, then preview its first day.
+    the typed table with one grouped aggregate, replace the daily statistics
+    table at ``target`` (by default a lasting one in the shared folder), then
+    preview its first day.
     """
-    base = run_dir(spark, "daily_sales_stats")
-    sales_path = store_sale_versions(spark, data_dir, f"{base}/sales")
+    sales_path = store_sale_versions(spark, data_dir, f"{run_dir(spark, 'daily_sales_stats')}/sales")
     stats = S.daily_stats(_typed(spark, sales_path))
-    store.replace(stats, f"{base}/daily_stats")
-    stored = store.read_current(spark, f"{base}/daily_stats")
+    stored = spark.read.schema(stats.schema).parquet(store.replace(stats, table_dir(spark, "daily_sales_stats", target)))
     preview = S.first_row(stored, "sale_day").collect()
     log.info("daily statistics stored; first day: %s", preview[0] if preview else None)
     return stored
@@ -133,6 +133,32 @@ def sales_sql_view(spark: SparkSession, data_dir: str, view: str = "sales",
     return spark.sql(query or f"SELECT row_key, sale_day, member_no, amount, spend_store FROM {view}")
 
 
+def usable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed sales (amount as text, exact) straight from the export, for jobs that read them once."""
+    return P.sale_versions(read_table(spark, data_dir, "packed_sales")).where("reason IS NULL").select(*SALES_COLUMNS)
+
+
+def _kept(df: DataFrame, job: str) -> DataFrame:
+    """A small table that a job reads several times, written once."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(store.replace(df, run_dir(spark, job)))
+
+
+def member_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each member bought."""
+    return members.rfm_scores(_kept(members.member_measures(usable_sales(spark, data_dir)), "member_measures"))
+
+
+def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the members who first bought in a month, how many bought again in each later month."""
+    return members.cohort_retention(usable_sales(spark, data_dir))
+
+
+def store_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's daily amount for the next 14 days, and a backtest over the last 14."""
+    return forecast.store_forecast(_kept(forecast.daily_amounts(usable_sales(spark, data_dir)), "daily_amounts"))
+
+
 def late_sales_report(spark: SparkSession, data_dir: str, lag_hours: float = 24.0) -> DataFrame:
     """Sales whose newest cell was written more than ``lag_hours`` after the sale."""
     parsed = P.parse_records(read_table(spark, data_dir, "packed_sales"))

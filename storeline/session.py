@@ -60,3 +60,11 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared working folder."""
     return f"{work_dir(spark)}/storeline/{job}/{uuid.uuid4().hex}"
+
+
+def table_dir(spark: SparkSession, name: str, target: str | None = None) -> str:
+    """Folder of the stored table ``name``: ``target``, or the same place below the shared folder in every run.
+
+    A later run finds the table there and replaces or extends it.
+    """
+    return target.rstrip("/") if target else f"{work_dir(spark)}/storeline/tables/{name}"

@@ -97,6 +97,12 @@ def read_appended(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*[f"{root.rstrip('/')}/{p}" for p in parts])
 
 
+def append_new(df: DataFrame, root: str, key: list[str]) -> str:
+    """Append the rows whose ``key`` is not in the table yet, so that a repeated run adds nothing."""
+    there = read_appended(df.sparkSession, root, df.schema).select(*key).distinct()
+    return append(df.join(there, key, "left_anti").select(*df.columns), root)
+
+
 def batch_tag(batch_id: int) -> str:
     return f"{int(batch_id):012d}"
 

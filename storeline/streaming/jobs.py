@@ -13,6 +13,9 @@ each micro-batch in ``foreachBatch``:
 3. the recomputed rows are appended to a keyed result log; the current table
    takes, per key, the rows of the newest batch.
 
+The jobs take a ``state`` folder: a later call with the same one takes in only
+what has arrived since.
+
 Nothing is deleted: logs and results are append-only parts of the state
 folder, which lives under the session's shared working folder.  Once many
 parts follow a log's last compacted base, the log is rewritten as a new base;
@@ -265,10 +268,10 @@ def stored_sales_quarantine(spark: SparkSession, state: str) -> DataFrame:
                           ["row_key"])
 
 
-def daily_sales_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_stats_stream(spark: SparkSession, data_dir: str, state: str | None = None, **stream_options) -> DataFrame:
     """The flagship kept current by a stream over the packed export."""
-    state = run_dir(spark, "daily_sales_stream")
-    run_daily_sales_stream(spark, exact_glob(table_path(data_dir, "packed_sales")), state)
+    state = state or run_dir(spark, "daily_sales_stream")
+    run_daily_sales_stream(spark, exact_glob(table_path(data_dir, "packed_sales")), state, **stream_options)
     return stored_daily_stats(spark, state)
 
 
@@ -405,11 +408,11 @@ def stored_site_status(spark: SparkSession, state: str) -> DataFrame:
         "poll_id", "polled_at", "site", "online", "offline", "offline_aps")
 
 
-def ap_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ap_status_stream(spark: SparkSession, data_dir: str, state: str | None = None, **stream_options) -> DataFrame:
     """Site availability recomputed per poll as walks arrive."""
-    state = run_dir(spark, "ap_status_stream")
+    state = state or run_dir(spark, "ap_status_stream")
     run_ap_status_stream(spark, exact_glob(table_path(data_dir, "ap_walk")),
-                         read_table(spark, data_dir, "ap_sites"), state)
+                         read_table(spark, data_dir, "ap_sites"), state, **stream_options)
     return stored_site_status(spark, state)
 
 
@@ -486,10 +489,10 @@ def stored_episodes(spark: SparkSession, state: str) -> DataFrame:
     return latest_batch_groups(results, ["controller"])
 
 
-def ap_offline_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ap_offline_episodes_stream(spark: SparkSession, data_dir: str, state: str | None = None, **stream_options) -> DataFrame:
     """Outage episodes per access point kept current as walks arrive."""
-    state = run_dir(spark, "ap_episodes_stream")
-    run_episodes_stream(spark, exact_glob(table_path(data_dir, "ap_walk")), state)
+    state = state or run_dir(spark, "ap_episodes_stream")
+    run_episodes_stream(spark, exact_glob(table_path(data_dir, "ap_walk")), state, **stream_options)
     return stored_episodes(spark, state)
 
 
@@ -531,9 +534,9 @@ def stored_backup_log(spark: SparkSession, state: str) -> DataFrame:
     return latest_per_key(store.read_batches(spark, f"{state}/backup_log", RUN_RESULT_SCHEMA), ["run_id"])
 
 
-def backup_run_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def backup_run_log_stream(spark: SparkSession, data_dir: str, state: str | None = None, **stream_options) -> DataFrame:
     """Nightly backup summaries kept current as attempt records arrive."""
-    state = run_dir(spark, "backup_log_stream")
+    state = state or run_dir(spark, "backup_log_stream")
     hosts = INV.parse_host_lines(read_table(spark, data_dir, "host_lines"))
-    run_backup_log_stream(spark, exact_glob(table_path(data_dir, "backup_attempts")), hosts, state)
+    run_backup_log_stream(spark, exact_glob(table_path(data_dir, "backup_attempts")), hosts, state, **stream_options)
     return stored_backup_log(spark, state)
