@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,10 +32,6 @@ def id_remainder(doc_id: Column, modulus: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % modulus
 
 
-def text_remainder(doc_id, modulus: int) -> int:
-    return zlib.crc32(str(doc_id).encode()) % modulus
-
-
 def map_texts(docs: DataFrame, function, added: str, keep: list[str] | None = None,
               text: Column | None = None) -> DataFrame:
     """Run ``function`` over Arrow batches of ``row`` (the columns to keep) and ``text``.

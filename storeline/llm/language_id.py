@@ -8,7 +8,6 @@ ridge regression per language, fitted on these values, scores it.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -35,8 +34,6 @@ UNKNOWN = "und"
 # Texts that no language scores as high are rejected; 0.5 is where a language's regression is undecided.
 LEAST_SCORE = 0.35
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def _present(text: str) -> np.ndarray:
     """Which n-gram features occur in the whole text."""
@@ -120,7 +117,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel | None) ->
         best, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
         for start in range(0, len(texts) if model else 0, BATCH):
             part = texts[start:start + BATCH].to_pylist()
-            known = [k for k, text in enumerate(part) if text and _LETTER.search(text)]
+            known = [k for k, text in enumerate(part) if text and any(map(str.isalpha, text))]
             if known:
                 scores = model.scores(np.stack([_present(part[k]) for k in known]))
                 for k, row in zip(known, scores):
@@ -139,8 +136,14 @@ def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str] | Non
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in a language that their own labels teach; the others are rejected."""
-    return (identify(docs, train(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    """The rows of ``docs`` in a language that their own labels teach; the others are rejected.
+
+    Without any label there is nothing to judge by, and all rows stay.
+    """
+    model = train(docs)
+    if model is None:
+        return docs
+    return (identify(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
             .select("row.*"))
 
 

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from storeline.llm.language_id import identify, language_report, train
+from storeline.llm.language_id import identify, in_known_language, language_report, train
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -30,3 +30,11 @@ def test_odd_texts_and_missing_labels(spark):
     assert train(unlabelled) is None
     assert {r.lang_pred for r in identify(docs, None).collect()} == {"und"}
     assert identify(docs.limit(0), train(docs)).collect() == []
+    assert in_known_language(unlabelled).count() == len(rows)
+
+
+def test_numbers_written_with_other_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "½ ² Ⅷ 12", None), (2, "a ½", None), (3, "the cat", "en"), (4, "und die", "de")],
+                                 "doc_id long, text string, lang string")
+    got = {r.row.doc_id: r.lang_pred for r in identify(docs, train(docs)).collect()}
+    assert got[1] == "und" and got[2] != "und"
