@@ -34,11 +34,6 @@ def parse_host_lines(lines: DataFrame) -> DataFrame:
         ip_shape_ok(ip).alias("ip_ok"))
 
 
-def enabled_hosts(hosts: DataFrame) -> DataFrame:
-    """Host lines whose flag is exactly ``Y``."""
-    return hosts.where(F.col("enabled")).select("line_no", "host", "ip")
-
-
 def reachability(attempts: DataFrame) -> DataFrame:
     """Whether each captured ping output holds the whole token ``0%``."""
     return attempts.select("run_id", "line_no",

@@ -50,9 +50,11 @@ def approx_daily_members(sales: DataFrame, size_log2: int = 14) -> DataFrame:
     The sketch is bounded in size whatever the number of members (its error is
     about 0.8 % at this size), and exact while a day has few members.
     """
+    # The sketch passes over an empty text, which is a member number like others.
+    empty = F.max((F.col("member_no") == "").cast("bigint"))
     return sales.groupBy("sale_day").agg(
         F.count(F.lit(1)).alias("txn_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("member_no", size_log2)).alias("approx_members"))
+        (F.hll_sketch_estimate(F.hll_sketch_agg("member_no", size_log2)) + empty).alias("approx_members"))
 
 
 def member_summary(sales: DataFrame) -> DataFrame:

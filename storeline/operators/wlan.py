@@ -83,11 +83,6 @@ def ap_status_rows(walk: DataFrame, sites: DataFrame) -> DataFrame:
             .select("poll_id", "pos", "controller", "polled_at", "ap_name", "status", "offline", "sites"))
 
 
-def offline_aps(rows: DataFrame) -> DataFrame:
-    """Access points whose status is exactly ``'2'``, with or without a site."""
-    return rows.where(F.col("offline")).select("poll_id", "pos", "ap_name")
-
-
 def polls(walk: DataFrame) -> DataFrame:
     """Every poll of the walk with its controller and time."""
     return walk.groupBy("poll_id").agg(F.max("controller").alias("controller"),

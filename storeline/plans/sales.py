@@ -103,33 +103,33 @@ def daily_sales_stats(spark: SparkSession, data_dir: str, target: str | None = N
 
 def daily_store_sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per sale day and store of sale."""
-    return S.daily_store_stats(typed_sales(spark, data_dir))
+    return S.daily_store_stats(usable_sales(spark, data_dir))
 
 
 def member_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, amount and first and last sale day per member card."""
-    return S.member_summary(typed_sales(spark, data_dir))
+    return S.member_summary(usable_sales(spark, data_dir))
 
 
 def member_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member card: distinct sale dates, first and last date, longest gap between visits."""
-    return S.member_visit_gaps(typed_sales(spark, data_dir))
+    return S.member_visit_gaps(usable_sales(spark, data_dir))
 
 
 def store_daily_member_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sale day and store: members, and members who also bought at another store that day."""
-    return S.store_member_overlap(typed_sales(spark, data_dir))
+    return S.store_member_overlap(usable_sales(spark, data_dir))
 
 
 def approx_daily_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct members per sale day (HyperLogLog++), exact transactions."""
-    return S.approx_daily_members(typed_sales(spark, data_dir))
+    return S.approx_daily_members(usable_sales(spark, data_dir))
 
 
 def sales_sql_view(spark: SparkSession, data_dir: str, view: str = "sales",
                    query: str | None = None) -> DataFrame:
     """Register the typed sales as a temporary SQL view and run ``query`` over it."""
-    _as_output(typed_sales(spark, data_dir)).createOrReplaceTempView(view)
+    _as_output(usable_sales(spark, data_dir)).createOrReplaceTempView(view)
     return spark.sql(query or f"SELECT row_key, sale_day, member_no, amount, spend_store FROM {view}")
 
 

@@ -37,13 +37,6 @@ def scan_documents(spark: SparkSession, path: str, fmt: str = "json", **options:
     return read_export(spark, path, DOCUMENT_EXPORT_SCHEMA, fmt, **options)
 
 
-def scan_walk(spark: SparkSession, path: str, fmt: str = "parquet", metrics=("name", "status"),
-              **options: str) -> DataFrame:
-    """Captured controller walks, restricted to the AP-name and AP-status series."""
-    walk = read_export(spark, path, SCHEMAS["ap_walk"], fmt, **options)
-    return walk.where(walk["metric"].isin(*metrics))
-
-
 def address_list(spark: SparkSession, list_name: str, addresses: list[str]) -> DataFrame:
     """An address list given as values (``list_name, line_no, line``), numbered from 1."""
     rows = [(list_name, i + 1, a) for i, a in enumerate(addresses)]

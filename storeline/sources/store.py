@@ -44,11 +44,6 @@ def committed_parts(spark: SparkSession, root: str, prefix: str) -> list[str]:
     return sorted(names)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def _stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
@@ -169,6 +164,11 @@ def read_batches(spark: SparkSession, root: str, schema, partition: str | None =
     return spark.read.schema(schema).parquet(*paths)
 
 
+def next_batch(spark: SparkSession, root: str) -> int:
+    """The first batch id after all that a log holds."""
+    return max((int(_tag(name)) for prefix in ("a-", "c-") for name in committed_parts(spark, root, prefix)), default=-1) + 1
+
+
 def compact_batches(spark: SparkSession, root: str, schema, partition: str | None = None,
                     bucket=None, reduce=None) -> str | None:
     """Write the whole current contents of a batch-tagged log as one base.

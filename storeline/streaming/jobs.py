@@ -125,16 +125,19 @@ def newest_per_key(keys: list[str]):
     return reduce
 
 
+def newest_batch_rows(results: DataFrame, group: list[str]) -> DataFrame:
+    """The rows that each group got from its newest batch; a large group stays spread over tasks."""
+    newest = results.groupBy(*group).agg(F.max(BATCH).alias(BATCH))
+    return results.join(newest, [*group, BATCH]).select(*results.columns)
+
+
 def newest_batch_of(group: list[str]):
     """Reducer for result logs rewritten per group: the rows of each group's newest batch.
 
     The newest batch's tombstone marker is kept, so a group whose rows all
     disappeared stays empty.
     """
-    def reduce(results: DataFrame) -> DataFrame:
-        newest = F.max(BATCH).over(Window.partitionBy(*group))
-        return results.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest")).drop("_newest")
-    return reduce
+    return lambda results: newest_batch_rows(results, group)
 
 
 def touched_buckets(batch: DataFrame) -> list:
@@ -151,10 +154,7 @@ def latest_per_key(results: DataFrame, keys: list[str]) -> DataFrame:
 
 def latest_batch_groups(results: DataFrame, group: list[str]) -> DataFrame:
     """All rows of the newest batch of each group (a group is rewritten as a whole)."""
-    newest = Window.partitionBy(*group)
-    return (results.withColumn("_newest", F.max(BATCH).over(newest))
-            .where((F.col(BATCH) == F.col("_newest")) & ~F.col(DELETED))
-            .drop("_newest", BATCH, DELETED))
+    return newest_batch_rows(results, group).where(~F.col(DELETED)).drop(BATCH, DELETED)
 
 
 # ---------------------------------------------------------------------------
@@ -327,19 +327,19 @@ DOC_SCHEMA = ("row_key string, sold_at timestamp, amount double, amount_exact st
               "card_store string, fields map<string,string>, reason string")
 
 
-def merge_cell_batch(spark: SparkSession, root: str, cells_batch: DataFrame, batch_id: int) -> str:
+def merge_cell_batch(spark: SparkSession, root: str, cells_batch: DataFrame) -> str:
     """Merge a batch of dump cells into the stored document collection by row key.
 
     The cells seen so far are logged in row-key buckets; every row key of the
     batch is rebuilt from all of its logged cells (read from the touched
     buckets only) and replaces its previous document, or removes it when the
     rebuilt document is quarantined.  Only touched collection buckets are
-    rewritten.
+    rewritten.  A batch that comes again changes nothing.
     """
     cells_root, docs_root = f"{root}/cells", f"{root}/collection"
     sales_cells = (C.cells_of(cells_batch, C.SALES_TABLE, "info")
                    .withColumn(BUCKET, hash_bucket("row_key", ROW_KEY_BUCKETS)).persist())
-    store.append_batch(sales_cells, cells_root, batch_id, partition_by=[BUCKET])
+    store.append_batch(sales_cells, cells_root, store.next_batch(spark, cells_root), partition_by=[BUCKET])
     buckets = touched_buckets(sales_cells)
     logged = store.read_batches(spark, cells_root, SCHEMAS["sale_cells"], BUCKET, buckets)
     touched = sales_cells.select("row_key").distinct()
@@ -364,7 +364,7 @@ def document_collection_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cell dump by row key into an empty collection."""
     root = run_dir(spark, "document_upsert")
     cells = read_table(spark, data_dir, "sale_cells")
-    merge_cell_batch(spark, root, cells, 0)
+    merge_cell_batch(spark, root, cells)
     return stored_documents(spark, root)
 
 

@@ -97,7 +97,7 @@ def test_document_upsert_with_rows_spanning_batches(spark, sf001, scratch):
     cells = read_table(spark, sf001, "sale_cells")
     root = f"{scratch}/docs"
     for batch_id, part in enumerate((F.col("pos") % 2 == 1, F.col("pos") % 2 == 0, F.col("pos") % 2 == 0)):
-        jobs.merge_cell_batch(spark, root, cells.where(part), batch_id)
+        jobs.merge_cell_batch(spark, root, cells.where(part))
     expected = documents.sales_cells_to_documents(spark, sf001)
     assert rows_of(jobs.stored_documents(spark, root)) == rows_of(expected)
 
@@ -141,9 +141,9 @@ def test_document_merge_removes_a_document_that_becomes_quarantined(spark, scrat
                                    ("sellday", "k", "info", "cdmxfje", "1.00", None, 1)], schema)
     later = spark.createDataFrame([("sellday", "k", "info", "cdmxfje", "oops", None, 2)], schema)
     root = f"{scratch}/docs"
-    jobs.merge_cell_batch(spark, root, first, 0)
+    jobs.merge_cell_batch(spark, root, first)
     assert jobs.stored_documents(spark, root).count() == 1
-    jobs.merge_cell_batch(spark, root, later, 1)
+    jobs.merge_cell_batch(spark, root, later)
     assert jobs.stored_documents(spark, root).count() == 0
 
 
@@ -205,7 +205,7 @@ def test_sales_backup_and_document_state_with_frequent_compaction(spark, sf001,
     jobs.run_backup_log_stream(spark, stream_source(f"{scratch}/b"), hosts, f"{scratch}/bs", max_files_per_trigger=1)
     assert rows_of(jobs.stored_backup_log(spark, f"{scratch}/bs")) == rows_of(INV.run_summary(hosts, attempts))
     cells = read_table(spark, sf001, "sale_cells")
-    for batch_id, k in enumerate((0, 1, 2, 0)):
-        jobs.merge_cell_batch(spark, f"{scratch}/d", cells.where(F.col("pos") % 3 == k), batch_id)
+    for k in (0, 1, 2, 0):
+        jobs.merge_cell_batch(spark, f"{scratch}/d", cells.where(F.col("pos") % 3 == k))
     assert rows_of(jobs.stored_documents(spark, f"{scratch}/d")) == rows_of(
         documents.sales_cells_to_documents(spark, sf001))

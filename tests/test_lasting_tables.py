@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
 
 from storeline.__main__ import available_jobs, main
+from storeline.operators import sales as S
 from storeline.plans import documents, network, sales
 from storeline.sources import store
+from storeline.sources.tables import SCHEMAS
 from storeline.streaming import jobs
 
 from .helpers import rows_of
@@ -53,3 +56,26 @@ def test_command_line_names_unknown_options(capsys):
     with pytest.raises(SystemExit):
         main(["doc_store_counts", os.curdir, "--target", "x"])
     assert "does not take target" in capsys.readouterr().err
+
+
+def test_every_batch_of_cells_counts(spark, scratch):
+    at = datetime.datetime(2025, 1, 1)
+
+    def batch(key, amount):
+        values = {"cdmselldate": "2025-01-01 10:00:00.0", "cdmxfje": amount}
+        return spark.createDataFrame([("sellday", key, "info", q, v, at, k) for k, (q, v) in enumerate(values.items())], SCHEMAS["sale_cells"])
+
+    for key, amount in (("a", "1"), ("b", "2"), ("b", "2"), ("c", "3")):
+        jobs.merge_cell_batch(spark, scratch, batch(key, amount))
+    assert {(r.row_key, r.amount) for r in jobs.stored_documents(spark, scratch).collect()} == {("a", 1.0), ("b", 2.0), ("c", 3.0)}
+
+
+def test_few_members_are_counted_exactly(spark):
+    rows = [("d", "", "1", "1"), ("d", "x", "1", "1"), ("d", "", "1", "1"), ("e", "x", "1", "1")]
+    got = S.approx_daily_members(spark.createDataFrame(rows, "sale_day string, member_no string, amount string, spend_store string"))
+    assert {r.sale_day: r.approx_members for r in got.collect()} == {"d": 2, "e": 1}
+
+
+def test_analysts_can_query_the_sales_view(spark, sf0001):
+    total = sales.sales_sql_view(spark, sf0001, query="SELECT count(*) AS n, count(DISTINCT row_key) AS keys FROM sales").first()
+    assert total.n == total["keys"] == sales.sales_project(spark, sf0001).count()
