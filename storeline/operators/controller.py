@@ -8,7 +8,9 @@ tab-separated field is the guest MAC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.text import json_objects, only_one
@@ -118,3 +120,20 @@ def access_history(report: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(granted, F.col("minutes"))), F.lit(0)).cast("bigint").alias("minutes_granted"),
         F.max(F.when(granted, F.col("responded_at"))).alias("last_granted_at"))
 
+
+def access_periods(report: DataFrame) -> DataFrame:
+    """Unbroken periods in which each guest device had access, from the granted rows of :func:`auth_report`.
+
+    Differently written addresses of a device belong together; grants that overlap
+    or touch form one period.  The windows hold the grants of one device.
+    """
+    device = F.translate("mac", f"{ascii_uppercase}:-", ascii_lowercase)
+    until = F.timestamp_micros(F.unix_micros("responded_at") + F.col("minutes").cast("bigint") * 60_000_000)
+    grants = report.where("outcome = 'granted'").select(device.alias("device"), F.col("responded_at").alias("start"), until.alias("until"))
+    in_time = Window.partitionBy("device").orderBy("start", "until")
+    reached = F.max("until").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    begins = grants.withColumn("begins", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    return (begins.withColumn("period", F.sum("begins").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("device", "period")
+            .agg(F.min("start").alias("access_from"), F.max("until").alias("access_until"), F.count(F.lit(1)).alias("grants"))
+            .drop("period"))

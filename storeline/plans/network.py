@@ -121,6 +121,11 @@ def guest_whitelist_auth_report(spark: SparkSession, data_dir: str) -> DataFrame
     return _report(spark, data_dir)
 
 
+def guest_access_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken periods in which each guest device was allowed on the network."""
+    return CT.access_periods(guest_whitelist_auth_report(spark, data_dir))
+
+
 def guest_auth_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return CT.run_summary(_report(spark, data_dir))
 
