@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -43,9 +44,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--target", help="folder of the stored table that the job replaces or extends")
     parser.add_argument("--collection", help="folder of the stored documents that the report reads")
     parser.add_argument("--state", help="folder of a stream's progress; a later run with the same one goes on from there")
+    parser.add_argument("--models", help="folder of the forecast's trained models; those that fit are used, new ones stored there")
+    parser.add_argument("--secret-file", help="file whose text keys the pseudonyms of a shared export")
     parser.add_argument("--every", help="keep the stream running and look for new files this often, e.g. '10 minutes'")
     args = parser.parse_args(argv)
-    options = {"target": args.target, "collection": args.collection, "state": args.state, "processing_time": args.every}
+    options = {"target": args.target, "collection": args.collection, "state": args.state, "processing_time": args.every,
+               "models": args.models, "secret": args.secret_file and Path(args.secret_file).read_text(encoding="utf-8").strip()}
     options = {name: value for name, value in options.items() if value}
     takes = inspect.signature(registry[args.job]).parameters
     if unknown := [o for o in options if o not in takes and not (o == "processing_time" and "stream_options" in takes)]:

@@ -92,6 +92,19 @@ def has_token(text: Column, token: str, sep: str = " ") -> Column:
     return F.coalesce(F.array_contains(F.split(text, F.lit(sep), -1), F.lit(token)), F.lit(False))
 
 
+def amount_digits(amount: Column) -> tuple[Column, Column]:
+    """Whole part and signed fraction of an amount text as decimals; null where it has none, or over 38 whole digits."""
+    sign = F.when(amount.startswith("-"), F.lit("-0.")).otherwise(F.lit("0."))
+    whole = F.substring_index(amount, ".", 1).try_cast("decimal(38,0)")
+    return whole, F.when(amount.contains("."), F.concat(sign, F.substring_index(amount, ".", -1)).cast("decimal(28,24)"))
+
+
+def digits_total(wholes: Column, fractions: Column) -> Column:
+    """Sums of whole parts and of fractions, taken together as a double."""
+    return F.coalesce((wholes.try_cast("decimal(38,24)") + fractions).cast("double"),
+                      wholes.cast("double") + fractions.cast("double"))
+
+
 def exact_total(amount: Column) -> Column:
     """Exact sum of amount texts, returned as a double (0.0 for no values).
 
@@ -99,12 +112,9 @@ def exact_total(amount: Column) -> Column:
     limits the other.  Only where the whole digits fit no decimal (38 digits)
     is the sum one of doubles.
     """
-    sign = F.when(amount.startswith("-"), F.lit("-0.")).otherwise(F.lit("0."))
-    whole = F.substring_index(amount, ".", 1).try_cast("decimal(38,0)")
-    fraction = F.when(amount.contains("."), F.concat(sign, F.substring_index(amount, ".", -1)).cast("decimal(28,24)"))
+    whole, fraction = amount_digits(amount)
     wholes, fractions = F.try_sum(whole), F.coalesce(F.sum(fraction), F.lit(0).cast("decimal(38,24)"))
-    exact = F.coalesce((wholes.try_cast("decimal(38,24)") + fractions).cast("double"),
-                       wholes.cast("double") + fractions.cast("double"))
+    exact = digits_total(wholes, fractions)
     return F.coalesce(F.when(F.count(whole) == F.count(amount), exact), F.sum(amount.cast("double")), F.lit(0.0))
 
 

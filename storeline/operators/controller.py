@@ -18,7 +18,7 @@ from storeline.operators.common import with_every
 
 # Devices stay text at first, so that an odd field of one leaves the others readable.
 PAYLOAD_FIELDS = "data array<string>"
-DEVICE_FIELDS = "mac string, name string, type string, vap_table array<struct<ap_mac string>>"
+DEVICE_FIELDS = "mac string, name string, type string, uptime bigint, vap_table array<struct<ap_mac string>>"
 
 GRANTED_STATUS = 200
 GRANT_MINUTES = 1440
@@ -37,6 +37,10 @@ def payload_quarantine(parsed: DataFrame) -> DataFrame:
 
 def devices(parsed: DataFrame) -> DataFrame:
     """One typed row per device of every valid payload."""
+    return _listed_devices(parsed).drop("uptime")
+
+
+def _listed_devices(parsed: DataFrame) -> DataFrame:
     exploded = parsed.where(F.col("valid")).select(
         "payload_id", "fetched_at", F.posexplode("doc.data").alias("device_pos", "device")).withColumn(
         "d", F.from_json("device", DEVICE_FIELDS))
@@ -45,7 +49,7 @@ def devices(parsed: DataFrame) -> DataFrame:
         "payload_id", F.col("device_pos").cast("int").alias("device_pos"), "fetched_at",
         F.col("d.mac").alias("mac"), F.col("d.name").alias("name"), F.col("d.type").alias("type"),
         F.when(vap.isNotNull(), F.size(vap)).cast("int").alias("radio_count"),
-        F.try_element_at(vap, F.lit(1))["ap_mac"].alias("first_ap_mac"))
+        F.try_element_at(vap, F.lit(1))["ap_mac"].alias("first_ap_mac"), F.col("d.uptime").alias("uptime"))
 
 
 def restart_targets(parsed: DataFrame) -> DataFrame:
@@ -65,6 +69,24 @@ def latest_devices(parsed: DataFrame) -> DataFrame:
                       F.col("n.first_ap_mac").alias("first_ap_mac"), "payloads_seen")
 
 
+def reboots(parsed: DataFrame) -> DataFrame:
+    """Reboots of each device, found where it started after it was last seen.
+
+    A device is seen in a payload that lists it with its seconds since the start;
+    of several such entries in a payload the first counts.  The window holds the
+    payloads that list one device.
+    """
+    seen = (_listed_devices(parsed).where("mac IS NOT NULL AND uptime >= 0").groupBy("mac", "fetched_at", "payload_id")
+            .agg(F.min_by(F.struct("uptime", "name", "type"), "device_pos").alias("device")))
+    # An uptime beyond the range of times gives no start, and so no reboot.
+    started = F.try_subtract(F.unix_micros("fetched_at"), F.try_multiply("device.uptime", F.lit(1_000_000)))
+    before = F.lag("fetched_at").over(Window.partitionBy("mac").orderBy("fetched_at", "payload_id"))
+    return (seen.select("mac", started.alias("started"), before.alias("seen_before"), "fetched_at", "device")
+            .where(F.col("started") > F.unix_micros("seen_before"))
+            .select("mac", F.timestamp_micros("started").alias("rebooted_at"), "seen_before", F.col("fetched_at").alias("seen_after"),
+                    "device.name", "device.type"))
+
+
 def whitelist_entries(lines: DataFrame) -> DataFrame:
     """Guest MAC of each whitelist line: text before the first tab, trimmed; blanks dropped."""
     mac = F.btrim(F.split_part(F.col("line"), F.lit("\t"), F.lit(1)), F.lit(" \t\r"))

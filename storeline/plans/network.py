@@ -112,6 +112,13 @@ def latest_device_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return CT.latest_devices(_payloads(spark, data_dir))
 
 
+def device_reboot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reboot that the device lists show; unparseable payloads are written to a quarantine folder."""
+    parsed = _payloads(spark, data_dir)
+    _quarantine_payloads(spark, parsed, "device_reboot_history")
+    return CT.reboots(parsed)
+
+
 def _report(spark: SparkSession, data_dir: str) -> DataFrame:
     return CT.auth_report(read_table(spark, data_dir, "guest_whitelist"),
                           read_table(spark, data_dir, "auth_responses"))

@@ -9,12 +9,13 @@ working folder (``spark.checkpoint.dir``) and return the stored table.
 from __future__ import annotations
 
 import logging
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.functions.text import AMOUNT_TYPE, millis_to_timestamp
-from storeline.operators import forecast, members
+from storeline.operators import forecast, members, returns, revisions, sharing
 from storeline.operators import packed as P
 from storeline.operators import sales as S
 from storeline.session import run_dir, table_dir
@@ -159,6 +160,43 @@ def store_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.store_forecast(_kept(forecast.daily_amounts(usable_sales(spark, data_dir)), "daily_amounts"))
 
 
+def member_return_forecast(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """How likely each member is to buy again within 28 days, as of the last known day and of 28 days before.
+
+    Trained models are stored in the folder ``models`` (by default a new one).
+    One that lies there and rests on no later sales than a forecast is used for it.
+    """
+    visits = _kept(returns.visits(usable_sales(spark, data_dir)), "visits")
+    return returns.return_forecast(visits, models or f"{run_dir(spark, 'member_return')}/models")
+
+
+def daily_sales_revisions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """How late sales and corrections changed each day's figures after they were first reported.
+
+    The table at ``target`` (by default a new one) keeps the versions of all sales
+    that it was ever given, so a later run extends the history, also where its
+    export no longer holds the earlier deliveries.
+    """
+    root = target or f"{run_dir(spark, 'daily_sales_revisions')}/table"
+    versions = revisions.dated_versions(read_table(spark, data_dir, "packed_sales"))
+    store.append_new(versions, f"{root}/versions", ["row_key", "version"])
+    known = revisions.newest(store.read_appended(spark, f"{root}/versions", versions.schema))
+    history = revisions.daily_revisions(known)
+    return spark.read.schema(history.schema).parquet(store.replace(history, root))
+
+
+def shareable_sales_export(spark: SparkSession, data_dir: str, secret: str | None = None, target: str | None = None) -> DataFrame:
+    """Replace the export at ``target`` (by default a lasting one) by a copy of the sales without personal data.
+
+    The same ``secret`` gives the same pseudonyms in every run.  Without one, a new
+    secret is made up and forgotten, so the copy can be linked to no other.
+    """
+    parsed = P.parse_records(read_table(spark, data_dir, "packed_sales"))
+    payload = {"cells": sharing.without_personal_data(secret or secrets.token_hex(32)), "reason": F.col("reason")}
+    shared = P.latest_versions(parsed, payload).where("reason IS NULL").select("row_key", "cells")
+    return spark.read.schema(shared.schema).parquet(store.replace(shared, table_dir(spark, "shareable_sales", target)))
+
+
 def late_sales_report(spark: SparkSession, data_dir: str, lag_hours: float = 24.0) -> DataFrame:
     """Sales whose newest cell was written more than ``lag_hours`` after the sale."""
     parsed = P.parse_records(read_table(spark, data_dir, "packed_sales"))

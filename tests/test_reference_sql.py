@@ -63,6 +63,7 @@ QUERIES = {
     "site_daily_availability": (wlan.site_daily_availability, ["ap_walk", "ap_sites"]),
     "device_inventory_scan": (network.device_inventory_scan, ["device_payloads"]),
     "ap_restart_targets": (network.ap_restart_targets, ["device_payloads"]),
+    "device_reboot_history": (network.device_reboot_history, ["device_payloads"]),
     "latest_device_inventory": (network.latest_device_inventory, ["device_payloads"]),
 }
 
