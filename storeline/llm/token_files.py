@@ -130,13 +130,13 @@ def _open(uri: str, mode: str):
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Write a partition to a file of its own.  A repeated task writes another file; only one of them is listed."""
-    words, writer, uri = encoder(tokenizer), None, f"{folder}/{uuid.uuid4().hex}.ids.zst"
+    texts, writer, uri = encoder(tokenizer), None, f"{folder}/{uuid.uuid4().hex}.ids.zst"
     end = struct.pack("<I", end_id)
     for batch in batches:
         if batch.num_rows and writer is None:
             writer = TokenFileWriter(_open(uri, "write"))
-        for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-            writer.add(doc_id.as_py(), words.encode(text.as_py()) + end)
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts.encode(batch.column("text"))):
+            writer.add(doc_id, ids + end)
     if writer:
         writer.close()
         writer.sink.close()

@@ -10,6 +10,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
+from storeline.llm import token_encoder
 from storeline.llm.token_encoder import TOKENIZER_FILE, TextEncoder, tokenizer_json
 from storeline.llm.token_files import TokenFileReader, TokenFileWriter, read_tokens, token_digest, write_tokens
 
@@ -23,11 +24,15 @@ def plain():
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_word_cache_gives_the_ids_of_the_whole_text(plain, spark, sf0001):
+def test_words_give_the_ids_of_the_whole_text(plain, spark, sf0001, monkeypatch):
     encoder = TextEncoder(tokenizer_json())
     texts = [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]
-    for text in ODD_TEXTS + texts + [" ".join(ODD_TEXTS)]:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain(text)
+    texts += [*ODD_TEXTS, " ".join(ODD_TEXTS), " ".join(f"a{chr(c)} {chr(c)}b {chr(c)}" for c in range(0x3001) if not 0xD800 <= c < 0xE000)]
+    for together in (1, 1000, 1 << 24):
+        monkeypatch.setattr(token_encoder, "TOGETHER", together)
+        for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == plain(text)
+    assert list(encoder.encode(pa.array([], pa.string()))) == []
 
 
 def test_reader_takes_single_documents_from_their_frames():
