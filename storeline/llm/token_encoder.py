@@ -18,7 +18,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Bytes of text that are encoded together; a longer text comes alone.
-TOGETHER = 1 << 24
+TOGETHER = 1 << 22
 
 # A byte-level BPE tokenizer splits a text before each space that a visible
 # character follows, so the parts can be encoded one by one.
