@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     options = {"target": args.target, "collection": args.collection, "state": args.state, "processing_time": args.every,
                "models": args.models, "secret": args.secret_file and Path(args.secret_file).read_text(encoding="utf-8").strip()}
-    options = {name: value for name, value in options.items() if value}
+    options = {name: value for name, value in options.items() if value is not None}
     takes = inspect.signature(registry[args.job]).parameters
     if unknown := [o for o in options if o not in takes and not (o == "processing_time" and "stream_options" in takes)]:
         parser.error(f"{args.job} does not take {', '.join('every' if o == 'processing_time' else o for o in unknown)}")

@@ -191,6 +191,8 @@ def shareable_sales_export(spark: SparkSession, data_dir: str, secret: str | Non
     The same ``secret`` gives the same pseudonyms in every run.  Without one, a new
     secret is made up and forgotten, so the copy can be linked to no other.
     """
+    if secret == "":
+        raise ValueError("an empty secret protects no card number")
     parsed = P.parse_records(read_table(spark, data_dir, "packed_sales"))
     payload = {"cells": sharing.without_personal_data(secret or secrets.token_hex(32)), "reason": F.col("reason")}
     shared = P.latest_versions(parsed, payload).where("reason IS NULL").select("row_key", "cells")

@@ -104,6 +104,11 @@ def test_shared_export_keeps_the_statistics_and_hides_the_cards(spark, sf001, sc
             assert before == after
 
 
+def test_an_empty_secret_is_refused(spark, sf0001):
+    with pytest.raises(ValueError, match="empty secret"):
+        sales.shareable_sales_export(spark, sf0001, secret="")
+
+
 def test_pseudonyms_are_keyed_digests(spark):
     # Invented card numbers and secrets.
     cells = [{"qualifier": "cdmno", "value": v, "extra": {"a": [1, 2.5, None, "é\n"]}, "family": "meta"} for v in ("17 ", "", "0", None, 17)]
