@@ -3,14 +3,17 @@
 The suffixes of a document are the sequences of lines from each line on.  All
 suffixes of the corpus are ranked by prefix doubling: ranks that tell apart
 suffixes by their first h lines are paired with the ranks h lines further on,
-which tells them apart by their first 2h lines.  A rank is a place in the
-suffix array, and suffixes that share one are an interval of it with that many
-lines in common.  Doubling stops at the length of the shortest run that counts:
-a longer copied run is a chain of such runs, so the same lines go.
+which tells them apart by their first 2h lines, until no two share a rank.  A
+rank is a place in the suffix array, and suffixes that share one are an interval
+of it with that many lines in common.  In each interval the suffix that stands
+first in the corpus is the original and the others begin later copies.  A line
+that occurs once ends the suffixes before it, as no copied run goes beyond it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +28,11 @@ LONG_CHARACTERS = 300
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
+def _place() -> Column:
+    """Order of lines in the corpus; a document without an id comes last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), *_DOCUMENT, "n")
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
@@ -41,49 +49,60 @@ def _repeated_lines(texts: DataFrame) -> DataFrame:
     lines = (texts.select(*_DOCUMENT, F.posexplode(F.filter(numbered, lambda x: x["said"] != "")).alias("n", "at"))
              .select(*_DOCUMENT, "n", "at.line", F.xxhash64("at.said").alias("id"), _is_long(F.col("at.said")).alias("long")))
     twice = lines.groupBy("id").count().where("count > 1").select("id")
-    return lines.join(twice, "id")
+    return lines.join(twice, "id").dropDuplicates([*_DOCUMENT, "n"])
 
 
 def _refine(suffixes: DataFrame, further: int) -> DataFrame:
     """Rank suffixes by their own rank and then by that of the suffix ``further`` lines on.
 
-    A rank is a line's id and how many suffixes that begin with this line come
-    before.  Equal pairs are counted before they are ordered, so a line that
-    much of the corpus repeats is ordered by its distinct successors only.
-    A suffix with too few repeated lines is incomplete and ends the ones before.
+    Equal pairs are put together before they are ordered, and ranges of the
+    order go to different tasks, however many suffixes begin with one line.
+    Documents whose suffixes all have ranks of their own are left out.
+    """
+    document = Window.partitionBy(*_DOCUMENT)
+    there = document.orderBy("n").rangeBetween(further, further)
+    pairs = (suffixes.select("*", F.max("shared").over(document).alias("unsettled"), F.first("rank").over(there).alias("next"),
+                             F.coalesce(F.first("complete").over(there), F.lit(False)).alias("goes_on"))
+             .where("unsettled"))
+    # Numbers rise from range to range and within each; once written they are fixed.
+    ranks = stored(pairs.groupBy("rank", "next").agg(F.count("*").alias("alike"), F.min(_place()).alias("first"))
+                   .repartitionByRange("rank", "next").sortWithinPartitions("rank", "next")
+                   .select(F.struct("rank", "next").alias("pair"), F.monotonically_increasing_id().alias("new_rank"), "alike", "first"),
+                   "line_ranks")
+    complete = F.col("complete") & F.col("goes_on")
+    return (pairs.join(ranks.hint("merge"), F.struct("rank", "next").eqNullSafe(F.col("pair")))
+            .select(*_DOCUMENT, "n", F.col("new_rank").alias("rank"), complete.alias("complete"),
+                    (complete & (F.col("alike") > 1)).alias("shared"), (complete & (_place() != F.col("first"))).alias("later")))
+
+
+def _later_copies(lines: DataFrame, least: int) -> DataFrame:
+    """Where (``n``) a run begins that also begins earlier, and the line number ``reach`` where it ends.
+
+    Each round of doubling gives the intervals of suffixes with ``have`` lines
+    in common.  The runs of all rounds overlap to the longest repeated ones.
     """
-    on = Window.partitionBy(*_DOCUMENT).orderBy("n").rangeBetween(further, further)
-    pairs = suffixes.withColumn("next", F.first(F.when(F.col("complete"), F.struct("id", "before"))).over(on))
-    smaller = (Window.partitionBy("id", "before").orderBy(F.col("next").asc_nulls_first())
-               .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = (pairs.groupBy("id", "before", "next").count()
-             .select(F.struct("id", "before", "next").alias("pair"),
-                     (F.col("before") + F.coalesce(F.sum("count").over(smaller), F.lit(0))).alias("rank")))
-    return (pairs.join(ranks, F.struct("id", "before", "next").eqNullSafe(F.col("pair")))
-            .select(*_DOCUMENT, "n", "line", "id", "long", F.col("rank").alias("before"),
-                    (F.col("complete") & F.col("next").isNotNull()).alias("complete")))
+    alone = lines.where(F.lit(least == 1) | F.col("long"))
+    first = alone.groupBy(F.col("id").alias("of_id")).agg(F.min(_place()).alias("first"))
+    runs = [alone.join(first.hint("merge"), F.col("id") == F.col("of_id")).where(_place() != F.col("first"))
+            .select(*_DOCUMENT, "n", (F.col("n") + 1).alias("reach"))]
+    suffixes = lines.select(*_DOCUMENT, "n", F.col("id").alias("rank"), F.lit(True).alias("complete"), F.lit(True).alias("shared"))
+    have = 1
+    while not suffixes.where("shared").isEmpty():
+        # Runs of the least length are found even where it is no power of two.
+        further = least - have if have < least < 2 * have else have
+        suffixes, have = stored(_refine(suffixes, further), "line_suffixes"), have + further
+        if have >= least:
+            runs.append(suffixes.where("later").select(*_DOCUMENT, "n", (F.col("n") + have).alias("reach")))
+    return reduce(DataFrame.unionAll, runs)
 
 
 def copied_runs(texts: DataFrame, least: int = LEAST_LINES) -> DataFrame:
     """``runs`` of lines (first and last, from 0) of each document that occur earlier in the corpus."""
-    suffixes = (_repeated_lines(texts).dropDuplicates([*_DOCUMENT, "n"])
-                .select(*_DOCUMENT, "n", "line", "id", "long", F.lit(0).cast("long").alias("before"), F.lit(True).alias("complete")))
-    suffixes, have = stored(suffixes, "repeated_lines"), 1
-    while have < least:
-        # The last round overlaps where the length is no power of two.
-        further = min(have, least - have)
-        suffixes, have = stored(_refine(suffixes, further), "repeated_lines"), have + further
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), *_DOCUMENT, "n")
-    # Where the interval begins in the corpus, and where its first line does.
-    first = (suffixes.groupBy("id", "before", "complete").agg(F.min(place).alias("first"))
-             .select(F.struct("id", "before", "complete").alias("interval"), "first",
-                     F.min("first").over(Window.partitionBy("id")).alias("first_line")))
-    later = suffixes.join(first, F.struct("id", "before", "complete") == F.col("interval"))
-    within = Window.partitionBy(*_DOCUMENT).orderBy("n").rangeBetween(1 - least, 0)
-    in_run = F.max(F.col("complete") & (place != F.col("first"))).over(within)
-    copied = later.withColumn("copied", in_run | (F.col("long") & (place != F.col("first_line")))).where("copied")
-    island = F.col("n") - F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy("n"))
-    return (copied.withColumn("island", island).groupBy(*_DOCUMENT, "island")
+    lines = stored(_repeated_lines(texts), "repeated_lines")
+    marks = lines.select(*_DOCUMENT, "n", "line").unionByName(_later_copies(lines, least), allowMissingColumns=True)
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("n")
+    copied = marks.withColumn("reach", F.max("reach").over(in_order)).where("line IS NOT NULL AND reach > n")
+    return (copied.withColumn("island", F.col("n") - F.row_number().over(in_order)).groupBy(*_DOCUMENT, "island")
             .agg(F.struct(F.min("line").alias("first"), F.max("line").alias("last")).alias("run"), F.count("*").alias("n"))
             .groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("run")).alias("runs"), F.sum("n").alias("n_copied")))
 
