@@ -27,6 +27,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def columns_of(docs: DataFrame, names: list[str] | None = None) -> list[Column]:
+    """The columns of ``docs`` (or those named), whatever signs their names hold."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in names or docs.columns]
+
+
 def id_remainder(doc_id: Column, modulus: int) -> Column:
     """crc32 of the id's decimal text modulo ``modulus`` (null id: null)."""
     return F.crc32(doc_id.cast("string").cast("binary")) % modulus
@@ -39,6 +44,6 @@ def map_texts(docs: DataFrame, function, added: str, keep: list[str] | None = No
     The result has ``row`` and the ``added`` columns (a DDL string).  Kept
     columns travel inside ``row``, so their names never clash with new ones.
     """
-    rows = docs.select(F.struct(*(keep or docs.columns)).alias("row"), (F.col("text") if text is None else text).alias("text"))
+    rows = docs.select(F.struct(*columns_of(docs, keep)).alias("row"), (F.col("text") if text is None else text).alias("text"))
     schema = StructType([rows.schema["row"], *StructType.fromDDL(added)])
     return rows.mapInArrow(function, schema)

@@ -124,6 +124,8 @@ def build_index(items: list[tuple[int | None, np.ndarray]]) -> BenchmarkIndex:
                 _walks(np.concatenate([trials[k][1], np.zeros(steps, np.uint64)]), steps, walk), of[trials[k][0]]).any()}
             if len(missed) <= (1 - RECALL) * len(trials):
                 break
+        else:
+            raise ValueError(f"{MOST_WALKS} walks of {steps} steps miss {len(missed)} of {len(trials)} edited items")
         order = np.argsort(all_keys := np.concatenate(keys), kind="stable")
         index.walks[steps] = walk + 1
         index.keys[steps], index.owners[steps] = all_keys[order], np.concatenate(owners)[order]

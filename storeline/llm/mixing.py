@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storeline.llm.common import WORD, documents, stored
+from storeline.llm.common import WORD, columns_of, documents, stored
 
 # Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -76,7 +76,7 @@ def copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     A source's rows are taken floor(rate) times, and once more with the
     remaining probability, decided by a hash of the id.  Reruns agree.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    rows = docs.select(F.struct(*columns_of(docs)).alias("row"))
     more = _draw(F.col("row.doc_id"), F.col("seed")) < F.col("rate") % 1
     return (rows.join(plan, F.col("row.source").eqNullSafe(F.col("of_source")))
             .withColumn("copies", F.floor("rate") + more.cast("long")))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storeline.llm.common import documents, map_texts, stored
+from storeline.llm.common import columns_of, documents, map_texts, stored
 from storeline.llm.components import components
 from storeline.llm.words import SPACED, mix, word_hashes
 
@@ -270,7 +270,7 @@ def one_of_each(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     groups = _groups(docs, likeness)
     chosen = (groups.where("group is not null").groupBy("group").agg(F.min(place).alias("place")).select("place.*")
               .union(groups.where("group is null").select(place.alias("place")).distinct().select("place.*")))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("of_id"),
+    rows = docs.select(F.struct(*columns_of(docs)).alias("row"), F.col("doc_id").cast("long").alias("of_id"),
                        F.xxhash64("text").alias("of_hash"))
     return (rows.join(chosen, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left_semi")
             .dropDuplicates(["of_id", "of_hash"]).select("row.*"))

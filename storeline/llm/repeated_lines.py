@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storeline.llm.common import WORD, documents, stored
+from storeline.llm.common import WORD, columns_of, documents, stored
 
 # A short line may be repeated by chance (a heading, a list mark); two in a row are copied.
 LEAST_LINES = 2
@@ -48,8 +48,9 @@ def _repeated_lines(texts: DataFrame) -> DataFrame:
     numbered = F.transform(_lines(F.col("text")), lambda x, k: F.struct(k.alias("line"), F.trim(x).alias("said")))
     lines = (texts.select(*_DOCUMENT, F.posexplode(F.filter(numbered, lambda x: x["said"] != "")).alias("n", "at"))
              .select(*_DOCUMENT, "n", "at.line", F.xxhash64("at.said").alias("id"), _is_long(F.col("at.said")).alias("long")))
-    twice = lines.groupBy("id").count().where("count > 1").select("id")
-    return lines.join(twice, "id").dropDuplicates([*_DOCUMENT, "n"])
+    # Written first: Spark then splits the join's share of a line that much of the corpus repeats.
+    twice = stored(lines.groupBy("id").count().where("count > 1").select("id"), "lines_twice")
+    return lines.join(twice.hint("merge"), "id").dropDuplicates([*_DOCUMENT, "n"])
 
 
 def _refine(suffixes: DataFrame, further: int) -> DataFrame:
@@ -82,7 +83,7 @@ def _later_copies(lines: DataFrame, least: int) -> DataFrame:
     in common.  The runs of all rounds overlap to the longest repeated ones.
     """
     alone = lines.where(F.lit(least == 1) | F.col("long"))
-    first = alone.groupBy(F.col("id").alias("of_id")).agg(F.min(_place()).alias("first"))
+    first = stored(alone.groupBy(F.col("id").alias("of_id")).agg(F.min(_place()).alias("first")), "first_lines")
     runs = [alone.join(first.hint("merge"), F.col("id") == F.col("of_id")).where(_place() != F.col("first"))
             .select(*_DOCUMENT, "n", (F.col("n") + 1).alias("reach"))]
     suffixes = lines.select(*_DOCUMENT, "n", F.col("id").alias("rank"), F.lit(True).alias("complete"), F.lit(True).alias("shared"))
@@ -117,7 +118,7 @@ def without_copied_lines(docs: DataFrame, least: int = LEAST_LINES) -> DataFrame
     copied run.  Rows repeated with id and text are one document; a null text
     stays null.
     """
-    texts = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text",
+    texts = docs.select(F.struct(*columns_of(docs)).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.xxhash64("text").alias("text_hash"))
     runs = stored(copied_runs(texts.select(*_DOCUMENT, "text"), least)
                   .toDF("of_id", "of_hash", "runs", "n_copied"), "copied_runs")

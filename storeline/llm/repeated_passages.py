@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storeline.llm.common import documents
+from storeline.llm.common import columns_of, documents
 from storeline.llm.suffix_array import END, same_prefix, suffix_array
 from storeline.llm.words import hash_windows, text_bytes
 
@@ -214,7 +214,9 @@ def without_repeats(docs: DataFrame, whole_rows: bool = True) -> DataFrame:
     Without ``whole_rows``, ``row`` has the id alone and Spark shuffles the texts once, not twice.
     """
     order = [F.col("doc_id").asc_nulls_last(), "text_hash", "start"]
-    texts = docs.select(*docs.columns, F.col("doc_id").cast("long").alias(_ID), F.coalesce("text", F.lit("")).alias(_TEXT))
+    # Packed away, the documents' own columns clash with no other.
+    packed = [F.struct(*columns_of(docs)).alias("row")] if whole_rows else []
+    texts = docs.select(*packed, F.col("doc_id").cast("long").alias(_ID), F.coalesce("text", F.lit("")).alias(_TEXT))
     texts = texts.withColumn(_HASH, F.xxhash64(_TEXT))
     place = "doc_id long, start long"
     twice = (texts.select(F.col(_ID).alias("doc_id"), F.col(_TEXT).alias("text")).mapInArrow(_anchors, f"anchor long, {place}")
@@ -231,7 +233,7 @@ def without_repeats(docs: DataFrame, whole_rows: bool = True) -> DataFrame:
     # The same join key as before, so that the texts need no other shuffle.
     spans = repeats.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_set(F.struct("text_hash", "start", "end")).alias("spans"))
     own = F.filter("spans", lambda span: span["text_hash"] == F.col(_HASH))
-    row = F.struct(*docs.columns) if whole_rows else F.struct(F.col(_ID).alias("doc_id"))
+    row = F.col("row") if whole_rows else F.struct(F.col(_ID).alias("doc_id"))
     found = texts.join(spans, same_id, "left").select(row.alias("row"), F.col(_TEXT).alias("text"), own.alias("spans"))
     return found.mapInArrow(_cut, StructType([found.schema["row"], *StructType.fromDDL(f"kept binary, removed {SPANS}")]))
 
