@@ -3,8 +3,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from storeline.llm.repeated_lines import without_copied_lines
+from storeline.llm.repeated_lines import _later_copies, _repeated_lines, without_copied_lines
 
 
 def brute(rows, least):
@@ -64,3 +65,14 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a\nb"), (1, "a\nb"), (2, "x\na\nb")], "doc_id long, text string")
     assert sorted(r.text for r in without_copied_lines(docs).collect()) == ["a\nb", "a\nb", "x"]
     assert without_copied_lines(docs.limit(0)).collect() == []
+
+
+def test_runs_are_followed_to_their_end(spark):
+    shared = [f"line {k}" for k in range(21)]
+    rows = [(1, "\n".join(["first", *shared])), (2, "\n".join([*shared, "own"])), (3, "\n".join(shared[5:12]))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text_hash", F.xxhash64("text"))
+    found = _later_copies(_repeated_lines(texts), least=2).collect()
+    longest = {k: max((r.reach - r.n for r in found if r.doc_id == k), default=0) for k in (1, 2, 3)}
+    # The greatest power of two that fits into 21 and into 7 lines.
+    assert longest == {1: 0, 2: 16, 3: 4}
+    assert {k: max(r.reach for r in found if r.doc_id == k) for k in (2, 3)} == {2: 21, 3: 7}
