@@ -29,7 +29,7 @@ def state_changes(states: DataFrame) -> DataFrame:
 def change_alerts(changes: DataFrame, sites: DataFrame, recipients: DataFrame) -> DataFrame:
     """One row per controller, poll and recipient with a change in the recipient's sites; names in code point order."""
     told = W.recipient_sites(recipients, sites).select("recipient", "site")
-    per_site = W.assign_sites(changes, sites).withColumn("site", F.explode("sites"))
+    per_site = W.per_site(W.assign_sites(changes, sites))
 
     def names(offline: bool) -> Column:
         return F.array_sort(F.collect_set(F.when(F.col("offline") == offline, F.col("ap_name"))))

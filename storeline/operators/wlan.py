@@ -75,6 +75,16 @@ def assign_sites(positions: DataFrame, sites: DataFrame) -> DataFrame:
             .select(*positions.columns, "sites"))
 
 
+def per_site(rows: DataFrame) -> DataFrame:
+    """The rows of :func:`assign_sites`, once for each of their sites, as ``site``.
+
+    The outer explode keeps the join with the mapping an outer one, of which
+    only the mapping can be broadcast.  Of an inner join Spark may broadcast
+    the positions of all polls, whose compressed files look small.
+    """
+    return rows.withColumn("site", F.explode_outer("sites")).where(F.col("site").isNotNull())
+
+
 def ap_status_rows(walk: DataFrame, sites: DataFrame) -> DataFrame:
     """Every access point in every poll with status, offline flag and sites."""
     positions = pivot_walk(walk)
@@ -97,8 +107,7 @@ def site_status(walk: DataFrame, sites: DataFrame) -> DataFrame:
     """
     rows = ap_status_rows(walk, sites)
     site_info = sites.select("site", "strip_text")
-    per_ap = (rows.select("poll_id", "pos", "ap_name", "offline", F.explode("sites").alias("site"))
-              .join(site_info, "site"))
+    per_ap = per_site(rows).select("poll_id", "pos", "ap_name", "offline", "site").join(site_info, "site")
     stripped = F.replace(F.col("ap_name"), F.col("strip_text"), F.lit(""))
     grid = (with_every(polls(walk).select("poll_id", "polled_at"), sites, F.col("site"), "site")
             .select("poll_id", "site", "polled_at",

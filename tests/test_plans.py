@@ -9,7 +9,7 @@ from storeline.operators import packed as P
 from storeline.operators import sales as S
 from storeline.operators import wlan as W
 from storeline.plans import documents, network, sales, wlan
-from storeline.sources.tables import read_table
+from storeline.sources.tables import SCHEMAS, read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow")
@@ -55,6 +55,13 @@ def test_stored_typed_sales_prune_quarantine_folder(spark, sf0001):
     assert "EqualTo(spend_store,1001)" in plan
 
 
+def test_site_status_can_broadcast_the_names_but_not_the_positions(spark):
+    walk = spark.createDataFrame([], SCHEMAS["ap_walk"])
+    plan = physical(W.site_status(walk, spark.createDataFrame([], SCHEMAS["ap_sites"])))
+    joins = [line for line in plan.split("\n") if "Join [ap_name" in line]
+    assert joins and all("LeftOuter" in line and "BuildLeft" not in line for line in joins)
+
+
 def test_site_assignment_is_an_equi_join(spark, sf0001):
     plan = physical(W.ap_status_rows(read_table(spark, sf0001, "ap_walk"), read_table(spark, sf0001, "ap_sites")))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
