@@ -76,10 +76,10 @@ def change_alerts_handler(spark: SparkSession, state: str, sites: DataFrame, rec
         return rows.withColumn(J.DELETED, deleted).withColumn(J.BATCH, F.lit(batch_id).cast("bigint"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(J.BUCKET, J.range_bucket("poll_id", J.POLL_RANGE))
-        store.append_batch(rows, roots["walk"], batch_id, partition_by=[J.BUCKET])
+        rows = J.log_batch(batch.withColumn(J.BUCKET, J.range_bucket("poll_id", J.POLL_RANGE)), roots["walk"], batch_id,
+                           SCHEMAS["ap_walk"])
         walk = (store.read_batches(spark, roots["walk"], SCHEMAS["ap_walk"], J.BUCKET, J.touched_buckets(rows))
-                .join(batch.select("poll_id").distinct(), "poll_id", "left_semi"))
+                .join(rows.select("poll_id").distinct(), "poll_id", "left_semi"))
         seen = W.ap_poll_states(walk).select(*CH.CHANGE_COLUMNS).withColumn(J.BUCKET, _day()).persist()
         store.append_batch(seen, roots["states"], batch_id, partition_by=[J.BUCKET])
 

@@ -68,15 +68,8 @@ def run_stream(spark: SparkSession, source: str, schema: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
 
-    def persisted(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            handler(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     writer = (reader.parquet(source).writeStream
-              .foreachBatch(persisted)
+              .foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True))
@@ -92,6 +85,16 @@ POLL_RANGE = 1000         # consecutive poll ids per folder (recent polls share
 RUN_RANGE = 16            # consecutive run ids per folder
 
 
+def log_batch(rows: DataFrame, root: str, batch_id: int, schema: str) -> DataFrame:
+    """Log the rows of a batch in the folders of their ``BUCKET``, and return them as logged.
+
+    What a job asks of its batch later is answered by a few columns of the log.
+    So the arriving files are read once, and no batch is held in memory.
+    """
+    part = store.append_batch(rows, root, batch_id, partition_by=[BUCKET])
+    return rows.sparkSession.read.schema(f"{schema}, {BUCKET} bigint").parquet(part)
+
+
 def hash_bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
@@ -202,9 +205,8 @@ def sales_stream_handler(spark: SparkSession, state: str) -> Callable[[DataFrame
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         incoming = deliveries(batch).withColumn(BUCKET, hash_bucket("sale_day", DAY_BUCKETS))
-        store.append_batch(incoming, log_root, batch_id, partition_by=[BUCKET])
+        batch_keys = log_batch(incoming, log_root, batch_id, DELIVERY_SCHEMA).select("row_key").distinct()
         log = store.read_batches(spark, log_root, DELIVERY_SCHEMA, BUCKET)
-        batch_keys = batch.select("row_key").distinct()
         days = (log.select("row_key", "sale_day").join(batch_keys, "row_key", "left_semi")
                 .select("sale_day").distinct()
                 .withColumn(BUCKET, hash_bucket("sale_day", DAY_BUCKETS)).persist())
@@ -380,10 +382,9 @@ def ap_status_handler(spark: SparkSession, state: str, sites: DataFrame):
     walk_root, result_root = f"{state}/walk", f"{state}/site_status"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(BUCKET, range_bucket("poll_id", POLL_RANGE))
-        store.append_batch(rows, walk_root, batch_id, partition_by=[BUCKET])
+        rows = log_batch(batch.withColumn(BUCKET, range_bucket("poll_id", POLL_RANGE)), walk_root, batch_id, SCHEMAS["ap_walk"])
         walk = store.read_batches(spark, walk_root, SCHEMAS["ap_walk"], BUCKET, touched_buckets(rows))
-        polls = batch.select("poll_id").distinct()
+        polls = rows.select("poll_id").distinct()
         status = W.site_status(walk.join(polls, "poll_id", "left_semi"), sites)
         store.append_batch(status.select("poll_id", "site", "polled_at", "online", "offline", "offline_aps",
                                          F.lit(False).alias(DELETED),
@@ -438,9 +439,8 @@ def episodes_handler(spark: SparkSession, state: str):
     walk_root, obs_root, result_root = f"{state}/walk", f"{state}/ap_polls", f"{state}/episodes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(BUCKET, range_bucket("poll_id", POLL_RANGE))
-        store.append_batch(rows, walk_root, batch_id, partition_by=[BUCKET])
-        polls = batch.select("poll_id").distinct()
+        rows = log_batch(batch.withColumn(BUCKET, range_bucket("poll_id", POLL_RANGE)), walk_root, batch_id, SCHEMAS["ap_walk"])
+        polls = rows.select("poll_id").distinct()
         walk = (store.read_batches(spark, walk_root, SCHEMAS["ap_walk"], BUCKET, touched_buckets(rows))
                 .join(polls, "poll_id", "left_semi"))
         observed = W.ap_poll_states(walk).select("controller", "poll_id", "polled_at", "ap_name", "offline")
@@ -508,11 +508,11 @@ def backup_log_handler(spark: SparkSession, state: str, hosts: DataFrame):
     attempts_root, result_root = f"{state}/attempts", f"{state}/backup_log"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(BUCKET, range_bucket("run_id", RUN_RANGE))
-        store.append_batch(rows, attempts_root, batch_id, partition_by=[BUCKET])
+        rows = log_batch(batch.withColumn(BUCKET, range_bucket("run_id", RUN_RANGE)), attempts_root, batch_id,
+                         SCHEMAS["backup_attempts"])
         attempts = store.read_batches(spark, attempts_root, SCHEMAS["backup_attempts"], BUCKET,
                                       touched_buckets(rows))
-        runs = batch.select("run_id").distinct()
+        runs = rows.select("run_id").distinct()
         summary = INV.run_summary(hosts, attempts.join(runs, "run_id", "left_semi"))
         store.append_batch(summary.select("*", F.lit(False).alias(DELETED),
                                           F.lit(batch_id).cast("bigint").alias(BATCH)),

@@ -11,7 +11,7 @@ from storeline.operators import inventory as INV
 from storeline.operators import wlan as W
 from storeline.plans import documents, sales
 from storeline.sources import store
-from storeline.sources.tables import read_table
+from storeline.sources.tables import SCHEMAS, read_table
 from storeline.streaming import jobs
 
 from .helpers import rows_of
@@ -42,6 +42,14 @@ def test_daily_sales_stream_equals_batch(spark, sf001, scratch):
     assert rows_of(jobs.stored_sales_quarantine(spark, state)) == rows_of(sales.sales_quarantine(spark, sf001))
 
 
+def test_stream_holds_no_batch_in_memory(spark, scratch):
+    spark.createDataFrame([("a", "{}")], SCHEMAS["packed_sales"]).write.parquet(f"{scratch}/in/b0")
+    seen = []
+    jobs.run_stream(spark, stream_source(f"{scratch}/in"), SCHEMAS["packed_sales"],
+                    lambda batch, _: seen.append((batch.count(), batch.is_cached, batch.storageLevel.useMemory)), f"{scratch}/checkpoint")
+    assert seen == [(1, False, False)]
+
+
 def test_replayed_batch_changes_nothing(spark, sf001, scratch):
     packed = read_table(spark, sf001, "packed_sales")
     state = f"{scratch}/state"
