@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,9 +29,13 @@ ANCHOR = 40
 HASHED = 1 << 17
 PIECE = 1 << 20
 STRINGS_AT_ONCE = 50_000
+# Bits of a run's start that travel beside 40 bits of its anchor; a chance match costs a little work and changes no result.
+START_BITS = 24
+START = (1 << START_BITS) - 1
 
 # Columns beside those of the documents.
-_ID, _TEXT, _HASH = "passage_doc_id", "passage_text", "passage_text_hash"
+_ID, _TEXT, _VERSION = "passage_doc_id", "passage_text", "passage_text_version"
+_KEY = ["passage_id_or_0", "passage_without_id"]
 SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -77,7 +81,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _occurring_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by anchor those with a neighbour of the same anchor.
+    """Of rows sorted by ``key`` (anchor, then start) those with a neighbour of the same anchor.
 
     An anchor at the partition's edge may go on in the next one and stays in
     any case; a spare anchor costs a little work and changes no result.
@@ -87,17 +91,20 @@ def _occurring_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         if not batch.num_rows:
             continue
         rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
-        anchor = rows["anchor"].to_numpy()
+        key = rows["key"].to_numpy()
+        anchor = key >> START_BITS
+        rows = rows.append_column("start", pa.array((key & START).astype(np.int32)))
         same = np.concatenate([[last is None], anchor[1:] == anchor[:-1]])
         # The last row waits for its successor.
         keep = (same | np.append(same[1:], False))[:-1]
         if last is not None and repeated_before == anchor[0]:
             keep[:1] = True
         repeated_before = anchor[-1] if same[-1] else None
-        last = rows.slice(len(rows) - 1).to_batches()[0]
+        last_row = rows.slice(len(rows) - 1)
+        last = last_row.select(["key", "doc_id"]).to_batches()[0]
         yield from rows.slice(0, len(rows) - 1).filter(pa.array(keep)).select(["doc_id", "start"]).to_batches()
     if last is not None:
-        yield last.select(["doc_id", "start"])
+        yield from last_row.select(["doc_id", "start"]).to_batches()
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,9 +112,9 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_bytes(batch.column("text"))
         wanted = batch.column("starts")
-        wanted = wanted.flatten().to_numpy() + offsets[:-1][wanted.value_parent_indices().to_numpy()]
+        wanted = (wanted.value_parent_indices().to_numpy().astype(np.int64) << START_BITS) | (wanted.flatten().to_numpy() & START)
         text, starts, counts, anchors = anchored(data, offsets)
-        chosen = np.flatnonzero(np.isin(starts, wanted))
+        chosen = np.flatnonzero(np.isin((text << START_BITS) | ((starts - offsets[text]) & START), wanted))
         for part in np.array_split(chosen, len(chosen) // STRINGS_AT_ONCE + 1):
             strings = [data[start:end].tobytes() for start, end in
                        zip(starts[part].tolist(), (starts + counts + LENGTH - 1)[part].tolist())]
@@ -158,22 +165,24 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def found() -> pa.RecordBatch:
         columns = list(zip(*spans)) or [[]] * 4
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=["doc_id", "text_hash", "start", "end"])
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)],
+                                          names=["doc_id", "version", "start", "end"])
 
     for batch in batches:
-        for doc_id, text_hash, here, start, text in zip(*[batch.column(x).to_pylist() for x in
-                                                          ("doc_id", "text_hash", "anchor", "start", "string")]):
+        for doc_id, version, here, start, text in zip(*[batch.column(x).to_pylist() for x in
+                                                          ("doc_id", "version", "anchor", "start", "string")]):
             if here == anchor and text == string:
                 # A row repeated with id and text is the same document.
-                if (doc_id, text_hash, start) != place:
-                    spans.append((doc_id, text_hash, start, start + len(text)))
+                if (doc_id, version, start) != place:
+                    spans.append((doc_id, version, start, start + len(text)))
                 continue
             if here != anchor and size > PIECE:
                 compare()
                 strings, owners, size = [], [], 0
-            anchor, string, place = here, text, (doc_id, text_hash, start)
+            anchor, string, place = here, text, (doc_id, version, start)
             strings.append(text)
-            owners.append((doc_id, text_hash, start))
+            owners.append((doc_id, version, start))
             size += len(text) + 1
         if spans:
             yield found()
@@ -202,6 +211,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["row", "kept", "removed"])
 
 
+def _key(doc_id: str) -> list[Column]:
+    """The id as a key without nulls; one shuffle by it serves groups and joins alike."""
+    return [F.coalesce(doc_id, F.lit(0).cast("long")).alias(_KEY[0]), F.col(doc_id).isNull().alias(_KEY[1])]
+
+
 def without_repeats(docs: DataFrame, whole_rows: bool = True) -> DataFrame:
     """Every document (as ``row``) with the bytes ``kept`` of its text and the spans ``removed``.
 
@@ -213,28 +227,31 @@ def without_repeats(docs: DataFrame, whole_rows: bool = True) -> DataFrame:
 
     Without ``whole_rows``, ``row`` has the id alone and Spark shuffles the texts once, not twice.
     """
-    order = [F.col("doc_id").asc_nulls_last(), "text_hash", "start"]
+    order = [F.col("doc_id").asc_nulls_last(), "version", "start"]
     # Packed away, the documents' own columns clash with no other.
     packed = [F.struct(*columns_of(docs)).alias("row")] if whole_rows else []
     texts = docs.select(*packed, F.col("doc_id").cast("long").alias(_ID), F.coalesce("text", F.lit("")).alias(_TEXT))
-    texts = texts.withColumn(_HASH, F.xxhash64(_TEXT))
-    place = "doc_id long, start long"
-    twice = (texts.select(F.col(_ID).alias("doc_id"), F.col(_TEXT).alias("text")).mapInArrow(_anchors, f"anchor long, {place}")
-             .repartitionByRange("anchor", "doc_id").sortWithinPartitions("anchor").mapInArrow(_occurring_twice, place))
-    wanted = twice.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_set("start").alias("starts"))
-    same_id = F.col(_ID).eqNullSafe(F.col("of_id"))
-    strings = (texts.select(_ID, _TEXT, _HASH).join(wanted, same_id)
-               .select(F.struct(F.col(_ID).alias("doc_id"), F.col(_HASH).alias("text_hash")).alias("row"),
+    # An anchor is the least hash of many, so its highest bits tell little and are left out.
+    anchor = F.shiftleft("anchor", 8).bitwiseAND(F.lit(~START))
+    twice = (texts.select(F.col(_ID).alias("doc_id"), F.col(_TEXT).alias("text"))
+             .mapInArrow(_anchors, "anchor long, doc_id long, start long")
+             .select(anchor.bitwiseOR(F.col("start").bitwiseAND(F.lit(START))).alias("key"), "doc_id")
+             .repartitionByRange("key", "doc_id").sortWithinPartitions("key").mapInArrow(_occurring_twice, "doc_id long, start int"))
+    # Texts that share an id are told apart by small numbers, which take less room in a shuffle than hashes.
+    same_id = Window.partitionBy(*_KEY).orderBy(F.xxhash64(_TEXT))
+    texts = texts.select("*", *_key(_ID)).withColumn(_VERSION, F.dense_rank().over(same_id))
+    wanted = twice.groupBy(*_key("doc_id")).agg(F.collect_set("start").alias("starts"))
+    strings = (texts.select(*_KEY, _ID, _TEXT, _VERSION).join(wanted, _KEY)
+               .select(F.struct(F.col(_ID).alias("doc_id"), F.col(_VERSION).alias("version")).alias("row"),
                        F.col(_TEXT).alias("text"), "starts")
-               .mapInArrow(_strings, "row struct<doc_id: long, text_hash: long>, anchor long, start long, string binary")
+               .mapInArrow(_strings, "row struct<doc_id: long, version: int>, anchor long, start long, string binary")
                .select("row.*", "anchor", "start", "string"))
     repeats = (strings.repartition("anchor").sortWithinPartitions("anchor", "string", *order)
-               .mapInArrow(_repeats, "doc_id long, text_hash long, start long, end long"))
-    # The same join key as before, so that the texts need no other shuffle.
-    spans = repeats.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_set(F.struct("text_hash", "start", "end")).alias("spans"))
-    own = F.filter("spans", lambda span: span["text_hash"] == F.col(_HASH))
+               .mapInArrow(_repeats, "doc_id long, version int, start long, end long"))
+    spans = repeats.groupBy(*_key("doc_id")).agg(F.collect_set(F.struct("version", "start", "end")).alias("spans"))
+    own = F.filter("spans", lambda span: span["version"] == F.col(_VERSION))
     row = F.col("row") if whole_rows else F.struct(F.col(_ID).alias("doc_id"))
-    found = texts.join(spans, same_id, "left").select(row.alias("row"), F.col(_TEXT).alias("text"), own.alias("spans"))
+    found = texts.join(spans, _KEY, "left").select(row.alias("row"), F.col(_TEXT).alias("text"), own.alias("spans"))
     return found.mapInArrow(_cut, StructType([found.schema["row"], *StructType.fromDDL(f"kept binary, removed {SPANS}")]))
 
 

@@ -81,3 +81,10 @@ def test_strings_are_whole_however_texts_are_batched(monkeypatch):
     for x in pa.Table.from_batches(rp._strings(iter(batches))).to_pylist():
         reached[x["row"]].update(range(x["start"], x["start"] + len(x["string"]) - rp.LENGTH + 1))
     assert all(reached[k] == set(range(len(text) - rp.LENGTH + 1)) for k, text in enumerate(texts))
+
+
+def test_what_is_found_per_document_is_shuffled_once(spark):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    plan = rp.without_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    # Anchors, strings, two groups by id, and the texts for each of two joins.
+    assert plan.count("Exchange ") == 6
