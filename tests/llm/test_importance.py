@@ -58,7 +58,7 @@ def test_tables_equal_brute_force(spark, sf001):
 
 @pytest.mark.parametrize("values", [[3, 3, 3, 3], [-7, 0, 0, 1, 9, 9, 100_000]])
 def test_limits_are_found_by_counting(spark, values):
-    rows = spark.range(1).select(F.explode(F.lit(values)).cast("long").alias("v"))
+    rows = spark.range(1).select(F.explode(F.lit(values).cast("array<long>")).alias("v"))
     for wanted in {1, 2, len(values) // 2, len(values)} - {0}:
         expected = sorted(values, reverse=True)[wanted - 1] if wanted <= len(values) else None
         assert least_reached(rows, F.col("v"), wanted) == expected
