@@ -19,6 +19,8 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Bytes of text that are encoded together; a longer text comes alone.
 TOGETHER = 1 << 22
+# Words that go through the tokenizer as one text; it takes many times a text's size in memory.
+WORDS_IN_TEXT = 1 << 15
 
 # A byte-level BPE tokenizer splits a text before each space that a visible
 # character follows, so the parts can be encoded one by one.
@@ -88,13 +90,14 @@ class TextEncoder:
 
     def _ids(self, words: pa.Array, firsts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``words``, each after a space, and then of ``firsts``; and how many ids each has."""
-        # Words go through the tokenizer as one text, in which each begins with its space.
+        # Many words go through the tokenizer as one text, in which each begins with its space.
         odd = pc.match_substring_regex(words, f" |^{_NOT_VISIBLE}")
         loose = np.flatnonzero(odd)
         alone = self._each([f" {word}" for word in words.filter(odd).to_pylist()])
         plain = pc.if_else(odd, ".", words)
-        text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(plain)], pa.int32()), plain), " ")[0].as_py()
-        ids = np.array(self._each([f" {text}"])[0], "<u4")
+        edges = pa.array([*range(0, len(plain), WORDS_IN_TEXT), len(plain)], pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(edges, plain), " ")
+        ids = np.concatenate([np.array(self._each([f" {text}"])[0], "<u4") for text in texts.to_pylist()])
         starts = np.flatnonzero(self.begins_word[ids])
         if len(starts) != len(words):
             raise ValueError("the tokenizer does not split texts at spaces")

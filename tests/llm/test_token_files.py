@@ -35,6 +35,19 @@ def test_words_give_the_ids_of_the_whole_text(plain, spark, sf0001, monkeypatch)
     assert list(encoder.encode(pa.array([], pa.string()))) == []
 
 
+def test_distinct_words_go_through_the_tokenizer_in_short_texts(plain, monkeypatch):
+    encoder, lengths = TextEncoder(tokenizer_json()), []
+    each = encoder._each
+    monkeypatch.setattr(encoder, "_each", lambda texts: lengths.extend(map(len, texts)) or each(texts))
+    many = " ".join(f"w{k}" for k in range(100_000))
+    assert np.frombuffer(next(encoder.encode(pa.array([many]))), "<u4").tolist() == plain(many)
+    assert max(lengths) < len(many) / 2
+    for words in (1, 2, 3):
+        monkeypatch.setattr(token_encoder, "WORDS_IN_TEXT", words)
+        for text, ids in zip(ODD_TEXTS, encoder.encode(pa.array(ODD_TEXTS)), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == plain(text)
+
+
 def test_reader_takes_single_documents_from_their_frames():
     docs = [(k, struct.pack("<I", k) * n) for k, n in enumerate([0, 1, 5, 100, 3, 0, 64, 1000, 2])] + [(None, b"abcd")]
     sink = pa.BufferOutputStream()
