sales_project: read a record's cells with one JSON reader

Symptom: Reading the packed export took nearly all CPU time of sales_project, 553 CPU seconds a GB over 0.07 GB.
Evidence: A profile shows a new JSON reader with its buffers for each of a record's 22 or so lines, and a trim of the whole text of every record only to see whether it is empty.
Fix: The lines of a record are read as one JSON array; texts that could read differently that way are still read line by line. Only records with bad lines are trimmed.
Effect: at 1 GB of input CPU 753 -> 431 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 78 -> 28 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3396 -> 1766 s, shuffle 1.24 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.47 GB, longest task 87 -> 44 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 765 -> 437 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 64 -> 30 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -50,8 +50,9 @@ def parse_records(packed: DataFrame) -> DataFrame:
     trimmed = F.col("t_amount_trim")
     return (packed
             .withColumn("lines", lines)
-            .withColumn("parsed_lines", F.transform("lines", lambda line: json_objects(line, CELL_FIELDS)))
-            .withColumn("objs", F.transform("parsed_lines", only_one))
+            .withColumn("at_once", objects_at_once(F.col("cells"), F.col("lines")))
+            .withColumn("objs", F.when(F.size("at_once") == F.size("lines"), F.col("at_once"))
+                        .otherwise(line_objects(F.col("lines"))))
             .withColumn("cells_ok", good)
             .withColumn("bad_lines", F.size(F.col("lines")) - F.size(F.col("cells_ok")))
             .withColumn("info", F.filter(F.col("cells_ok"), lambda o: o["family"] == F.lit(SALES_FAMILY)))
@@ -67,6 +68,23 @@ def parse_records(packed: DataFrame) -> DataFrame:
             .withColumn("reason", bad_reason()))
 
 
+def line_objects(lines: Column) -> Column:
+    """The JSON object that each line consists of, null for other lines."""
+    return F.transform(F.transform(lines, lambda line: json_objects(line, CELL_FIELDS)), only_one)
+
+
+def objects_at_once(cells: Column, lines: Column) -> Column:
+    """The JSON objects of a whole record, with one reader instead of one for each line.
+
+    Where there are as many objects as lines, they equal :func:`line_objects`:
+    every line starts an object, and no array inside one can go on in the next
+    line, as the text closes none.  Null where the text is not like that.
+    """
+    plain = F.forall(lines, lambda line: line.startswith("{")) & ~cells.contains("]")
+    array = F.concat(F.lit("["), F.array_join(lines, ",\n"), F.lit("]"))
+    return F.from_json(F.when(plain, array), f"array<struct<{CELL_FIELDS}>>", {"allowSingleQuotes": "false"})
+
+
 def last_value(cells: Column, qualifier: str) -> Column:
     """Value of the last cell with ``qualifier`` in ``cells`` (later line wins); null if absent."""
     matches = F.filter(cells, lambda o: o["qualifier"] == F.lit(qualifier))
@@ -82,9 +100,12 @@ def is_empty(cells: Column) -> Column:
 
 
 def bad_reason() -> Column:
-    """Why a parsed record cannot be projected, or null when it can."""
-    return (F.when(is_empty(F.col("cells")), F.lit("empty_cells"))
-            .when(F.col("bad_lines") > 0, F.lit("bad_json"))
+    """Why a parsed record cannot be projected, or null when it can.
+
+    An empty text is a bad line too, so only texts with bad lines are trimmed.
+    """
+    bad_text = F.when(is_empty(F.col("cells")), F.lit("empty_cells")).otherwise(F.lit("bad_json"))
+    return (F.when(F.col("bad_lines") > 0, bad_text)
             .when(F.col("t_amount").isNotNull() & F.col("amount_text").isNull(), F.lit("bad_amount")))
 
 

@@ -143,3 +143,34 @@ def test_out_of_range_cell_timestamps_do_not_fail(spark):
     parsed = P.parse_records(packed_df(spark, [row]))
     got = P.latest_versions(parsed, P.sale_written_payload()).collect()[0]
     assert got["written_at"] is None and got["reason"] is None
+
+
+# Made-up records; all but the first two are damaged or oddly written on purpose.
+@pytest.mark.parametrize("text,at_once", [
+    ('{"family":"info","qualifier":"a","value":"1"}\n{"family":"info","qualifier":"b","value":{"c":2}}', True),
+    ('{"value":"a, {b"}', True),
+    ('{"value":"[sale]"}\n{"value":"2"}', False),
+    ('{"value":[{"a":1}\n{"b":2}]}\n{"value":"3"},{"value":"4"}', False),
+    ('{"value":"1"},{"value":"2"}]\n{"value":"3"}', False),
+    ('{"value":"1"\n"family":"x"},{"value":"2"}', False),
+    ('{"value":"1"},{"value":"2"}\n{"value":"3"}', False),
+    ('{"value":[1\n{"value":"2"}', False),
+    ('{"value":"1\n{"}', False),
+    ('{"value":"1"}\r\n{"value":"2"}\r', True),
+    (' {"value":"1"}\n{"value":"2"}', False),
+    ('{"value":"1"}\n', False),
+    ("{'value':'1'}", False),
+    ("", False),
+    (None, False)])
+def test_records_read_at_once_give_the_objects_of_their_lines(spark, text, at_once):
+    parsed = P.parse_records(packed_df(spark, [("r", text)]))
+    got = parsed.select("objs", P.line_objects(F.col("lines")).alias("expected"),
+                        (F.size("at_once") == F.size("lines")).alias("at_once")).first()
+    assert got["objs"] == got["expected"]
+    assert bool(got["at_once"]) == at_once
+
+
+def test_texts_without_lines_keep_their_reasons(spark):
+    rows = [("null", None), ("empty", ""), ("blank", " \n\t\r\n"), ("broken", "\n{bad")]
+    got = {r["row_key"]: r["reason"] for r in P.parse_records(packed_df(spark, rows)).collect()}
+    assert got == {"null": None, "empty": "empty_cells", "blank": "empty_cells", "broken": "bad_json"}
