poll_integrity_check: shuffle narrower positions, and work them out once

Symptom: poll_integrity_check wrote and read 53 MB of shuffle for 1.46 million walk rows.
Evidence: The plan built all positions a second time only to list the access points' names, and carried the poll's controller and time with every position through two shuffles.
Fix: Names come straight from the walk's rows; controller and time come from the rows counted for repeats. Positions keep their name and whether they have a status.
Effect: at 1 GB of input CPU 299 -> 261 s, shuffle 0.65 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 235 MB; at 6 GB of input CPU 933 -> 780 s, shuffle 3.89 -> 2.64 GB, spill 0.88 -> 0.99 GB, read 0.08 -> 0.07 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 1074 -> 671 MB; with hot keys, at 1 GB of input CPU 325 -> 258 s, shuffle 0.65 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 252 -> 235 MB.

@@ -61,14 +61,17 @@ def site_mapping(names: DataFrame, sites: DataFrame) -> DataFrame:
             .select("ap_name", F.transform("site_list", lambda s: s["site"]).alias("sites")))
 
 
-def assign_sites(positions: DataFrame, sites: DataFrame) -> DataFrame:
+def assign_sites(positions: DataFrame, sites: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Add ``sites`` (in ``site_order``; empty when none) to rows carrying ``ap_name``.
 
     Names repeat in every poll, so sites are worked out once per distinct
     name; the mapping grows with the number of access points, not polls, and
     adaptive execution broadcasts it when its measured size is small.
+    ``names`` are the distinct names where they can be had without working
+    out the positions a second time; further names do no harm.
     """
-    names = positions.where(F.col("ap_name").isNotNull()).select("ap_name").distinct()
+    if names is None:
+        names = positions.where(F.col("ap_name").isNotNull()).select("ap_name").distinct()
     mapping = site_mapping(names, sites)
     joined = positions.join(mapping, "ap_name", "left")
     return (joined.withColumn("sites", F.coalesce(F.col("sites"), F.array().cast("array<string>")))
@@ -243,17 +246,25 @@ def site_daily_availability(status: DataFrame) -> DataFrame:
 
 def poll_integrity(walk: DataFrame, sites: DataFrame) -> DataFrame:
     """Per poll: names, statuses, names without status, unmatched names, repeated rows."""
-    positions = assign_sites(pivot_walk(walk), sites)
-    per_poll = positions.groupBy("poll_id").agg(
-        F.max("controller").alias("controller"),
-        F.max("polled_at").alias("polled_at"),
+    # Names come from the walk's rows, where each task ships a name once, whatever the number of polls.
+    names = (walk.where((F.col("metric") == F.lit("name")) & F.col("value").isNotNull())
+             .select(F.col("value").alias("ap_name")).distinct())
+    positions = pivot_walk(walk).select("poll_id", "ap_name", F.col("status").isNotNull().alias("has_status"))
+    named = F.col("ap_name").isNotNull()
+    per_poll = assign_sites(positions, sites, names).groupBy("poll_id").agg(
         F.count("ap_name").alias("names"),
-        F.count("status").alias("statuses"),
-        F.count_if(F.col("ap_name").isNotNull() & F.col("status").isNull()).alias("missing_statuses"),
-        F.count_if(F.col("ap_name").isNotNull() & (F.size("sites") == 0)).alias("unmatched_names"))
+        F.count_if("has_status").alias("statuses"),
+        F.count_if(named & ~F.col("has_status")).alias("missing_statuses"),
+        F.count_if(named & (F.size("sites") == 0)).alias("unmatched_names"))
     # Repeats are counted first, so that the distinct rows need no shuffle of their own.
-    raw = (walk.groupBy(*walk.columns).count().groupBy("poll_id")
-           .agg(F.sum(F.col("count") - 1).alias("repeated_rows")))
+    # They hold the controller and time of the poll, which so need not travel with each position.
+    # Grouped by both first, the rows need no sorting for the greatest text.
+    raw = (walk.groupBy(*walk.columns).count()
+           .groupBy("poll_id", "controller", "polled_at").agg(F.sum(F.col("count") - 1).alias("repeated"))
+           .groupBy("poll_id").agg(
+               F.max("controller").alias("controller"),
+               F.max("polled_at").alias("polled_at"),
+               F.sum("repeated").alias("repeated_rows")))
     return (per_poll.join(raw, "poll_id")
             .select("poll_id", "controller", "polled_at", "names", "statuses", "missing_statuses",
                     "unmatched_names",

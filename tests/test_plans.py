@@ -62,6 +62,13 @@ def test_site_status_can_broadcast_the_names_but_not_the_positions(spark):
     assert joins and all("LeftOuter" in line and "BuildLeft" not in line for line in joins)
 
 
+def test_poll_integrity_works_out_positions_once_and_narrow(spark):
+    walk = spark.createDataFrame([], SCHEMAS["ap_walk"])
+    plan = physical(W.poll_integrity(walk, spark.createDataFrame([], SCHEMAS["ap_sites"])))
+    pivots = [line for line in plan.split("\n") if "partial_max(CASE WHEN" in line]
+    assert len(pivots) == 1 and "controller" not in pivots[0] and "polled_at" not in pivots[0]
+
+
 def test_site_assignment_is_an_equi_join(spark, sf0001):
     plan = physical(W.ap_status_rows(read_table(spark, sf0001, "ap_walk"), read_table(spark, sf0001, "ap_sites")))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
